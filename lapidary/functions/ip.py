@@ -19,6 +19,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Hex digits per key, by family.
 KEY_WIDTH = {4: 8, 6: 32}
@@ -86,7 +87,7 @@ def bucket_of(key: Column) -> Column:
     return F.substring(key, 1, BUCKET_DIGITS)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def decimal_text_to_key(text: pd.Series, family: pd.Series) -> pd.Series:
     """Range bound as decimal text (up to 39 digits) to the family's hex key width.
 

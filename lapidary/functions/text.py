@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Valid epoch seconds for event times: 2000-01-01 to 2099-12-31 (UTC).
 # Millisecond values fall outside and are left out.
@@ -64,7 +65,7 @@ def url_host(url: Column) -> Column:
     return F.when(has_scheme & (host != ""), host)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_term(text: pd.Series) -> pd.Series:
     """Search term in Unicode NFC, lower-cased, trimmed, inner white-space runs made one space.
 
