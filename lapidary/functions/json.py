@@ -15,6 +15,8 @@ no input can fake it. The value is an object when the text starts with ``{``.
 
 from __future__ import annotations
 
+import json as _json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -136,7 +138,8 @@ def time_stamp_field(event: Column) -> Column:
     return integer_or_digits(field(event, "time_stamp"))
 
 
-def with_defaults(text: Column, event: Column) -> tuple[Column, Column]:
+def with_defaults(text: Column, event: Column,
+                  defaults: list[tuple[str, str]] | None = None) -> tuple[Column, Column]:
     """The event text with absent default keys added, and the sorted list of added keys.
 
     Only absent top-level keys are filled; a present key keeps its value even
@@ -144,8 +147,11 @@ def with_defaults(text: Column, event: Column) -> tuple[Column, Column]:
     values, number spelling and key order survive.
     """
     body = strip_json_space(text)
-    absent = [(k, v, field(event, k).isNull()) for k, v in EVENT_DEFAULTS]
-    additions = F.concat_ws(",", *[F.when(a, F.lit(f'"{k}":{v}')) for k, v, a in absent])
+    defaults = EVENT_DEFAULTS if defaults is None else defaults
+    absent = [(k, v, field(event, k).isNull()) for k, v in defaults]
+    if not absent:
+        return body, F.array().cast("array<string>")
+    additions = F.concat_ws(",", *[F.when(a, F.lit(_json.dumps(k) + ":" + v)) for k, v, a in absent])
     rest = F.substring(body, 2, 1 << 30)
     empty_object = F.ltrim(rest, F.lit(JSON_SPACE)).startswith("}")
     filled = F.when(additions == "", body).otherwise(

@@ -42,44 +42,52 @@ def bucketed_ranges(ranges: DataFrame, columns: list[str]) -> DataFrame:
     return exploded.select("family", "lo", "hi", bucket.alias("bucket"), *columns)
 
 
-def _maybe_broadcast(ranges: DataFrame, bucketed: DataFrame) -> DataFrame:
-    bound = ranges.count() + 2 * (16 ** IP.BUCKET_DIGITS)
-    return F.broadcast(bucketed) if bound <= BROADCAST_ROW_LIMIT else bucketed
+class RangeIndex:
+    """Bucketed ranges prepared once for repeated lookups (for instance per micro-batch).
 
-
-def enrich(df: DataFrame, ranges: DataFrame, ip: Column, columns: list[str],
-           null_when_unassigned: bool = True) -> DataFrame:
-    """Left range join: add ``columns`` of the range holding each row's address.
-
-    Rows whose address is missing, invalid or unmatched keep null values; so do
-    rows whose range is unassigned (country_code '-') when
-    ``null_when_unassigned``. Every input row comes out exactly once, because
-    ranges of one family don't overlap.
+    ``prepare`` reads the range table, so an unreadable table fails before a job starts.
     """
-    need = sorted(set(columns) | ({"country_code"} if null_when_unassigned else set()))
-    bucketed = bucketed_ranges(ranges, need)
-    right = _maybe_broadcast(ranges, bucketed).select(
-        F.col("family").alias("_r_family"), F.col("bucket").alias("_r_bucket"),
-        F.col("lo").alias("_r_lo"), F.col("hi").alias("_r_hi"),
-        *[F.col(c).alias("_r_" + c) for c in need])
-    left = (df.withColumn("_ip_key", IP.address_key(ip))
-              .withColumn("_ip_family", F.when(F.length("_ip_key") == 32, F.lit(6))
-                          .when(F.length("_ip_key") == 8, F.lit(4)))
-              .withColumn("_ip_bucket", IP.bucket_of(F.col("_ip_key"))))
-    cond = ((F.col("_ip_family") == F.col("_r_family")) & (F.col("_ip_bucket") == F.col("_r_bucket"))
-            & (F.col("_ip_key") >= F.col("_r_lo")) & (F.col("_ip_key") <= F.col("_r_hi")))
-    joined = left.join(right, cond, "left")
-    assigned = (F.col("_r_country_code") != "-") if null_when_unassigned else F.lit(True)
-    out = joined.select(*df.columns, *[F.when(assigned, F.col("_r_" + c)).alias(c) for c in columns])
-    return out
-
-
-def enrich_country(df: DataFrame, ranges: DataFrame, ip: Column,
-                   name: str = "country", code: str | None = None) -> DataFrame:
-    """Add the country name (and optionally the ISO code) of each row's address."""
-    cols = ["country_name"] + (["country_code"] if code else [])
-    out = enrich(df, ranges, ip, cols)
-    out = out.withColumnRenamed("country_name", name)
-    if code and code != "country_code":
-        out = out.withColumnRenamed("country_code", code)
-    return out
+
+    def __init__(self, ranges: DataFrame, columns: list[str], cache: bool = False):
+        self.columns = sorted(set(columns) | {"country_code"})
+        bucketed = bucketed_ranges(ranges, self.columns)
+        # Ranges of one family don't overlap, so the bucketed table holds at most
+        # (ranges + 2 x buckets) rows: a bound known from the dimension's row count.
+        bound = ranges.count() + 2 * (16 ** IP.BUCKET_DIGITS)
+        self.broadcast = bound <= BROADCAST_ROW_LIMIT
+        if cache:
+            bucketed = bucketed.cache()
+            bucketed.count()
+        self.table = F.broadcast(bucketed) if self.broadcast else bucketed
+
+    def lookup(self, df: DataFrame, ip: Column, columns: list[str]) -> DataFrame:
+        """Left range join: add ``columns`` of the assigned range holding each row's address.
+
+        Rows whose address is missing, invalid, unmatched or in unassigned space
+        (country_code '-') get nulls. Every input row comes out exactly once,
+        because ranges of one family don't overlap.
+        """
+        right = self.table.select(
+            F.col("family").alias("_r_family"), F.col("bucket").alias("_r_bucket"),
+            F.col("lo").alias("_r_lo"), F.col("hi").alias("_r_hi"),
+            *[F.col(c).alias("_r_" + c) for c in self.columns])
+        left = (df.withColumn("_ip_key", IP.address_key(ip))
+                  .withColumn("_ip_family", F.when(F.length("_ip_key") == 32, F.lit(6))
+                              .when(F.length("_ip_key") == 8, F.lit(4)))
+                  .withColumn("_ip_bucket", IP.bucket_of(F.col("_ip_key"))))
+        cond = ((F.col("_ip_family") == F.col("_r_family")) & (F.col("_ip_bucket") == F.col("_r_bucket"))
+                & (F.col("_ip_key") >= F.col("_r_lo")) & (F.col("_ip_key") <= F.col("_r_hi")))
+        joined = left.join(right, cond, "left")
+        assigned = F.col("_r_country_code") != "-"
+        return joined.select(*df.columns, *[F.when(assigned, F.col("_r_" + c)).alias(c) for c in columns])
+
+
+def enrich(df: DataFrame, ranges: DataFrame, ip: Column, columns: list[str]) -> DataFrame:
+    """Left range join of ``df`` against the range table (see RangeIndex.lookup)."""
+    return RangeIndex(ranges, columns).lookup(df, ip, columns)
+
+
+def enrich_country(df: DataFrame, ranges: DataFrame | RangeIndex, ip: Column, name: str = "country") -> DataFrame:
+    """Add the country name of each row's address as ``name``."""
+    index = ranges if isinstance(ranges, RangeIndex) else RangeIndex(ranges, ["country_name"])
+    return index.lookup(df, ip, ["country_name"]).withColumnRenamed("country_name", name)

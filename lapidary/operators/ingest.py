@@ -70,9 +70,10 @@ def device_events(messages: DataFrame) -> DataFrame:
     return parsed_events(messages).where(F.col("route") == PROFILE)
 
 
-def add_defaults(df: DataFrame, text_col: str = "text", event_col: str = "event") -> DataFrame:
+def add_defaults(df: DataFrame, text_col: str = "text", event_col: str = "event",
+                 defaults: list[tuple[str, str]] | None = None) -> DataFrame:
     """Add ``payload``: the event text with absent default keys filled, and ``added``."""
-    payload, added = J.with_defaults(F.col(text_col), F.col(event_col))
+    payload, added = J.with_defaults(F.col(text_col), F.col(event_col), defaults)
     return df.withColumn("payload", payload).withColumn("added", added)
 
 

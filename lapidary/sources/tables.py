@@ -58,15 +58,29 @@ def read_ip_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ip_ranges")
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
+def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table folder read as a stream of Parquet files.
+    """Files of one table landing in ``folder`` (``<name>.parquet`` or ``<name>-*.parquet``), as a stream.
 
-    Production deployments point the same code at a broker source
-    (``format("kafka")``) projected to the message schema; a folder of files is
-    the source that can be replayed and tested without a broker.
+    Production deployments point the same transformations at a broker source
+    (``format("kafka")``) projected to the message schema; a landing folder of
+    Parquet files is the source that can be replayed and tested without one.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(folder)
+
+
+def read_defaults(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """Event defaults from a JSON object file, as (key, value as JSON text) pairs.
+
+    Read on the driver before a job starts, so a missing or malformed file
+    fails the job before any data is touched.
+    """
+    import json
+    text = "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+    obj = json.loads(text)
+    if not isinstance(obj, dict):
+        raise ValueError(f"defaults file {path} does not hold a JSON object")
+    return [(k, json.dumps(v)) for k, v in obj.items()]
