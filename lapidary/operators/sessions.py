@@ -41,7 +41,7 @@ def sessionize(events: DataFrame, flags: dict[str, Column] | None = None, key: s
     """One row per session: key, session_start, session_end (epoch seconds), events, and
     for each name in ``flags`` whether any event of the session satisfies it."""
     flags = flags or {}
-    df = events.select(key, F.col(ts).alias("_t"), *[c.alias(n) for n, c in flags.items()])
+    df = events.select(key, F.col(ts).alias("_t"), *[F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()])
     df = df.withColumn("_bucket", F.floor(F.col("_t") / bucket_seconds))
     df = _cut(df, [key, "_bucket"], "_t", "_t", gap, "_frag")
     frags = df.groupBy(key, "_bucket", "_frag").agg(

@@ -234,3 +234,145 @@ def approx_session_length_quantiles(spark: SparkSession, tables_dir: str) -> Dat
         F.percentile_approx("length", [0.5, 0.9, 0.99], 10000).alias("q"))
     return out.select("day", "sessions", F.col("q")[0].cast("bigint").alias("p50"),
                       F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own names.
+# Each states what its query returns; tests compare the two. Days are computed
+# from epoch seconds so that the result doesn't depend on a session time zone.
+
+_VALID_EVENTS_SQL = """
+    SELECT *, DATE '1970-01-01' + CAST(floor(time_stamp / 86400) AS INTEGER) AS day
+    FROM event_log WHERE time_stamp BETWEEN 946684800 AND 4102444799"""
+
+_SESSIONS_SQL = f"""
+    WITH e AS (SELECT device_id, time_stamp AS t, collection FROM ({_VALID_EVENTS_SQL}) WHERE device_id IS NOT NULL),
+    g AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY device_id ORDER BY t) <= 1800 THEN 0 ELSE 1 END AS nw
+          FROM e),
+    s AS (SELECT *, sum(nw) OVER (PARTITION BY device_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+    SELECT device_id, min(t) AS start_s, max(t) AS end_s, count(*) AS events,
+           coalesce(bool_or(collection = 'checkout_success'), false) AS purchased,
+           coalesce(bool_or(collection = 'add_to_cart_action'), false) AS carted
+    FROM s GROUP BY device_id, sid"""
+
+WEEKLY_EVENT_COUNTS_SQL = f"""
+SELECT day - CAST(isodow(day) - 1 AS INTEGER) AS week_start, collection,
+       count(*) AS events, count(DISTINCT device_id) AS devices
+FROM ({_VALID_EVENTS_SQL}) GROUP BY 1, 2"""
+
+REFERRER_HOST_TRAFFIC_SQL = """
+WITH h AS (
+  SELECT device_id, lower(regexp_extract(substr(referrer_url, strpos(referrer_url, '://') + 3), '^[^/?#:]*')) AS part,
+         strpos(referrer_url, '://') > 0 AS has_scheme
+  FROM event_log)
+SELECT CASE WHEN has_scheme AND part <> '' THEN part END AS host, count(*) AS events,
+       count(DISTINCT device_id) AS devices
+FROM h GROUP BY 1"""
+
+DEVICE_ACTIVITY_SUMMARY_SQL = """
+WITH e AS (SELECT *, time_stamp BETWEEN 946684800 AND 4102444799 AS valid FROM event_log WHERE device_id IS NOT NULL)
+SELECT device_id, count(*) AS events,
+       to_timestamp(min(time_stamp) FILTER (WHERE valid)) AS first_seen,
+       to_timestamp(max(time_stamp) FILTER (WHERE valid)) AS last_seen,
+       count(DISTINCT CASE WHEN regexp_full_match(product_id, '[0-9]{1,18}') THEN CAST(product_id AS BIGINT) END)
+         AS products,
+       arg_max_null(collection, struct_pack(t := time_stamp, o := oid)) FILTER (WHERE valid) AS last_collection
+FROM e GROUP BY device_id"""
+
+NEW_VS_RETURNING_DEVICES_SQL = f"""
+WITH a AS (SELECT DISTINCT device_id, day FROM ({_VALID_EVENTS_SQL}) WHERE device_id IS NOT NULL),
+f AS (SELECT device_id, min(day) AS first_day FROM a GROUP BY device_id)
+SELECT day, count(*) AS active, count(*) FILTER (WHERE day = first_day) AS "new",
+       count(*) - count(*) FILTER (WHERE day = first_day) AS "returning"
+FROM a JOIN f USING (device_id) GROUP BY day"""
+
+TOP_SEARCH_TERMS_SQL = r"""
+WITH t AS (
+  SELECT trim(regexp_replace(lower(nfc_normalize(key_search)), '[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+', ' ', 'g'))
+         AS term
+  FROM event_log WHERE collection = 'search_box_action' AND key_search IS NOT NULL),
+c AS (SELECT term, count(*) AS searches FROM t WHERE term <> '' GROUP BY term)
+SELECT CAST(row_number() OVER (ORDER BY searches DESC, term) AS INTEGER) AS rank, term, searches
+FROM c ORDER BY searches DESC, term LIMIT 20"""
+
+OPTION_VALUE_POPULARITY_SQL = r"""
+WITH o AS (SELECT device_id, unnest(option) AS el FROM event_log WHERE collection = 'select_product_option')
+SELECT lower(regexp_replace(el.option_label, '^\s+|\s+$', '', 'g')) AS label, el.value_label AS value_label,
+       count(*) AS selections, count(DISTINCT device_id) AS devices
+FROM o WHERE el.value_label IS NOT NULL AND el.value_label <> '' GROUP BY 1, 2"""
+
+_CTR_SQL = """
+SELECT {key} AS {name}, count(*) FILTER (WHERE collection = 'product_detail_recommendation_visible') AS impressions,
+       count(*) FILTER (WHERE collection = 'product_detail_recommendation_clicked') AS clicks,
+       CASE WHEN count(*) FILTER (WHERE collection = 'product_detail_recommendation_visible') = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE collection = 'product_detail_recommendation_clicked') AS DOUBLE)
+                 / count(*) FILTER (WHERE collection = 'product_detail_recommendation_visible') END AS ctr
+FROM event_log
+WHERE {where} AND collection IN ('product_detail_recommendation_visible', 'product_detail_recommendation_clicked')
+GROUP BY 1"""
+
+RECOMMENDATION_CLICK_THROUGH_SQL = _CTR_SQL.format(
+    key="recommendation_product_id", name="recommendation_product_id",
+    where="recommendation_product_id IS NOT NULL AND recommendation_product_id <> ''")
+
+RECOMMENDATION_POSITION_CTR_SQL = _CTR_SQL.format(
+    key="recommendation_product_position", name="position", where="recommendation_product_position IS NOT NULL")
+
+DAILY_FUNNEL_SQL = f"""
+SELECT day, store_id,
+       count(DISTINCT CASE WHEN collection = 'view_product_detail' THEN device_id END) AS viewed,
+       count(DISTINCT CASE WHEN collection = 'add_to_cart_action' THEN device_id END) AS carted,
+       count(DISTINCT CASE WHEN collection = 'checkout' THEN device_id END) AS checked_out,
+       count(DISTINCT CASE WHEN collection = 'checkout_success' THEN device_id END) AS purchased
+FROM ({_VALID_EVENTS_SQL}) WHERE device_id IS NOT NULL GROUP BY 1, 2"""
+
+DAILY_STORE_REVENUE_SQL = f"""
+WITH e AS (SELECT *, CASE WHEN regexp_full_match(price, '[0-9]+(\\.[0-9]{{1,2}})?')
+                          THEN CAST(price AS DECIMAL(18,2)) END AS p
+           FROM ({_VALID_EVENTS_SQL}) WHERE collection = 'checkout_success')
+SELECT day, store_id, currency, CAST(coalesce(sum(p), 0) AS DECIMAL(18,2)) AS revenue,
+       count(DISTINCT order_id) AS orders, count(*) FILTER (WHERE p IS NULL) AS unread
+FROM e GROUP BY 1, 2, 3"""
+
+CART_PRODUCT_PAIRS_SQL = """
+WITH o AS (SELECT oid, list_distinct(list_filter([c.product_id FOR c IN cart_products], lambda x: x IS NOT NULL)) AS items
+           FROM event_log WHERE collection = 'checkout_success'),
+p AS (SELECT oid, unnest(items) AS pid FROM o)
+SELECT a.pid AS product_a, b.pid AS product_b, count(*) AS orders
+FROM p a JOIN p b ON a.oid = b.oid AND a.pid < b.pid GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+PRODUCT_VIEW_TO_CART_RATE_SQL = """
+WITH e AS (SELECT CAST(product_id AS BIGINT) AS product_id, collection FROM event_log
+           WHERE regexp_full_match(product_id, '[0-9]{1,18}')
+             AND collection IN ('view_product_detail', 'add_to_cart_action'))
+SELECT product_id, count(*) FILTER (WHERE collection = 'view_product_detail') AS views,
+       count(*) FILTER (WHERE collection = 'add_to_cart_action') AS carts,
+       CASE WHEN count(*) FILTER (WHERE collection = 'view_product_detail') = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE collection = 'add_to_cart_action') AS DOUBLE)
+                 / count(*) FILTER (WHERE collection = 'view_product_detail') END AS rate
+FROM e GROUP BY product_id"""
+
+UTM_SOURCE_CONVERSION_SQL = f"""
+WITH e AS (SELECT * FROM ({_VALID_EVENTS_SQL}) WHERE device_id IS NOT NULL),
+f AS (SELECT utm_source, device_id, min(time_stamp) AS first_seen FROM e
+      WHERE utm_source IS NOT NULL AND utm_source NOT IN ('', 'false') GROUP BY 1, 2),
+p AS (SELECT device_id, max(time_stamp) AS last_purchase FROM e WHERE collection = 'checkout_success' GROUP BY 1)
+SELECT utm_source, count(*) AS devices, count(*) FILTER (WHERE last_purchase >= first_seen) AS converted,
+       CAST(count(*) FILTER (WHERE last_purchase >= first_seen) AS DOUBLE) / count(*) AS rate
+FROM f LEFT JOIN p USING (device_id) GROUP BY utm_source"""
+
+DEVICE_SESSIONS_SQL = f"""
+SELECT device_id, to_timestamp(start_s) AS session_start, to_timestamp(end_s) AS session_end, events, purchased
+FROM ({_SESSIONS_SQL})"""
+
+SESSION_CONVERSION_RATE_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(floor(start_s / 86400) AS INTEGER) AS day, count(*) AS sessions,
+       count(*) FILTER (WHERE purchased) AS converted,
+       CAST(count(*) FILTER (WHERE purchased) AS DOUBLE) / count(*) AS rate
+FROM ({_SESSIONS_SQL}) GROUP BY 1"""
+
+CART_ABANDONMENT_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(floor(start_s / 86400) AS INTEGER) AS day, count(*) AS carted,
+       count(*) FILTER (WHERE NOT purchased) AS abandoned,
+       CAST(count(*) FILTER (WHERE NOT purchased) AS DOUBLE) / count(*) AS rate
+FROM ({_SESSIONS_SQL}) WHERE carted GROUP BY 1"""

@@ -85,3 +85,23 @@ def history_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = events.groupBy(*content).agg(
         F.count(F.lit(1)).alias("rows"), F.min("oid").alias("first_oid"), F.max("oid").alias("last_oid"))
     return groups.where(F.col("rows") >= 2).select("first_oid", "last_oid", "rows")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over event_log registered as a view.
+
+HISTORY_NEXT_PAGE_SQL = """
+SELECT row_number() OVER (ORDER BY time_stamp, oid) AS rank, oid, time_stamp
+FROM event_log
+WHERE time_stamp IS NOT NULL AND (time_stamp > 1710000000 OR (time_stamp = 1710000000 AND oid > ''))
+ORDER BY time_stamp, oid LIMIT 100"""
+
+HISTORY_DUPLICATE_EVENTS_SQL = """
+SELECT min(oid) AS first_oid, max(oid) AS last_oid, count(*) AS rows
+FROM event_log
+GROUP BY time_stamp, ip, user_agent, resolution, user_id_db, device_id, api_version, store_id, local_time,
+         show_recommendation, current_url, referrer_url, email_address, recommendation, utm_source, collection,
+         product_id, viewing_product_id, cat_id, collect_id, option, order_id, recommendation_product_id,
+         recommendation_clicked_position, utm_medium, key_search, price, currency, recommendation_product_position,
+         is_paypal, cart_products
+HAVING count(*) >= 2"""

@@ -298,3 +298,26 @@ def approx_top_viewed_products(spark: SparkSession, tables_dir: str) -> DataFram
     # Twenty rows at most: ranking them in one partition is free.
     order = Window.orderBy(F.col("views").desc(), F.col("product_id").asc())
     return items.select(F.row_number().over(order).cast("int").alias("rank"), "product_id", "views")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over messages registered as a view, for the jobs that do
+# not parse payloads.
+
+LATE_DELIVERY_REPORT_SQL = """
+SELECT date_trunc('hour', publish_ts) AS hour, count(*) AS deliveries,
+       count(*) FILTER (WHERE epoch_us(delivery_ts) - epoch_us(publish_ts) > 60000000) AS late,
+       max((epoch_us(delivery_ts) - epoch_us(publish_ts)) / 1e6) AS max_delay_s
+FROM messages GROUP BY 1"""
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT message_id, count(*) AS deliveries, min(seq) AS first_seq, max(seq) AS last_seq,
+       min(delivery_ts) AS first_delivery_ts, max(delivery_ts) AS last_delivery_ts
+FROM messages GROUP BY message_id HAVING count(*) > 1"""
+
+REPUBLISHED_DUPLICATES_SQL = """
+WITH d AS (SELECT message_id, arg_min(data, seq) AS data, min(seq) AS seq, arg_min(publish_ts, seq) AS publish_ts
+           FROM messages GROUP BY message_id)
+SELECT sha256(data) AS data_sha256, count(*) AS messages, arg_min(message_id, seq) AS first_message_id,
+       min(publish_ts) AS first_publish_ts
+FROM d WHERE data IS NOT NULL GROUP BY data HAVING count(*) >= 2"""

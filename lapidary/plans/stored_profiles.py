@@ -35,3 +35,19 @@ def flatten_stored_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat.select("profile_oid", "pos", "device_id", "time_stamp", "seq", "country",
                        J.string_field(F.col("_ev"), "collection").alias("collection"),
                        J.string_field(F.col("_ev"), "product_id").alias("product_id"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over device_profiles registered as a view.
+
+DUPLICATE_DEVICE_PROFILES_SQL = """
+SELECT device_id, count(*) AS rows, list_sort(list(profile_oid)) AS profile_oids
+FROM device_profiles GROUP BY device_id HAVING count(*) > 1 OR device_id IS NULL"""
+
+COMPACT_DUPLICATE_PROFILES_SQL = """
+WITH a AS (SELECT device_id, unnest(activities) AS x FROM device_profiles WHERE device_id IS NOT NULL),
+r AS (SELECT device_id, x.time_stamp AS time_stamp, x.seq AS seq, x.country AS country, x.payload AS payload,
+             row_number() OVER (PARTITION BY device_id
+                                ORDER BY x.time_stamp DESC NULLS LAST, x.seq, x.payload) AS pos
+      FROM a)
+SELECT device_id, CAST(pos AS INTEGER) AS pos, time_stamp, seq, country, payload FROM r WHERE pos <= 5"""

@@ -93,3 +93,26 @@ def relational_model_load(spark: SparkSession, tables_dir: str, out_dir: str | N
 def warehouse_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Child key values of the twelve foreign keys whose parent row is missing."""
     return W.all_orphans(W.build_model(_events(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own names,
+# for the tables whose values are fixed (surrogate key values are open).
+
+PRODUCT_TABLE_SQL = """
+SELECT DISTINCT product_id FROM (
+  SELECT CAST(product_id AS BIGINT) AS product_id FROM event_log WHERE regexp_full_match(product_id, '[0-9]{1,18}')
+  UNION ALL
+  SELECT CAST(recommendation_product_id AS BIGINT) FROM event_log
+  WHERE regexp_full_match(recommendation_product_id, '[0-9]{1,18}')
+  UNION ALL
+  SELECT u.product_id FROM event_log, unnest(cart_products) AS t(u) WHERE u.product_id IS NOT NULL)"""
+
+OPTION_TABLE_SQL = """
+SELECT CAST(o.option_id AS BIGINT) AS option_id, min(o.option_label) AS option_label
+FROM event_log, unnest(option) AS t(o) WHERE regexp_full_match(o.option_id, '[0-9]{1,18}') GROUP BY 1"""
+
+PRODUCT_OPTION_TABLE_SQL = """
+SELECT DISTINCT CAST(product_id AS BIGINT) AS product_id, CAST(o.option_id AS BIGINT) AS option_id
+FROM event_log, unnest(option) AS t(o)
+WHERE regexp_full_match(product_id, '[0-9]{1,18}') AND regexp_full_match(o.option_id, '[0-9]{1,18}')"""
