@@ -56,3 +56,4 @@ def decode_envelopes(opened: DataFrame) -> DataFrame:
     df = ingest.add_defaults(df)
     return df.withColumn("reason", reason).withColumn(
         "payload", F.when(reason.isNull(), F.col("payload")))
+

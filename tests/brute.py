@@ -132,3 +132,63 @@ def dead_letter_raw(route, data, obj, text):
     if route == "unparsed":
         return "" if data is None else text
     return json.dumps(with_defaults(obj))
+
+
+_B64 = re.compile(r"(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?")
+_INSTANT = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})")
+
+
+def strict_object(text):
+    try:
+        obj = json.loads(text, object_pairs_hook=_pairs, parse_constant=_no_constants)
+    except (ValueError, RecursionError, TypeError):
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+def decode_envelopes(tables_dir):
+    """{delivery_id: (message_id, reason, payload dict or None)} after dedupe by message id."""
+    kept = {}
+    for r in sorted(load(tables_dir, "envelopes"), key=lambda r: r["delivery_id"]):
+        body = strict_object(r["body"])
+        msg = body.get("message") if body is not None else None
+        msg = msg if isinstance(msg, dict) else {}
+        mid = msg.get("messageId") if isinstance(msg.get("messageId"), str) else None
+        key = ("m", mid) if mid is not None else ("d", r["delivery_id"])
+        if key in kept:
+            continue
+        if body is None:
+            kept[key] = (r["delivery_id"], mid, "bad_envelope", None)
+            continue
+        data = msg.get("data")
+        if data is None:
+            kept[key] = (r["delivery_id"], mid, "no_data", None)
+        elif not isinstance(data, str) or not _B64.fullmatch(data):
+            kept[key] = (r["delivery_id"], mid, "bad_base64", None)
+        else:
+            route, obj, _ = parse(base64.b64decode(data))
+            if route in ("invalid_utf8", "unparsed"):
+                kept[key] = (r["delivery_id"], mid, route, None)
+            else:
+                kept[key] = (r["delivery_id"], mid, None, with_defaults(obj))
+    return {v[0]: v[1:] for v in kept.values()}
+
+
+def sessions(items, gap):
+    """Split sorted (key, t) items into sessions: [(key, start, end, count)]."""
+    out = []
+    by_key = {}
+    for k, t in items:
+        by_key.setdefault(k, []).append(t)
+    for k, ts in by_key.items():
+        ts.sort()
+        start = prev = ts[0]
+        n = 0
+        for t in ts:
+            if t - prev > gap:
+                out.append((k, start, prev, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        out.append((k, start, prev, n))
+    return out
