@@ -16,6 +16,10 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A union of inputs hash-partitioned on the same key would otherwise zip their
+    # partitions; inside foreachBatch the streaming side keeps its state-store
+    # partition count while adaptive execution coalesces the other side.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
