@@ -16,10 +16,8 @@ Accepted text, anything else gives a null key:
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Hex digits per key, by family.
 KEY_WIDTH = {4: 8, 6: 32}
@@ -87,20 +85,39 @@ def bucket_of(key: Column) -> Column:
     return F.substring(key, 1, BUCKET_DIGITS)
 
 
-@F.pandas_udf(T.StringType())
-def decimal_text_to_key(text: pd.Series, family: pd.Series) -> pd.Series:
+_LIMB = 4294967296  # 2^32
+_TAIL_DIGITS = 20
+
+
+def decimal_text_to_key(text: Column, family: Column) -> Column:
     """Range bound as decimal text (up to 39 digits) to the family's hex key width.
 
-    Arbitrary-precision integers are needed here because IPv6 bounds exceed
-    every Spark numeric type. It runs once per row of the range table, which
-    is a small dimension; the event side stays in JVM expressions.
+    IPv6 bounds exceed every Spark numeric type, so the number is held as a
+    19-digit head and a 20-digit tail (value = head * 10^20 + tail) and
+    long-divided by 2^32 three times. Every intermediate stays below 10^30,
+    within decimal(38,0), and remainders are exact, so the four 32-bit limbs
+    are exact. Null for text that is not ASCII digits or exceeds the family's
+    range.
     """
-    out = []
-    for t, f in zip(text, family):
-        width = KEY_WIDTH.get(int(f)) if f is not None and not pd.isna(f) else None
-        if width is None or t is None or not isinstance(t, str) or not t.isascii() or not t.isdigit():
-            out.append(None)
-            continue
-        n = int(t)
-        out.append(format(n, "0%dx" % width) if n < 16 ** width else None)
-    return pd.Series(out, dtype=object)
+    digits = F.ltrim(text, F.lit("0"))
+    ok = text.rlike(r"\A[0-9]+\z") & (F.length(digits) <= 39)
+    padded = F.lpad(F.when(ok, digits), 39, "0")
+    head = F.substring(padded, 1, 39 - _TAIL_DIGITS).cast("decimal(38,0)")
+    tail = F.substring(padded, 39 - _TAIL_DIGITS + 1, _TAIL_DIGITS).cast("decimal(38,0)")
+    d = F.lit(_LIMB).cast("decimal(38,0)")
+    scale = F.lit("1" + "0" * _TAIL_DIGITS).cast("decimal(38,0)")
+    limbs = []
+    for _ in range(3):
+        head_rem = head % d
+        cur = head_rem * scale + tail
+        rem = cur % d
+        limbs.append(rem.cast("bigint"))
+        # Exact multiples of 2^32 divide without rounding.
+        head = ((head - head_rem) / d).cast("decimal(38,0)")
+        tail = ((cur - rem) / d).cast("decimal(38,0)")
+    top = head * scale + tail
+    fits = top < F.lit(_LIMB)
+    hex32 = F.concat(*[F.lpad(F.lower(F.hex(x)), 8, "0") for x in [top.cast("bigint")] + limbs[::-1]])
+    key = (F.when(family == 6, hex32)
+           .when(family == 4, F.when(F.substring(hex32, 1, 24) == F.lit("0" * 24), F.substring(hex32, 25, 8))))
+    return F.when(ok & fits, key)

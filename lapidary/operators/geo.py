@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapidary.functions import ip as IP
+from lapidary.operators.ingest import materialize
 
 # Largest bucketed range table that is broadcast; above it the join shuffles on
 # (family, bucket) and adaptive execution splits skewed buckets.
@@ -28,8 +29,9 @@ def range_keys(ranges: DataFrame) -> DataFrame:
     """Ranges with hex ``lo``/``hi`` keys of their family's width; malformed rows are dropped."""
     lo = IP.decimal_text_to_key(F.col("ip_from"), F.col("family"))
     hi = IP.decimal_text_to_key(F.col("ip_to"), F.col("family"))
-    return (ranges.withColumn("lo", lo).withColumn("hi", hi)
-            .where(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi"))))
+    # Pinned so that the filter below reads the keys instead of running the UDF again.
+    keyed = materialize(ranges.withColumn("lo", lo).withColumn("hi", hi), ["lo", "hi"])
+    return keyed.where(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")))
 
 
 def bucketed_ranges(ranges: DataFrame, columns: list[str]) -> DataFrame:

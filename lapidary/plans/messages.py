@@ -18,8 +18,12 @@ from lapidary.sources import tables
 
 
 def _distinct_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct message, parsed and routed (see ingest.parse_messages)."""
-    return ingest.parse_messages(ingest.first_delivery(tables.read_messages(spark, tables_dir)))
+    """Every distinct message, parsed and routed (see ingest.parse_messages).
+
+    Only the columns the jobs use pass through the dedupe shuffle.
+    """
+    m = tables.read_messages(spark, tables_dir).select("seq", "message_id", "publish_ts", "data")
+    return ingest.parse_messages(ingest.first_delivery(m))
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:

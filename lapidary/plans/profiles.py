@@ -11,7 +11,8 @@ from lapidary.sources import tables
 
 
 def _device_events_with_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = ingest.device_events(tables.read_messages(spark, tables_dir))
+    messages = tables.read_messages(spark, tables_dir).select("seq", "message_id", "data")
+    events = ingest.device_events(messages)
     events = events.select(
         "device_id", "seq", "text", "event",
         J.time_stamp_field(F.col("event")).alias("time_stamp"),

@@ -92,3 +92,26 @@ def test_latest_five_matches_oracle(spark, tables_dir):
             want.add((dev, pos, seq, ts, coll, country))
     got = {tuple(r) for r in P.latest_five_per_device(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_range_bounds_convert_exactly(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from lapidary.functions import ip as IP
+
+    rng = random.Random(7)
+    cases = [(6, str(2 ** 128 - 1)), (6, str(2 ** 128)), (4, str(2 ** 32 - 1)), (4, str(2 ** 32)), (6, "0"),
+             (4, "0"), (6, "00012"), (6, "9" * 39), (6, "9" * 40), (4, "12a"), (6, str(2 ** 64)), (6, str(10 ** 20))]
+    cases += [(6, str(rng.getrandbits(128))) for _ in range(500)] + [(4, str(rng.getrandbits(32))) for _ in range(500)]
+
+    def exact(text, family):
+        width = {4: 8, 6: 32}[family]
+        if not text.isdigit() or int(text) >= 16 ** width:
+            return None
+        return format(int(text), "0%dx" % width)
+
+    df = spark.createDataFrame(cases, "family int, t string")
+    got = df.select("family", "t", IP.decimal_text_to_key(F.col("t"), F.col("family")).alias("k")).collect()
+    assert all(r.k == exact(r.t, r.family) for r in got)
