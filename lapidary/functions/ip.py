@@ -16,7 +16,7 @@ Accepted text, anything else gives a null key:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Hex digits per key, by family.
@@ -89,35 +89,35 @@ _LIMB = 4294967296  # 2^32
 _TAIL_DIGITS = 20
 
 
-def decimal_text_to_key(text: Column, family: Column) -> Column:
-    """Range bound as decimal text (up to 39 digits) to the family's hex key width.
+def with_decimal_key(df: DataFrame, text: str, family: str, out: str) -> DataFrame:
+    """Add ``out``: the range bound ``text`` (decimal, up to 39 digits) as the family's hex key.
 
     IPv6 bounds exceed every Spark numeric type, so the number is held as a
     19-digit head and a 20-digit tail (value = head * 10^20 + tail) and
     long-divided by 2^32 three times. Every intermediate stays below 10^30,
     within decimal(38,0), and remainders are exact, so the four 32-bit limbs
-    are exact. Null for text that is not ASCII digits or exceeds the family's
-    range.
+    are exact. Each step is its own column, so the expression stays linear in
+    size. Null for text that is not ASCII digits or exceeds the family's range.
     """
-    digits = F.ltrim(text, F.lit("0"))
-    ok = text.rlike(r"\A[0-9]+\z") & (F.length(digits) <= 39)
+    t, f = F.col(text), F.col(family)
+    digits = F.ltrim(t, F.lit("0"))
+    ok = t.rlike(r"\A[0-9]+\z") & (F.length(digits) <= 39)
     padded = F.lpad(F.when(ok, digits), 39, "0")
-    head = F.substring(padded, 1, 39 - _TAIL_DIGITS).cast("decimal(38,0)")
-    tail = F.substring(padded, 39 - _TAIL_DIGITS + 1, _TAIL_DIGITS).cast("decimal(38,0)")
     d = F.lit(_LIMB).cast("decimal(38,0)")
     scale = F.lit("1" + "0" * _TAIL_DIGITS).cast("decimal(38,0)")
-    limbs = []
-    for _ in range(3):
-        head_rem = head % d
-        cur = head_rem * scale + tail
-        rem = cur % d
-        limbs.append(rem.cast("bigint"))
+    df = (df.withColumn("_ok", ok)
+            .withColumn("_head", F.substring(padded, 1, 39 - _TAIL_DIGITS).cast("decimal(38,0)"))
+            .withColumn("_tail", F.substring(padded, 39 - _TAIL_DIGITS + 1, _TAIL_DIGITS).cast("decimal(38,0)")))
+    for i in range(3):
+        df = df.withColumn("_cur", (F.col("_head") % d) * scale + F.col("_tail"))
+        df = df.withColumn(f"_limb{i}", (F.col("_cur") % d).cast("bigint"))
         # Exact multiples of 2^32 divide without rounding.
-        head = ((head - head_rem) / d).cast("decimal(38,0)")
-        tail = ((cur - rem) / d).cast("decimal(38,0)")
-    top = head * scale + tail
-    fits = top < F.lit(_LIMB)
-    hex32 = F.concat(*[F.lpad(F.lower(F.hex(x)), 8, "0") for x in [top.cast("bigint")] + limbs[::-1]])
-    key = (F.when(family == 6, hex32)
-           .when(family == 4, F.when(F.substring(hex32, 1, 24) == F.lit("0" * 24), F.substring(hex32, 25, 8))))
-    return F.when(ok & fits, key)
+        df = (df.withColumn("_head", ((F.col("_head") - F.col("_head") % d) / d).cast("decimal(38,0)"))
+                .withColumn("_tail", ((F.col("_cur") - F.col("_cur") % d) / d).cast("decimal(38,0)")))
+    df = df.withColumn("_top", F.col("_head") * scale + F.col("_tail"))
+    parts = [F.col("_top").cast("bigint")] + [F.col(f"_limb{i}") for i in (2, 1, 0)]
+    hex32 = F.concat(*[F.lpad(F.lower(F.hex(x)), 8, "0") for x in parts])
+    key = (F.when(f == 6, hex32)
+           .when(f == 4, F.when(F.substring(hex32, 1, 24) == F.lit("0" * 24), F.substring(hex32, 25, 8))))
+    df = df.withColumn(out, F.when(F.col("_ok") & (F.col("_top") < F.lit(_LIMB)), key))
+    return df.drop("_ok", "_head", "_tail", "_cur", "_top", "_limb0", "_limb1", "_limb2")

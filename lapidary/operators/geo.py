@@ -27,10 +27,9 @@ GEO_COLUMNS = ["country_code", "country_name", "region", "city", "latitude", "lo
 
 def range_keys(ranges: DataFrame) -> DataFrame:
     """Ranges with hex ``lo``/``hi`` keys of their family's width; malformed rows are dropped."""
-    lo = IP.decimal_text_to_key(F.col("ip_from"), F.col("family"))
-    hi = IP.decimal_text_to_key(F.col("ip_to"), F.col("family"))
-    # Pinned so that the filter below reads the keys instead of running the UDF again.
-    keyed = materialize(ranges.withColumn("lo", lo).withColumn("hi", hi), ["lo", "hi"])
+    keyed = IP.with_decimal_key(IP.with_decimal_key(ranges, "ip_from", "family", "lo"), "ip_to", "family", "hi")
+    # Pinned so that the filter below reads the keys instead of repeating the arithmetic.
+    keyed = materialize(keyed, ["lo", "hi"])
     return keyed.where(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")))
 
 
@@ -77,6 +76,9 @@ class RangeIndex:
                   .withColumn("_ip_family", F.when(F.length("_ip_key") == 32, F.lit(6))
                               .when(F.length("_ip_key") == 8, F.lit(4)))
                   .withColumn("_ip_bucket", IP.bucket_of(F.col("_ip_key"))))
+        # Pinned: join conditions let Catalyst infer not-null filters on these keys,
+        # which would otherwise re-run the address parsing below the projection.
+        left = materialize(left, ["_ip_key", "_ip_family", "_ip_bucket"])
         cond = ((F.col("_ip_family") == F.col("_r_family")) & (F.col("_ip_bucket") == F.col("_r_bucket"))
                 & (F.col("_ip_key") >= F.col("_r_lo")) & (F.col("_ip_key") <= F.col("_r_hi")))
         joined = left.join(right, cond, "left")

@@ -97,8 +97,6 @@ def test_latest_five_matches_oracle(spark, tables_dir):
 def test_range_bounds_convert_exactly(spark):
     import random
 
-    from pyspark.sql import functions as F
-
     from lapidary.functions import ip as IP
 
     rng = random.Random(7)
@@ -113,5 +111,5 @@ def test_range_bounds_convert_exactly(spark):
         return format(int(text), "0%dx" % width)
 
     df = spark.createDataFrame(cases, "family int, t string")
-    got = df.select("family", "t", IP.decimal_text_to_key(F.col("t"), F.col("family")).alias("k")).collect()
+    got = IP.with_decimal_key(df, "t", "family", "k").collect()
     assert all(r.k == exact(r.t, r.family) for r in got)
