@@ -84,3 +84,11 @@ def read_defaults(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     if not isinstance(obj, dict):
         raise ValueError(f"defaults file {path} does not hold a JSON object")
     return [(k, json.dumps(v)) for k, v in obj.items()]
+
+
+def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of JSON lines (such as the event archive) with a schema inferred from the data.
+
+    Inference reads the data once more; jobs that know their schema should pass it instead.
+    """
+    return spark.read.json(path)
