@@ -77,3 +77,17 @@ class ProfileStore:
     def ranked(self) -> DataFrame:
         """Every device's current five newest activities, one row per device and position."""
         return P.latest_per_key(self.current())
+
+    def compact(self, out_path: str) -> DataFrame:
+        """Fold the base and every logged batch into one profile row per device at ``out_path``.
+
+        Each micro-batch reads the log of its touched devices, so the log should
+        not grow without end: a periodic compaction writes the current profiles
+        as a new base table, and the ingest restarts on it with an empty log.
+        Returns the new base read back.
+        """
+        current = P.nest(self.ranked())
+        table = current.select(F.concat(F.lit("compacted-"), F.sha2(F.col("device_id"), 256).substr(1, 24))
+                               .alias("profile_oid"), "device_id", "activities")
+        table.write.mode("overwrite").parquet(out_path)
+        return self.spark.read.parquet(out_path)

@@ -123,3 +123,14 @@ def test_envelopes_match_oracle(spark, odd):
     for r in streams.push_envelope_ingest(spark, odd).collect():
         got[r.delivery_id] = (r.message_id, r.reason, json.loads(r.payload) if r.payload else None)
     assert got == want
+
+
+def test_profile_store_compaction_keeps_profiles(spark, small, scratch):
+    root = streams.run_ingest(spark, small, f"{scratch}/ingest", outputs=("profiles",))
+    store = ProfileStore(spark, tables.read_profiles(spark, small), I.IngestPaths(root).profiles)
+    before = {tuple(r) for r in store.ranked().select("device_id", "pos", "seq", "time_stamp", "country").collect()}
+    base = store.compact(f"{scratch}/compacted")
+    assert base.count() == base.select("device_id").distinct().count()
+    fresh = ProfileStore(spark, base, f"{scratch}/empty-log")
+    after = {tuple(r) for r in fresh.ranked().select("device_id", "pos", "seq", "time_stamp", "country").collect()}
+    assert after == before
