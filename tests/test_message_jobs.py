@@ -113,3 +113,23 @@ def test_range_bounds_convert_exactly(spark):
     df = spark.createDataFrame(cases, "family int, t string")
     got = IP.with_decimal_key(df, "t", "family", "k").collect()
     assert all(r.k == exact(r.t, r.family) for r in got)
+
+
+def test_kafka_records_become_messages(spark):
+    import datetime
+
+    from lapidary.operators import ingest
+    from lapidary.sources import broker
+
+    # Records made up for the test, in Kafka's record shape.
+    when = datetime.datetime(2024, 3, 1, 12, 0, 0)
+    rows = [(b"dev-1", b'{"device_id":"dev-1"}', "events", 0, 7, when),
+            (b"dev-2", b'{"device_id":"dev-2"} x', "events", 3, 7, when),
+            (None, None, "events", 1, 8, when)]
+    records = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    got = ingest.parse_messages(broker.as_messages(records)).select("seq", "message_id", "ordering_key", "route")
+    assert sorted(tuple(r) for r in got.collect()) == sorted([
+        (7 * 65536, "events/0/7", "dev-1", "profile"),
+        (7 * 65536 + 3, "events/3/7", "dev-2", "unparsed"),
+        (8 * 65536 + 1, "events/1/8", None, "unparsed")])
