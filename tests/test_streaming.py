@@ -134,3 +134,14 @@ def test_profile_store_compaction_keeps_profiles(spark, small, scratch):
     fresh = ProfileStore(spark, base, f"{scratch}/empty-log")
     after = {tuple(r) for r in fresh.ranked().select("device_id", "pos", "seq", "time_stamp", "country").collect()}
     assert after == before
+
+
+def test_updating_counts_end_at_the_final_counts(spark, odd, scratch):
+    from lapidary.streaming import aggregates as A
+
+    counts = A.window_counts(tables.stream_table(spark, odd, "messages", tables.MESSAGE_SCHEMA))
+    A.start_updating_counts(counts, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    got = sorted((r.window.start, r.events) for r in A.latest_counts(spark, f"{scratch}/out").collect())
+    want = sorted((dt.datetime.strptime(r.timestamp, "%Y-%m-%dT%H:%M:%S"), r.data)
+                  for r in streams.window_event_counts(spark, odd).collect())
+    assert got == want
