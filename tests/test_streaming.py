@@ -145,3 +145,30 @@ def test_updating_counts_end_at_the_final_counts(spark, odd, scratch):
     want = sorted((dt.datetime.strptime(r.timestamp, "%Y-%m-%dT%H:%M:%S"), r.data)
                   for r in streams.window_event_counts(spark, odd).collect())
     assert got == want
+
+
+def test_ingest_fails_before_start_without_lookups(spark, small, scratch):
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(Exception):
+        tables.read_defaults(spark, f"{scratch}/no-such-defaults.json")
+    stream = tables.stream_table(spark, small, "messages", tables.MESSAGE_SCHEMA)
+    with pytest.raises(AnalysisException):
+        I.start_ingest(spark, stream, spark.read.parquet(f"{scratch}/no-such-ranges"),
+                       tables.read_profiles(spark, small), f"{scratch}/ingest", available_now=True)
+    assert not os.path.exists(f"{scratch}/ingest/_checkpoint")
+
+
+def test_defaults_file_is_applied(spark, scratch):
+    from lapidary.operators import ingest
+
+    path = f"{scratch}/defaults.json"
+    with open(path, "w") as f:
+        f.write('{"show_recommendation": "false", "recommendation": true, "currency": "EUR"}')
+    defaults = tables.read_defaults(spark, path)
+    rows = [(1, "m1", None, dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 1), b'{"device_id":"d","currency":null}')]
+    df = spark.createDataFrame(rows, tables.MESSAGE_SCHEMA)
+    got = ingest.add_defaults(ingest.parse_messages(df), defaults=defaults).collect()[0]
+    assert json.loads(got.payload) == {"device_id": "d", "currency": None, "show_recommendation": "false",
+                                       "recommendation": True}
+    assert list(got.added) == ["recommendation", "show_recommendation"]
