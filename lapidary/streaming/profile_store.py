@@ -63,16 +63,31 @@ class ProfileStore:
     def apply(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Merge one batch of device events (device_id, time_stamp, seq, country, payload).
 
-        Returns the replacement profiles written for the batch.
+        Returns the replacement profiles written for the batch. A batch with no
+        events touches no device and writes nothing.
+
+        The batch's events and the touched devices' current activities are each
+        read several times (touched ids, pool, known ids), so both are cached for
+        the length of the write instead of re-running the address lookup and the
+        log scan per use.
         """
-        touched = events.select("device_id").distinct()
-        current = self.current(touched, before_batch=batch_id)
-        known = current.select("device_id").distinct().withColumn("op", F.lit("update"))
-        ranked = P.pool_and_rank(current, events)
-        nested = P.nest(ranked).join(known, "device_id", "left")
-        out = nested.select("device_id", F.coalesce("op", F.lit("insert")).alias("op"), "activities")
-        out.write.mode("overwrite").parquet(f"{self.log_dir}/batch={batch_id}")
-        return out
+        events = events.persist()
+        current = None
+        try:
+            if events.isEmpty():
+                return self.spark.createDataFrame([], LOG_SCHEMA).drop("batch")
+            touched = events.select("device_id").distinct()
+            current = self.current(touched, before_batch=batch_id).persist()
+            known = current.select("device_id").distinct().withColumn("op", F.lit("update"))
+            ranked = P.pool_and_rank(current, events)
+            nested = P.nest(ranked).join(known, "device_id", "left")
+            out = nested.select("device_id", F.coalesce("op", F.lit("insert")).alias("op"), "activities")
+            out.write.mode("overwrite").parquet(f"{self.log_dir}/batch={batch_id}")
+        finally:
+            if current is not None:
+                current.unpersist()
+            events.unpersist()
+        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.log_dir}/batch={batch_id}").drop("batch")
 
     def ranked(self) -> DataFrame:
         """Every device's current five newest activities, one row per device and position."""
