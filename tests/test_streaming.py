@@ -172,3 +172,36 @@ def test_defaults_file_is_applied(spark, scratch):
     assert json.loads(got.payload) == {"device_id": "d", "currency": None, "show_recommendation": "false",
                                        "recommendation": True}
     assert list(got.added) == ["recommendation", "show_recommendation"]
+
+
+def _brute_latest(rows, n=5):
+    """Newest n per device: time_stamp descending with nulls last, then seq ascending."""
+    by_device = {}
+    for r in rows:
+        by_device.setdefault(r[0], []).append(r)
+    out = set()
+    for device, acts in by_device.items():
+        acts.sort(key=lambda a: (a[1] is None, -(a[1] or 0), a[2]))
+        out |= {(device, pos + 1, a[2], a[1]) for pos, a in enumerate(acts[:n])}
+    return out
+
+
+def test_profile_store_batches_are_exact_and_idempotent(spark, scratch):
+    # Small rows built for the test: a stored device with six activities and a
+    # tied time_stamp, a stored row without a device id, and a new device.
+    base_schema = "profile_oid string, device_id string, activities array<struct<time_stamp:bigint,seq:bigint,country:string,payload:string>>"
+    stored = [(100 + i, i, "A", "{}") for i in range(6)] + [(103, 50, "A", "{}")]
+    base = spark.createDataFrame([("p1", "d1", stored), ("p2", None, [(1, 1, None, "{}")])], base_schema)
+    events_schema = "device_id string, time_stamp bigint, seq bigint, country string, payload string"
+    batch0 = [("d1", 104, 60, "B", "{}"), ("d1", None, 61, None, "{}"), ("d2", 7, 62, None, "{}"),
+              ("d2", 7, 62, None, "{}")]
+    store = ProfileStore(spark, base, f"{scratch}/log")
+    store.apply(spark.createDataFrame(batch0, events_schema), 0)
+    store.apply(spark.createDataFrame(batch0, events_schema), 0)
+    store.apply(spark.createDataFrame([], events_schema), 1)
+    assert sorted(os.listdir(f"{scratch}/log")) == ["batch=0"]
+    ops = {r.device_id: r.op for r in store.log().collect()}
+    assert ops == {"d1": "update", "d2": "insert"}
+    pool = [("d1", t, s) for t, s, _, _ in stored] + [(d, t, s) for d, t, s, _, _ in batch0]
+    got = {tuple(r) for r in store.ranked().select("device_id", "pos", "seq", "time_stamp").collect()}
+    assert got == _brute_latest(pool)
