@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-CACHE_WORDS = 400_000
+from lapidary.llm.hashing import blocks, byte_values, run_hashes, text_bytes, words
+
+SLOT_BITS = 21
+CACHE_IDS = 1 << 23
+SEPARATOR = "<|startoftext|>"
 _encoders: dict[str, WordCachedEncoder] = {}
 
 
 class WordCachedEncoder:
     """Token ids of texts under a tokenizer that drops white space and never joins words across it.
 
-    Such a tokenizer gives a text the ids of its words one after the other, so each distinct word is
-    tokenized once and kept. The cache holds at most ``CACHE_WORDS`` words and lives as long as the
-    Python worker, which Spark uses for many tasks.
+    Such a tokenizer gives a text the ids of its words one after the other, so a word is tokenized
+    when first seen and then found by its 64-bit hash, a block of text at a time. The cache has a
+    fixed size and lives as long as the Python worker, which Spark uses for many tasks.
     """
 
     def __new__(cls, file: str):
@@ -25,31 +28,73 @@ class WordCachedEncoder:
             from tokenizers import Tokenizer
             self = _encoders[file] = super().__new__(cls)
             self.tokenizer = Tokenizer.from_file(file)
-            self.tokenizer.encode_special_tokens = False
             self.vocabulary_size = self.tokenizer.get_vocab_size()
-            self.known = {}
+            self.separator = self.tokenizer.token_to_id(SEPARATOR)
+            self._clear()
         return _encoders[file]
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > CACHE_WORDS:
-            self.known.clear()
-        new = list(words)
-        for at in range(0, len(new), 4096):
-            part = new[at:at + 4096]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False),
-                                   strict=True):
-                self.known[word] = tuple(found.ids)
-
-    def encode(self, texts: pa.Array, end_id: int, block: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _clear(self) -> None:
+        self.hashes = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
+        self.begins = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+        self.counts = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+        self.ids = np.zeros(CACHE_IDS, dtype=np.uint32)
+        self.used = 0
+
+    def _tokenize(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words, end to end, and how many each has: one call, with a special token between words."""
+        special = [i for i, word in enumerate(new) if SEPARATOR in word]
+        plain = "".join(f"{SEPARATOR} {'' if SEPARATOR in word else word} " for word in new)
+        ids = np.array(self.tokenizer.encode_batch_fast([plain], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        marks = np.flatnonzero(ids == self.separator)
+        sizes = np.diff(np.append(marks, len(ids))) - 1
+        ids = np.delete(ids, marks)
+        for i in reversed(special):
+            own = self.tokenizer.encode(new[i], add_special_tokens=False).ids
+            ids = np.insert(ids, sizes[:i].sum(), own)
+            sizes[i] = len(own)
+        return ids, sizes
+
+    def _slots(self, hashes: np.ndarray) -> list[np.ndarray]:
+        """The two places where a word may be."""
+        mask = np.uint64((1 << SLOT_BITS) - 1)
+        return [((hashes >> np.uint64(shift)) & mask).astype(np.int64) for shift in (0, SLOT_BITS)]
+
+    def _keep(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        begins = self.used + np.cumsum(sizes) - sizes
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.used += len(ids)
+        first, second = self._slots(hashes)
+        slots = np.where(self.hashes[first] == 0, first, second)
+        slots, one = np.unique(slots, return_index=True)  # one word for each slot
+        self.hashes[slots], self.begins[slots], self.counts[slots] = hashes[one], begins[one], sizes[one]
+
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids of a block of texts, each closed by ``end_id``, and the number of ids of each text)."""
-        for at in range(0, len(texts), block):
-            split = [(text or "").replace("\n", " ").split(" ") for text in texts.slice(at, block).to_pylist()]
-            new = set(chain.from_iterable(split)).difference(self.known)
-            if new:
-                self._learn(new)
-                if not new.issuperset(chain.from_iterable(split)):
-                    self._learn(set(chain.from_iterable(split)).difference(self.known))
-            known, end = self.known.__getitem__, (end_id,)
-            found = [np.fromiter(chain(chain.from_iterable(map(known, words)), end), dtype=np.uint32)
-                     for words in split]
-            yield np.concatenate(found), np.array([len(ids) for ids in found], dtype=np.int64)
+        for block in blocks([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
+            yield self._encode_block(*text_bytes(block.column(0)), end_id)
+
+    def _encode_block(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends, first = words(data, offsets)
+        hashes = run_hashes(byte_values(data), starts, ends)
+        slots, second = self._slots(hashes)
+        elsewhere = self.hashes[slots] != hashes
+        slots[elsewhere] = second[elsewhere]
+        begins, counts = self.begins[slots].astype(np.int64), self.counts[slots].astype(np.int64)
+        missed = np.flatnonzero(self.hashes[slots] != hashes)
+        source = self.ids
+        if len(missed):
+            new, example, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+            raw = data.tobytes()
+            spans = zip(starts[missed[example]].tolist(), ends[missed[example]].tolist(), strict=True)
+            ids, sizes = self._tokenize([raw[a:b].decode() for a, b in spans])
+            source = np.concatenate([source[:self.used], ids])
+            begins[missed], counts[missed] = (self.used + np.cumsum(sizes) - sizes)[which], sizes[which]
+            if self.used + len(ids) > CACHE_IDS:
+                self._clear()
+            if len(ids) <= CACHE_IDS:
+                self._keep(new, ids, sizes)
+
+        # Each text's words, then the closing id: where it goes is where the next text's words would begin.
+        total = np.concatenate([[0], np.cumsum(counts)])
+        at = np.arange(total[-1]) + np.repeat(begins - total[:-1], counts)
+        return np.insert(source[at], total[first[1:]], end_id), np.diff(total[first]) + 1
