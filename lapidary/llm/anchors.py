@@ -153,7 +153,7 @@ def repeated_ranges(docs: DataFrame, unit: Unit,
     distinct = (strings(True).groupBy("anchor", "content", "string")
                 .agg(F.count("*").alias("copies"), F.min("id").alias("lowest")))
     found = (distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        lambda batches: compare(whole_anchors(batches)),
+        lambda batches: compare(whole_groups(batches, "anchor", "string")),
         "anchor long, content long, first long, last long, owner long"))
     path = scratch_path(spark, "repeated")
     (strings(False).join(found, ["anchor", "content"])
@@ -162,22 +162,22 @@ def repeated_ranges(docs: DataFrame, unit: Unit,
     return spark.read.schema("id long, text_key long, first long, last long, owner long").parquet(path)
 
 
-def whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup batches sorted by anchor so that each holds about ``CHUNK_BYTES`` and whole anchors only."""
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, payload: str) -> Iterator[pa.RecordBatch]:
+    """Regroup batches sorted by ``key`` so that each holds about ``CHUNK_BYTES`` of payload and whole keys only."""
     waiting: list[pa.RecordBatch] = []
     size = 0
-    for batch in blocks(batches, "string", CHUNK_BYTES // 4):
-        anchors = batch.column("anchor").to_numpy()
+    for batch in blocks(batches, payload, CHUNK_BYTES // 4):
+        keys = batch.column(key).to_numpy()
         if size >= CHUNK_BYTES:
-            last = waiting[-1].column("anchor")[-1].as_py()
-            rest = int(np.argmax(anchors != last)) if (anchors != last).any() else len(anchors)
+            last = waiting[-1].column(key)[-1].as_py()
+            rest = int(np.argmax(keys != last)) if (keys != last).any() else len(keys)
             waiting.append(batch.slice(0, rest))
-            if rest == len(anchors):
+            if rest == len(keys):
                 continue
             yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
             waiting, size, batch = [], 0, batch.slice(rest)
         waiting.append(batch)
-        size += text_bytes(batch.column("string"))[1][-1]
+        size += text_bytes(batch.column(payload))[1][-1]
     if waiting:
         yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
 

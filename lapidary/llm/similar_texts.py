@@ -8,17 +8,16 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapidary.llm.anchors import may_repeat, repeated_filter
+from lapidary.llm.anchors import may_repeat, repeated_filter, whole_groups
 from lapidary.llm.components import LINK, connected_components
 from lapidary.llm.hashing import blocks, byte_values, mix, run_hashes, text_bytes, words
 from lapidary.session import scratch_path
 from lapidary.sources.tables import read_table
 
 SCAN_COST = 4  # reading an inverted list costs about as much as emitting this many subsets
-PIVOTS = 4
 
 
 class SizeAwareKeys:
@@ -112,6 +111,36 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """One byte for each of 2**k cells that the set is dealt into, at least as many as it has elements.
+
+    A byte joins its cell's elements by exclusive or, so halving the cells is joining neighbours, and two
+    sketches of one length differ in no more places than the sets differ in elements.
+    """
+    cells = max(64, 1 << (len(shingles) - 1).bit_length())
+    cell = (shingles >> np.uint64(64 - cells.bit_length() + 1)).astype(np.int64)
+    begins = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+    found = np.zeros(cells, dtype=np.uint8)
+    found[cell[begins]] = np.bitwise_xor.reduceat((shingles & np.uint64(255)).astype(np.uint8), begins)
+    return found.tobytes()
+
+
+def _close_members(components: np.ndarray, sizes: np.ndarray, sketches: list[bytes],
+                   percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(member, members of other components that may be similar) within one list."""
+    cells = min(map(len, sketches))
+    table = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, dtype=np.uint8).reshape(cells, -1), axis=1)
+                      for x in sketches])
+    labels, which, members = np.unique(components, return_inverse=True, return_counts=True)
+    place = np.empty(len(labels), dtype=np.int64)
+    place[np.argsort(members, kind="stable")] = np.arange(len(labels))
+    place = place[which]
+    for i in np.flatnonzero(place < len(labels) - 1).tolist():  # the largest component is met by the others
+        others = np.flatnonzero(place > place[i])
+        apart = (table[others] != table[i]).sum(axis=1)
+        yield i, others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])]
+
+
 def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFrame:
     """Link the rows of ``docs`` (doc_id, text) that share at least ``percent`` % of their shingles.
 
@@ -122,6 +151,11 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
     """
     spark, keys = docs.sparkSession, SizeAwareKeys(percent)
 
+    def stored(found: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        found.write.parquet(path)
+        return spark.read.schema(found.schema).parquet(path)
+
     def all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             found = [keys.of_set(x) for x in shingle_sets(block.column(0), length) if len(x)]
@@ -137,62 +171,65 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             sets = shingle_sets(block.column("text"), length)
-            hits = [x[may_repeat(shared.value, x)] if len(x) else x for x in (
-                keys.of_set(x) if len(x) else x for x in sets)]
+            own = [keys.of_set(x) if len(x) else x for x in sets]
+            hits = [x[may_repeat(shared.value, x)] for x in own]
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(_set_ids(sets)), pa.array([len(x) for x in sets], pa.int64()),
                  lists_of(hits), lists_of([x if len(hit) else x[:0] for x, hit in zip(sets, hits, strict=True)])],
                 names=["doc_id", "set_id", "n_shingles", "keys", "shingles"])
 
-    path = scratch_path(spark, "shingles")
-    schema = "doc_id long, set_id long, n_shingles long, keys array<long>, shingles array<long>"
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(candidates, schema).write.parquet(path)
-    read = spark.read.schema(schema).parquet(path)
+    read = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        candidates, "doc_id long, set_id long, n_shingles long, keys array<long>, shingles array<long>"), "shingles")
 
     # Equal sets are one node. A list is a key with the sets that have it; those with one set link nothing.
     members = read.select("set_id", F.explode("keys").alias("key")).distinct()
-    several = (members.groupBy("key").agg(F.min("set_id").alias("lowest"), F.max("set_id").alias("highest"))
-               .where("lowest < highest").select("key", "lowest"))
-    path = scratch_path(spark, "lists")
-    members.join(several, "key").write.parquet(path)
-    lists = spark.read.schema("key long, set_id long, lowest long").parquet(path)
-    sets = (read.select("set_id", "shingles").join(lists.select("set_id").distinct(), "set_id", "left_semi")
-            .dropDuplicates(["set_id"]))
-    path = scratch_path(spark, "sets")
-    sets.write.parquet(path)
-    sets = spark.read.schema("set_id long, shingles array<long>").parquet(path)
-
-    # First each set is compared with the lowest one that it meets, which joins most groups of near copies.
-    first = (lists.where("set_id > lowest").groupBy("set_id").agg(F.min("lowest").alias("b"))
-             .select(F.col("set_id").alias("a"), "b"))
-    links = _stored(_similar(first, sets, percent))
+    several = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    lists = stored(members.join(several, "key"), "lists")
+    sets = stored(read.select("set_id", "shingles")
+                  .join(lists.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+
+    # Each set is first compared with one other, the set that meets most others in their common lists: in a
+    # group of near copies that is the text they come from, and most of the group joins at once.
+    met = lists.groupBy("set_id").agg(F.sum("n").alias("met"))
+    hubs = lists.join(met, "set_id").groupBy("key").agg(F.max(F.struct("met", "set_id")).alias("hub"))
+    first = (lists.join(hubs, "key").groupBy(F.col("set_id").alias("a")).agg(F.max("hub").alias("hub"))
+             .select("a", F.col("hub.set_id").alias("b")).where("a != b"))
+    links = stored(_similar(first, sets, percent), "similar")
     components = connected_components(links)
-    # Then, list by list, the members of all components but the largest are compared with every member of
-    # another component, a few at a time, until each list has one component left to compare.
-    open_lists = lists.select("key", "set_id")
-    while True:
-        labelled = (open_lists.join(components, open_lists.set_id == components.node, "left")
-                    .select("key", "set_id", F.coalesce("component", "set_id").alias("component")))
-        mixed = (labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                 .where("x < y").select("key"))
-        sizes = labelled.join(mixed, "key", "left_semi").withColumn(
-            "members", F.count("*").over(Window.partitionBy("key", "component")))
-        ranked = sizes.withColumn("place", F.row_number().over(
-            Window.partitionBy("key").orderBy("members", "component", "set_id")))
-        path = scratch_path(spark, "open-lists")
-        ranked.write.parquet(path)
-        ranked = spark.read.schema("key long, set_id long, component long, members long, place int").parquet(path)
-        if ranked.isEmpty():
-            break
-        pivots = ranked.where(F.col("place") <= PIVOTS).select(
-            "key", F.col("set_id").alias("a"), F.col("component").alias("own"), F.col("place").alias("at"))
-        pairs = (ranked.join(pivots, "key").where("component != own and place > at")
-                 .select(F.greatest("a", "set_id").alias("a"), F.least("a", "set_id").alias("b")).distinct())
-        more = _stored(_similar(pairs, sets, percent))
-        if not more.isEmpty():
-            links = links.union(more)
-            components = connected_components(links)
-        open_lists = ranked.where(F.col("place") > PIVOTS).select("key", "set_id")
+
+    # What is left are members of one list in different components. Their sketches are compared list by
+    # list, which can't rule out a similar pair, and the few pairs that pass are compared exactly.
+    labelled = (lists.join(components, lists.set_id == components.node, "left")
+                .select("key", "set_id", F.coalesce("component", "set_id").alias("component")))
+    mixed = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("key"))
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays = [np.array(x, dtype=np.int64).view(np.uint64) for x in batch.column("shingles").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("set_id"), pa.array([len(x) for x in arrays], pa.int64()),
+                 pa.array(map(sketch, arrays), pa.binary())], names=["set_id", "size", "sketch"])
+
+    def close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "key", "sketch"):
+            key, ids, components, sizes = (batch.column(name).to_numpy()
+                                           for name in ("key", "set_id", "component", "size"))
+            cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1])).tolist()
+            for begin, end in zip(cuts, [*cuts[1:], len(key)], strict=True):
+                found = _close_members(components[begin:end], sizes[begin:end],
+                                       batch.column("sketch").slice(begin, end - begin).to_pylist(), percent)
+                for i, others in found:
+                    if len(others):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(others), ids[begin + i])),
+                                                          pa.array(ids[begin + others])], names=["a", "b"])
+
+    pairs = (labelled.join(mixed, "key", "left_semi")
+             .join(sets.mapInArrow(sketches, "set_id long, size long, sketch binary"), "set_id")
+             .repartition("key").sortWithinPartitions("key").mapInArrow(close_pairs, LINK)
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    more = stored(_similar(pairs, sets, percent), "similar")
+    components = connected_components(links.union(more))
 
     grouped = (read.select("doc_id", "set_id", "n_shingles").join(components, F.col("set_id") == F.col("node"), "left")
                .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")))
@@ -201,12 +238,6 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
             .union(grouped.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")))
 
 
-def _stored(links: DataFrame) -> DataFrame:
-    path = scratch_path(links.sparkSession, "similar")
-    links.write.parquet(path)
-    return links.sparkSession.read.schema(LINK).parquet(path)
-
-
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return group_similar(read_table(spark, tables_dir, "documents"))

@@ -61,6 +61,19 @@ def test_similar_sets_share_a_key():
                 assert len(np.intersect1d(keys.of_set(one.astype(np.uint64)), keys.of_set(two.astype(np.uint64))))
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    for n in (3, 70, 400):
+        one = np.unique(rng.integers(1, 1 << 63, n, dtype=np.uint64) * np.uint64(2))
+        two = np.unique(np.append(one[n // 5:], rng.integers(1, 1 << 63, n // 2, dtype=np.uint64)))
+        for percent in (10, 50):
+            pairs = dict(similar_texts._close_members(np.array([1, 2]), np.array([len(one), len(two)]),
+                                                      [similar_texts.sketch(one), similar_texts.sketch(two)], percent))
+            common = len(np.intersect1d(one, two))
+            if 100 * common >= percent * (len(one) + len(two) - common):
+                assert pairs[0].tolist() == [1]
+
+
 def test_no_documents(no_docs):
     assert similar_texts.group_similar(no_docs).count() == 0
 
