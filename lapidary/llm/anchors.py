@@ -79,13 +79,17 @@ def _signed(hashes: np.ndarray) -> pa.Array:
 
 
 def repeated_filter(keys: DataFrame) -> np.ndarray:
-    """A bitmap of 8 MB, whatever the input, with the bit of every key that occurs more than once.
+    """A ``key_filter`` of the keys that occur more than once."""
+    return key_filter(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of 8 MB, whatever the input, with the bit of every key.
 
     Other keys may share a bit, so what passes is a superset.
     """
     bit = F.pmod("key", F.lit(1 << FILTER_BITS)) + 1
-    parts = (keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(bit.alias("bit"))
-             .groupBy(F.bitmap_bucket_number("bit").alias("part"))
+    parts = (keys.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
     bitmap = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
     for row in parts:
@@ -94,8 +98,8 @@ def repeated_filter(keys: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def may_repeat(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether each key (unsigned) may occur more than once."""
+def may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key (unsigned) may be one that the bitmap was made of."""
     bit = keys & np.uint64((1 << FILTER_BITS) - 1)
     return (bitmap[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
@@ -128,7 +132,7 @@ def repeated_ranges(docs: DataFrame, unit: Unit,
                 data, offsets = text_bytes(block.column("text"))
                 values, begin, end, first = unit.read(data, offsets)
                 starts, counts, anchors = anchored_runs(values, first, unit)
-                left = may_repeat(shared.value, anchors)
+                left = may_hold(shared.value, anchors)
                 starts, counts, anchors = starts[left], counts[left], anchors[left]
                 ends = starts + counts + unit.width - 1
                 text = np.searchsorted(first, starts, side="right") - 1

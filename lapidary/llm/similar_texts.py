@@ -8,10 +8,10 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapidary.llm.anchors import may_repeat, repeated_filter, whole_groups
+from lapidary.llm.anchors import key_filter, may_hold, repeated_filter, whole_groups
 from lapidary.llm.components import LINK, connected_components
 from lapidary.llm.hashing import blocks, byte_values, mix, run_hashes, text_bytes, words
 from lapidary.session import scratch_path
@@ -103,12 +103,10 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
     return mix(np.array([np.add.reduce(mix(x)) for x in sets], dtype=np.uint64)).view(np.int64)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose similarity is ``percent`` or more, compared element by element."""
-    one, two = (sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"of_{name}")) for name in "ab")
+def _similar(percent: int) -> Column:
+    """Whether two sets, of_a and of_b, have a similarity of ``percent`` or more, element by element."""
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(one, "a").join(two, "b")
-            .where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+    return 100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)
 
 
 def sketch(shingles: np.ndarray) -> bytes:
@@ -172,29 +170,42 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
         for block in blocks(batches, "text"):
             sets = shingle_sets(block.column("text"), length)
             own = [keys.of_set(x) if len(x) else x for x in sets]
-            hits = [x[may_repeat(shared.value, x)] for x in own]
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(_set_ids(sets)), pa.array([len(x) for x in sets], pa.int64()),
-                 lists_of(hits), lists_of([x if len(hit) else x[:0] for x, hit in zip(sets, hits, strict=True)])],
-                names=["doc_id", "set_id", "n_shingles", "keys", "shingles"])
+                 lists_of([x[may_hold(shared.value, x)] for x in own])],
+                names=["doc_id", "set_id", "n_shingles", "keys"])
 
     read = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        candidates, "doc_id long, set_id long, n_shingles long, keys array<long>, shingles array<long>"), "shingles")
+        candidates, "doc_id long, set_id long, n_shingles long, keys array<long>"), "keys")
 
     # Equal sets are one node. A list is a key with the sets that have it; those with one set link nothing.
     members = read.select("set_id", F.explode("keys").alias("key")).distinct()
     several = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     lists = stored(members.join(several, "key"), "lists")
-    sets = stored(read.select("set_id", "shingles")
-                  .join(lists.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
 
     # Each set is first compared with one other, the set that meets most others in their common lists: in a
     # group of near copies that is the text they come from, and most of the group joins at once.
     met = lists.groupBy("set_id").agg(F.sum("n").alias("met"))
     hubs = lists.join(met, "set_id").groupBy("key").agg(F.max(F.struct("met", "set_id")).alias("hub"))
-    first = (lists.join(hubs, "key").groupBy(F.col("set_id").alias("a")).agg(F.max("hub").alias("hub"))
-             .select("a", F.col("hub.set_id").alias("b")).where("a != b"))
-    links = stored(_similar(first, sets, percent), "similar")
+    hub_of = stored(lists.join(hubs, "key").groupBy("set_id").agg(F.max("hub").alias("hub"))
+                    .select("set_id", F.col("hub.set_id").alias("hub")), "hubs")
+    wanted = spark.sparkContext.broadcast(key_filter(hub_of.select(F.col("set_id").alias("key"))))
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            sets = shingle_sets(block.column("text"), length)
+            ids = _set_ids(sets)
+            found = np.flatnonzero(may_hold(wanted.value, ids.view(np.uint64)))
+            if len(found):
+                yield pa.RecordBatch.from_arrays([pa.array(ids[found]), lists_of([sets[i] for i in found])],
+                                                 names=["set_id", "shingles"])
+
+    is_hub = hub_of.select(F.col("hub").alias("set_id"), F.lit(True).alias("is_hub")).distinct()
+    sets = stored(docs.select("text").mapInArrow(contents, "set_id long, shingles array<long>")
+                  .dropDuplicates(["set_id"]).join(hub_of, "set_id").join(is_hub, "set_id", "left"), "sets")
+    one = sets.where("hub != set_id").select(F.col("set_id").alias("a"), "hub", F.col("shingles").alias("of_a"))
+    two = sets.where("is_hub").select(F.col("set_id").alias("hub"), F.col("shingles").alias("of_b"))
+    links = stored(one.join(two, "hub").where(_similar(percent)).select("a", F.col("hub").alias("b")), "links")
     components = connected_components(links)
 
     # What is left are members of one list in different components. Their sketches are compared list by
@@ -224,11 +235,14 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(others), ids[begin + i])),
                                                           pa.array(ids[begin + others])], names=["a", "b"])
 
-    pairs = (labelled.join(mixed, "key", "left_semi")
+    pairs = stored(labelled.join(mixed, "key", "left_semi")
              .join(sets.mapInArrow(sketches, "set_id long, size long, sketch binary"), "set_id")
              .repartition("key").sortWithinPartitions("key").mapInArrow(close_pairs, LINK)
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    more = stored(_similar(pairs, sets, percent), "similar")
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
+    in_pairs = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    left = stored(sets.select("set_id", "shingles").join(stored(in_pairs, "in-pairs"), "set_id", "left_semi"), "left")
+    one, two = (left.select(F.col("set_id").alias(name), F.col("shingles").alias(f"of_{name}")) for name in "ab")
+    more = pairs.join(one, "a").join(two, "b").where(_similar(percent)).select("a", "b")
     components = connected_components(links.union(more))
 
     grouped = (read.select("doc_id", "set_id", "n_shingles").join(components, F.col("set_id") == F.col("node"), "left")
