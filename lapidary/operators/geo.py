@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lapidary.functions import ip as IP
 from lapidary.operators.ingest import materialize
+from lapidary.operators.ranges import require_valid_ranges
 
 # Largest bucketed range table that is broadcast; above it the join shuffles on
 # (family, bucket) and adaptive execution splits skewed buckets.
@@ -26,11 +27,10 @@ GEO_COLUMNS = ["country_code", "country_name", "region", "city", "latitude", "lo
 
 
 def range_keys(ranges: DataFrame) -> DataFrame:
-    """Ranges with hex ``lo``/``hi`` keys of their family's width; malformed rows are dropped."""
+    """Ranges with hex ``lo``/``hi`` keys of their family's width."""
     keyed = IP.with_decimal_key(IP.with_decimal_key(ranges, "ip_from", "family", "lo"), "ip_to", "family", "hi")
-    # Pinned so that the filter below reads the keys instead of repeating the arithmetic.
-    keyed = materialize(keyed, ["lo", "hi"])
-    return keyed.where(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")))
+    # Pinned so that later expressions read the keys instead of repeating the arithmetic.
+    return materialize(keyed, ["lo", "hi"])
 
 
 def bucketed_ranges(ranges: DataFrame, columns: list[str]) -> DataFrame:
@@ -46,12 +46,13 @@ def bucketed_ranges(ranges: DataFrame, columns: list[str]) -> DataFrame:
 class RangeIndex:
     """Bucketed ranges prepared once for repeated lookups (for instance per micro-batch).
 
-    ``prepare`` reads the range table, so an unreadable table fails before a job starts.
+    The range table is read and checked here: an unreadable table, or one with malformed,
+    overlapping or missing ranges, fails before a job starts.
     """
 
     def __init__(self, ranges: DataFrame, columns: list[str], cache: bool = False):
         self.columns = sorted(set(columns) | {"country_code"})
-        bucketed = bucketed_ranges(ranges, self.columns)
+        bucketed = bucketed_ranges(require_valid_ranges(ranges), self.columns)
         # Ranges of one family don't overlap, so the bucketed table holds at most
         # (ranges + 2 x buckets) rows: a bound known from the dimension's row count.
         bound = ranges.count() + 2 * (16 ** IP.BUCKET_DIGITS)

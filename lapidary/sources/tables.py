@@ -60,16 +60,19 @@ def read_ip_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files of one table landing in ``folder`` (``<name>.parquet`` or ``<name>-*.parquet``), as a stream.
+    """One table as a stream of files: ``<name>.parquet``, a file or a folder of part files, or ``<name>-*.parquet``.
 
     Production deployments point the same transformations at a broker source
     (``format("kafka")``) projected to the message schema; a landing folder of
     Parquet files is the source that can be replayed and tested without one.
+    A table of which nothing exists yet is an error.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}")
+    path = f"{folder.rstrip('/')}/{name}{{.parquet,-*.parquet}}"
+    spark.read.schema(schema).parquet(path)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def read_defaults(spark: SparkSession, path: str) -> list[tuple[str, str]]:

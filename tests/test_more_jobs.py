@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from lapidary.plans import geography as G
+from lapidary.operators import ranges as G
 from lapidary.plans import graph as GR
 from lapidary.plans import history as H
 from lapidary.plans import messages as M

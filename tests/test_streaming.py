@@ -5,15 +5,19 @@ import json
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import brute
 from lapidary.plans import messages as M
 from lapidary.plans import streams
 from lapidary.sources import tables
+from lapidary.streaming import aggregates as A
 from lapidary.streaming import ingest as I
+from lapidary.streaming.envelopes import start_envelope_ingest
 from lapidary.streaming.profile_store import ProfileStore
 
 
@@ -137,8 +141,6 @@ def test_profile_store_compaction_keeps_profiles(spark, small, scratch):
 
 
 def test_updating_counts_end_at_the_final_counts(spark, odd, scratch):
-    from lapidary.streaming import aggregates as A
-
     counts = A.window_counts(tables.stream_table(spark, odd, "messages", tables.MESSAGE_SCHEMA))
     A.start_updating_counts(counts, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     got = sorted((r.window.start, r.events) for r in A.latest_counts(spark, f"{scratch}/out").collect())
@@ -205,3 +207,68 @@ def test_profile_store_batches_are_exact_and_idempotent(spark, scratch):
     pool = [("d1", t, s) for t, s, _, _ in stored] + [(d, t, s) for d, t, s, _, _ in batch0]
     got = {tuple(r) for r in store.ranked().select("device_id", "pos", "seq", "time_stamp").collect()}
     assert got == _brute_latest(pool)
+
+
+def _late_batches(small):
+    """The messages in four landing files; the last also holds a made-up message of a week before and a redelivery."""
+    rows = pq.read_table(f"{small}/messages.parquet").sort_by("publish_ts")
+    late = rows.slice(rows.num_rows - 1, 1).to_pylist()[0]
+    late |= {"seq": 10 ** 9, "message_id": "late", "publish_ts": late["publish_ts"] - dt.timedelta(days=7)}
+    again = rows.slice(0, 1).to_pylist()[0] | {"seq": 10 ** 9 + 1}
+    step = -(-rows.num_rows // 3)
+    return [*(rows.slice(i * step, step) for i in range(3)), pa.Table.from_pylist([late, again], schema=rows.schema)]
+
+
+def test_late_first_delivery_reaches_every_output(spark, small, scratch):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    ranges, profiles = tables.read_ip_ranges(spark, small), tables.read_profiles(spark, small)
+    for i, rows in enumerate(_late_batches(small)):
+        pq.write_table(rows, f"{folder}/messages-{i}.parquet")
+        stream = tables.stream_table(spark, folder, "messages", tables.MESSAGE_SCHEMA)
+        I.start_ingest(spark, stream, ranges, profiles, f"{scratch}/ingest", available_now=True).awaitTermination()
+        A.start_dedupe(stream, f"{scratch}/once", f"{scratch}/checkpoint").awaitTermination()
+    ids = tables.read_messages(spark, small).select("message_id").distinct().count() + 1
+    for found in (I.read_ledger(spark, f"{scratch}/ingest"), spark.read.parquet(f"{scratch}/once")):
+        assert found.count() == found.select("message_id").distinct().count() == ids
+        assert found.where("message_id = 'late'").count() == 1
+    ledger = I.read_ledger(spark, f"{scratch}/ingest")
+    paths = I.IngestPaths(f"{scratch}/ingest")
+    assert spark.read.text(paths.archive).count() == ledger.where("archived").count()
+    assert spark.read.json(paths.dead_letters).count() == ledger.where("route != 'profile'").count()
+
+
+def test_table_stored_as_a_folder(spark, small, scratch):
+    for name in ("messages", "envelopes"):
+        os.makedirs(f"{scratch}/{name}.parquet")
+        rows = pq.read_table(f"{small}/{name}.parquet")
+        half = rows.num_rows // 2
+        pq.write_table(rows.slice(0, half), f"{scratch}/{name}.parquet/part-0.parquet")
+        pq.write_table(rows.slice(half), f"{scratch}/{name}.parquet/part-1.parquet")
+    for job in (streams.stream_dedupe_messages, streams.push_envelope_ingest, streams.window_event_counts):
+        assert sorted(map(repr, job(spark, scratch).collect())) == sorted(map(repr, job(spark, small).collect()))
+
+
+def test_missing_table_is_an_error(spark, scratch):
+    with pytest.raises(AnalysisException):
+        tables.stream_table(spark, scratch, "messages", tables.MESSAGE_SCHEMA)
+
+
+def test_envelope_without_publish_time_counts_once(spark, scratch):
+    """Two made-up deliveries of one message, days apart, in two batches."""
+    folder = tempfile.mkdtemp(prefix="landing-")
+    body = json.dumps({"message": {"messageId": "m1", "data": "e30="}})
+    for i in range(2):
+        row = (i, dt.datetime(2024, 3, 9 - 5 * i), body)
+        spark.createDataFrame([row], tables.ENVELOPE_SCHEMA).write.parquet(f"{folder}/envelopes-{i}.parquet")
+        stream = tables.stream_table(spark, folder, "envelopes", tables.ENVELOPE_SCHEMA)
+        start_envelope_ingest(stream, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    assert [r.delivery_id for r in spark.read.parquet(f"{scratch}/out").collect()] == [0]
+
+
+def test_bad_range_stops_the_ingest_before_its_checkpoint(spark, small, scratch):
+    ranges = tables.read_ip_ranges(spark, small)
+    reversed_range = ranges.limit(1).withColumn("ip_from", F.lit("9")).withColumn("ip_to", F.lit("3"))
+    stream = tables.stream_table(spark, small, "messages", tables.MESSAGE_SCHEMA)
+    with pytest.raises(ValueError, match="reversed"):
+        I.start_ingest(spark, stream, ranges.union(reversed_range), tables.read_profiles(spark, small), f"{scratch}/x")
+    assert not os.path.exists(I.IngestPaths(f"{scratch}/x").checkpoint)
