@@ -178,9 +178,12 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
     read = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         candidates, "doc_id long, set_id long, n_shingles long, keys array<long>"), "keys")
 
-    # Equal sets are one node. A list is a key with the sets that have it; those with one set link nothing.
+    # Equal sets are one node. A list is a key with the sets that have it; those with one set link nothing,
+    # and of lists with the same sets one is enough.
     members = read.select("set_id", F.explode("keys").alias("key")).distinct()
-    several = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    several = (members.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("set_id").alias("who"),
+                                          F.bit_xor(F.xxhash64("set_id")).alias("check"))
+               .where("n > 1").groupBy("n", "who", "check").agg(F.min("key").alias("key")).select("key", "n"))
     lists = stored(members.join(several, "key"), "lists")
 
     # Each set is first compared with one other, the set that meets most others in their common lists: in a
