@@ -110,12 +110,12 @@ def _similar(percent: int) -> Column:
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """One byte for each of 2**k cells that the set is dealt into, at least as many as it has elements.
+    """One byte for each of 2**k cells that the set is dealt into, at least one for two elements.
 
     A byte joins its cell's elements by exclusive or, so halving the cells is joining neighbours, and two
     sketches of one length differ in no more places than the sets differ in elements.
     """
-    cells = max(64, 1 << (len(shingles) - 1).bit_length())
+    cells = max(64, 1 << (len(shingles) - 1).bit_length() >> 1)
     cell = (shingles >> np.uint64(64 - cells.bit_length() + 1)).astype(np.int64)
     begins = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
     found = np.zeros(cells, dtype=np.uint8)
