@@ -54,6 +54,12 @@ class PieceModel:
         self.crosses = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.starts = {piece: self._spine(piece, 0) for piece in self.ids}
         self.ends = {piece: self._spine(piece, 1) for piece in self.ids}
+        # How long the pieces are that end in the same three letters.
+        lengths: dict[str, set[int]] = {}
+        for piece in self.ids:
+            if len(piece) > 2:
+                lengths.setdefault(piece[-3:], set()).add(len(piece))
+        self.lengths = {end: (*sorted(found, reverse=True), 2, 1) for end, found in lengths.items()}
         self.known: dict[str, tuple[int, ...]] = {}
 
     def _halves(self, piece: str) -> tuple[str, str]:
@@ -98,13 +104,16 @@ class PieceModel:
         Back pointers are kept for the places that a path can still start from, one longest piece back,
         and for their paths down to the last border that all of these share; what lies before it is final.
         """
-        ids, longest, ends = self.ids, self.longest, self.ends
+        ids, longest, ends, lengths = self.ids, self.longest, self.ends, self.lengths
         last: dict[int, str] = {0: ""}
         done, check = 0, 8 * longest
         for end in range(1, len(text) + 1):
-            for start in range(max(done, end - longest), end):
+            for length in lengths.get(text[max(0, end - 3):end], (2, 1)):
+                start = end - length
+                if start not in last:
+                    continue
                 piece = text[start:end]
-                if (piece in ids or end - start == 1) and start in last:
+                if piece in ids or length == 1:
                     before = last[start]
                     if not before or before not in ends or piece not in ends or self.apart(before, piece):
                         last[end] = piece
