@@ -18,6 +18,7 @@ from lapidary.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
 CACHE_WORDS = 150_000
+CACHE_PAIRS = 400_000
 LAST = 1 << 60
 _models: dict[str, PieceModel] = {}
 
@@ -61,6 +62,7 @@ class PieceModel:
                 lengths.setdefault(piece[-3:], set()).add(len(piece))
         self.lengths = {end: (*sorted(found, reverse=True), 2, 1) for end, found in lengths.items()}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.pairs: dict[tuple[str, str], bool] = {}
 
     def _halves(self, piece: str) -> tuple[str, str]:
         """The two parts that merging joins last to make the piece."""
@@ -84,6 +86,14 @@ class PieceModel:
 
     def apart(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` ends with these two pieces."""
+        found = self.pairs.get((left, right))
+        if found is None:
+            if len(self.pairs) >= CACHE_PAIRS:
+                self.pairs.clear()
+            found = self.pairs[left, right] = self._merges_apart(left, right)
+        return found
+
+    def _merges_apart(self, left: str, right: str) -> bool:
         rank = self.rank
         for a, a_until in self.ends.get(left, ()):
             for b, b_until in self.starts.get(right, ()):
