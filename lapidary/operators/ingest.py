@@ -7,7 +7,7 @@ whole-stage codegen on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapidary.functions import json as J
@@ -22,13 +22,13 @@ PROFILE = "profile"
 def first_delivery(messages: DataFrame, key: str = "message_id", order: str = "seq") -> DataFrame:
     """One row per message id: the delivery with the smallest seq.
 
-    A broker redelivers a message with the same id, publish time and data.
-    Keyed by message id, this shuffle has no hot keys: an id has at most a
-    few copies. The aggregate is computed partially before the shuffle.
+    ``order`` tells all deliveries apart. The later copies are found from ids and
+    order alone; the messages then pass a hash anti join against them, so their
+    data is shuffled once and never sorted.
     """
-    others = [c for c in messages.columns if c != key]
-    row = F.min_by(F.struct(*others), F.col(order))
-    return messages.groupBy(key).agg(row.alias("_r")).select(key, *[F.col("_r")[c].alias(c) for c in others])
+    nth = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    later = messages.select(key, order).withColumn("_nth", nth).where(F.col("_nth") > 1).select(order)
+    return messages.join(later.hint("shuffle_hash"), order, "left_anti").select(messages.columns)
 
 
 def materialize(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 PROFILE_SIZE = 5
 
 
-def latest_per_key(df: DataFrame, key: str = "device_id", n: int = PROFILE_SIZE,
+def latest_per_key(df: DataFrame, key: str | list[str] = "device_id", n: int = PROFILE_SIZE,
                    order: list | None = None, pos: str = "pos") -> DataFrame:
     """Keep each key's ``n`` newest rows, numbered ``pos`` from 1."""
     order = order or [F.col("time_stamp").desc_nulls_last(), F.col("seq").asc()]
@@ -43,20 +43,15 @@ def pool_and_rank(stored: DataFrame, new: DataFrame, n: int = PROFILE_SIZE) -> D
     return latest_per_key(pool, n=n)
 
 
-def known_devices(devices: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``known``: whether any stored profile row has exactly this device_id.
-
-    The profile side is reduced to distinct ids first; the join then finds at
-    most one match per device.
-    """
-    ids = profiles.where(F.col("device_id").isNotNull()).select("device_id").distinct()
-    return (devices.join(ids.withColumn("known", F.lit(True)), "device_id", "left")
-            .withColumn("known", F.coalesce(F.col("known"), F.lit(False))))
-
-
 def nest(ranked: DataFrame) -> DataFrame:
     """Ranked activities back into one profile row per device, newest first."""
     return (ranked.groupBy("device_id")
             .agg(F.sort_array(F.collect_list(F.struct("pos", "time_stamp", "seq", "country", "payload")))
                  .alias("_a"))
             .select("device_id", F.transform("_a", lambda a: a.dropFields("pos")).alias("activities")))
+
+
+def unnest(nested: DataFrame) -> DataFrame:
+    """Profile rows as one row per activity, numbered ``pos`` from 1."""
+    rows = nested.select("device_id", F.posexplode("activities").alias("_i", "_a"))
+    return rows.select("device_id", (F.col("_i") + 1).cast("int").alias("pos"), "_a.*")

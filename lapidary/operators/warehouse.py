@@ -133,6 +133,12 @@ def option_alloys(events: DataFrame) -> DataFrame:
             .withColumn("metal_id", name_key("metal", F.col("metal_text"))))
 
 
+def alloy_bridge(events: DataFrame) -> DataFrame:
+    """The option-to-alloy table under its key: of the texts that share option, colour and metal, the smallest."""
+    return option_alloys(events).groupBy("option_id", "color_id", "metal_id").agg(
+        F.min("color").alias("color"), F.min("metal_text").alias("metal_text"), F.min("alloy_text").alias("alloy_text"))
+
+
 def cart_lines(events: DataFrame) -> DataFrame:
     """Per cart event and product: summed amount and highest readable price."""
     carts = events.where(F.size("cart_products") > 0).select("oid", F.inline("cart_products"))
@@ -196,7 +202,7 @@ def build_model(events: DataFrame) -> dict[str, DataFrame]:
         "option_diamond": option_diamonds(events),
         "color": colors(events),
         "metal": metals(events),
-        "option_alloy": option_alloys(events),
+        "option_alloy": alloy_bridge(events),
         "cart": cart_lines(events),
     }
 

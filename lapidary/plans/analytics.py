@@ -39,6 +39,11 @@ def _device_timed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _timed(spark, tables_dir).where(F.col("device_id").isNotNull())
 
 
+def _week(seconds: str):
+    """Monday of the week that holds a time in epoch seconds."""
+    return F.to_date(F.date_trunc("week", F.timestamp_seconds(seconds)))
+
+
 def _rate(num: str, den: str):
     return F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
 
@@ -179,6 +184,58 @@ def product_view_to_cart_rate(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.withColumn("rate", _rate("carts", "views"))
 
 
+def weekly_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, units and revenue per week (Monday start), product and currency of completed checkouts.
+
+    A checkout stored more than once counts once.
+    """
+    df = _timed(spark, tables_dir).where(F.col("collection") == PURCHASE).drop("ts", "day")
+    content = [c for c in df.columns if c != "oid"]
+    orders = df.groupBy(*content).agg(F.min("oid").alias("oid"))
+    lines = orders.select("oid", _week("time_stamp").alias("week_start"), F.inline("cart_products"))
+    lines = lines.where(F.col("product_id").isNotNull())
+    price = F.when(F.col("price").rlike(r"\A[0-9]{1,9}(\.[0-9]{1,2})?\z"), F.col("price").try_cast("decimal(11,2)"))
+    group = ["week_start", "product_id", "currency"]
+    # An order may list a product twice: one row per order first.
+    per_order = lines.groupBy(*group, "oid").agg(
+        F.sum("amount").alias("units"), F.sum(F.col("amount").cast("decimal(16,0)") * price).alias("revenue"))
+    return per_order.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+
+
+def recommendation_assisted_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recommended product: devices that clicked it, and those that later carted or bought it."""
+    df = _device_timed(spark, tables_dir)
+    clicks = df.where(F.col("collection") == RECOMMENDATION_CLICKED).select(
+        "device_id", TX.id_bigint(F.col("recommendation_product_id")).alias("product_id"), "ts")
+    clicks = clicks.where(F.col("product_id").isNotNull())
+    clicks = clicks.groupBy("product_id", "device_id").agg(F.min("ts").alias("clicked_at"))
+    carts = df.where(F.col("collection").isin(ADD_TO_CART, PURCHASE)).select(
+        "device_id", "ts", "collection", F.explode("cart_products.product_id").alias("product_id"))
+    last = carts.groupBy("product_id", "device_id").agg(
+        F.max(F.when(F.col("collection") == ADD_TO_CART, F.col("ts"))).alias("carted_at"),
+        F.max(F.when(F.col("collection") == PURCHASE, F.col("ts"))).alias("bought_at"))
+    out = clicks.join(last, ["product_id", "device_id"], "left").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("clicked"), F.count_if(F.col("carted_at") >= F.col("clicked_at")).alias("carted"),
+        F.count_if(F.col("bought_at") >= F.col("clicked_at")).alias("bought"))
+    return out.withColumn("rate", _rate("bought", "clicked"))
+
+
+def device_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the devices first seen in a week, how many came back in each later week."""
+    active = _device_timed(spark, tables_dir).select("device_id", _week("ts").alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("device_id"))
+    counts = (active.withColumn("cohort_week", first).groupBy("cohort_week", "week")
+              .agg(F.count(F.lit(1)).alias("active")))
+    sizes = counts.where(F.col("week") == F.col("cohort_week")).select(
+        "cohort_week", F.col("active").alias("cohort_size"))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    return counts.join(sizes, "cohort_week").select(
+        "cohort_week", later.alias("weeks_later"), "cohort_size", "active",
+        _rate("active", "cohort_size").alias("retention"))
+
+
 def utm_source_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per traffic source: devices that arrived through it and how many later purchased."""
     df = _device_timed(spark, tables_dir)
@@ -224,6 +281,28 @@ def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("rate", _rate("abandoned", "carted"))
 
 
+def session_next_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After each type of event, what the device does next in the session; null when it leaves.
+
+    Events are ordered within a device's day; the last one of a day is followed by the first one
+    of the next day, so a busy device spreads over many tasks.
+    """
+    df = _device_timed(spark, tables_dir).where(F.col("collection").isNotNull())
+    step = F.struct("ts", "oid", "collection")
+    follower = F.lead(step).over(Window.partitionBy("device_id", "day").orderBy("ts", "oid"))
+    steps = df.select("device_id", "day", "ts", "collection", follower.alias("_same_day"))
+    mornings = df.groupBy("device_id", F.date_sub("day", 1).alias("day")).agg(F.min(step).alias("_next_day"))
+    steps = steps.join(mornings, ["device_id", "day"], "left")
+    after = F.coalesce("_same_day", "_next_day")
+    same_session = after["ts"] - F.col("ts") <= S.SESSION_GAP_SECONDS
+    counts = steps.groupBy(F.col("collection").alias("step"),
+                           F.when(same_session, after["collection"]).alias("next_step")).agg(
+        F.count(F.lit(1)).alias("times"))
+    # One row per pair of event types is left.
+    total = F.sum("times").over(Window.partitionBy("step"))
+    return counts.withColumn("share", F.col("times") / total)
+
+
 def approx_session_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: exact session count and approximate 50th, 90th and 99th percentile lengths."""
     s = _sessions(spark, tables_dir).select(
@@ -376,3 +455,45 @@ SELECT DATE '1970-01-01' + CAST(floor(start_s / 86400) AS INTEGER) AS day, count
        count(*) FILTER (WHERE NOT purchased) AS abandoned,
        CAST(count(*) FILTER (WHERE NOT purchased) AS DOUBLE) / count(*) AS rate
 FROM ({_SESSIONS_SQL}) WHERE carted GROUP BY 1"""
+
+WEEKLY_PRODUCT_SALES_SQL = f"""
+WITH d AS (SELECT DISTINCT * EXCLUDE (oid) FROM ({_VALID_EVENTS_SQL}) WHERE collection = 'checkout_success'),
+o AS (SELECT row_number() OVER () AS oid, day - CAST(isodow(day) - 1 AS INTEGER) AS week_start, cart_products FROM d),
+l AS (SELECT week_start, oid, unnest(cart_products) AS c FROM o)
+SELECT week_start, c.product_id AS product_id, c.currency AS currency, count(DISTINCT oid) AS orders,
+       CAST(coalesce(sum(c.amount), 0) AS BIGINT) AS units,
+       coalesce(sum(CASE WHEN regexp_full_match(c.price, '[0-9]{{1,9}}(\\.[0-9]{{1,2}})?')
+                         THEN c.amount * CAST(c.price AS DECIMAL(11,2)) END), 0) AS revenue
+FROM l WHERE c.product_id IS NOT NULL GROUP BY ALL"""
+
+RECOMMENDATION_ASSISTED_SALES_SQL = f"""
+WITH e AS (SELECT * FROM ({_VALID_EVENTS_SQL}) WHERE device_id IS NOT NULL),
+k AS (SELECT CAST(recommendation_product_id AS BIGINT) AS product_id, device_id, min(time_stamp) AS t FROM e
+      WHERE collection = 'product_detail_recommendation_clicked'
+        AND regexp_full_match(recommendation_product_id, '[0-9]{{1,18}}') GROUP BY ALL),
+c AS (SELECT device_id, time_stamp, collection, unnest(cart_products).product_id AS product_id FROM e
+      WHERE collection IN ('add_to_cart_action', 'checkout_success')),
+f AS (SELECT k.product_id, k.device_id, coalesce(bool_or(c.collection = 'add_to_cart_action'), false) AS carted,
+             coalesce(bool_or(c.collection = 'checkout_success'), false) AS bought
+      FROM k LEFT JOIN c ON k.product_id = c.product_id AND k.device_id = c.device_id AND c.time_stamp >= k.t
+      GROUP BY ALL)
+SELECT product_id, count(*) AS clicked, count(*) FILTER (WHERE carted) AS carted,
+       count(*) FILTER (WHERE bought) AS bought, count(*) FILTER (WHERE bought) / count(*) AS rate
+FROM f GROUP BY product_id"""
+
+DEVICE_RETENTION_WEEKLY_SQL = f"""
+WITH a AS (SELECT DISTINCT device_id, day - CAST(isodow(day) - 1 AS INTEGER) AS week
+           FROM ({_VALID_EVENTS_SQL}) WHERE device_id IS NOT NULL),
+c AS (SELECT device_id, min(week) AS cohort_week FROM a GROUP BY device_id),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week),
+n AS (SELECT cohort_week, week, count(*) AS active FROM a JOIN c USING (device_id) GROUP BY ALL)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, cohort_size, active,
+       active / cohort_size AS retention
+FROM n JOIN s USING (cohort_week)"""
+
+SESSION_NEXT_STEPS_SQL = f"""
+WITH e AS (SELECT collection AS step, time_stamp AS t, lead(time_stamp) OVER w AS next_t, lead(collection) OVER w AS nxt
+           FROM ({_VALID_EVENTS_SQL}) WHERE device_id IS NOT NULL AND collection IS NOT NULL
+           WINDOW w AS (PARTITION BY device_id ORDER BY time_stamp, oid)),
+c AS (SELECT step, CASE WHEN next_t - t <= 1800 THEN nxt END AS next_step, count(*) AS times FROM e GROUP BY ALL)
+SELECT step, next_step, times, times / sum(times) OVER (PARTITION BY step) AS share FROM c"""

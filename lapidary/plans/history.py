@@ -42,10 +42,15 @@ def run_incremental_extract(spark: SparkSession, tables_dir: str, cursor_path: s
     return published
 
 
-def incremental_history_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored events after the replay cursor, ranked in time order and paged by 100."""
-    extract = extract_after(tables.read_event_log(spark, tables_dir), DEFAULT_CURSOR)
-    return extract.drop("device_id")
+def incremental_history_extract(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the stored events after the replay cursor, in time order and paged by 100.
+
+    The messages and the new cursor are kept under ``root`` (a fresh folder by default): another
+    run over the same folder goes on from there. Returns what this run published.
+    """
+    root = root or session.scratch_path(spark, "history-extract")
+    published = run_incremental_extract(spark, tables_dir, f"{root}/cursor", f"{root}/messages", DEFAULT_CURSOR)
+    return published.select("oid", "rank", "page", "time_stamp", F.decode("value", "UTF-8").alias("payload"))
 
 
 def history_next_page(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapidary import session
 from lapidary.functions import json as J
 from lapidary.functions import text as TX
 from lapidary.operators import geo, ingest, profiles
+from lapidary.operators.history import rank_in_order
 from lapidary.sources import tables
+from lapidary.streaming.ingest import newest_activities
+from lapidary.streaming.profile_store import ProfileStore
 
 
 def _distinct_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,22 +42,7 @@ def _window_start(ts: str, seconds: int):
     return F.window(F.col(ts), f"{seconds} seconds")["start"]
 
 
-# ---------------------------------------------------------------- routing and archive
-
-def archive_events_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every parsed event with defaults filled, keyed by its 60-second publish-time window."""
-    df = ingest.add_defaults(_parsed(spark, tables_dir))
-    return df.select("message_id", _window_start("publish_ts", 60).alias("window_start"), "seq", "payload")
-
-
-def dead_letter_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that fail to parse or lack a device id, in 120-second publish-time windows."""
-    df = _distinct_parsed(spark, tables_dir).where(F.col("route") != ingest.PROFILE)
-    df = ingest.add_defaults(df)
-    raw = ingest.dead_letter_raw(F.col("route"), F.col("data"), F.col("text"), F.col("payload"))
-    return df.select("message_id", "seq", F.col("route").alias("reason"), raw.alias("raw"),
-                     _window_start("publish_ts", 120).alias("window_start"))
-
+# ---------------------------------------------------------------- routing and defaults
 
 def message_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route of every distinct message, as the streaming ingest assigns it."""
@@ -138,14 +127,6 @@ def enrich_geo_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("message_id", *cols)
 
 
-def _device_events_with_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _with_device(spark, tables_dir).select(
-        "message_id", "device_id", "seq", "publish_ts", "text", "event",
-        J.time_stamp_field(F.col("event")).alias("time_stamp"),
-        J.string_field(F.col("event"), "ip").alias("ip"))
-    return geo.enrich_country(df, tables.read_ip_ranges(spark, tables_dir), F.col("ip"))
-
-
 def country_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed events and distinct devices per publish hour and visitor country."""
     df = _parsed(spark, tables_dir).select(
@@ -158,7 +139,8 @@ def country_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multi_country_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices whose events come from addresses in two or more countries."""
-    df = _device_events_with_country(spark, tables_dir).where(F.col("country").isNotNull())
+    df = _with_device(spark, tables_dir).select("device_id", J.string_field(F.col("event"), "ip").alias("ip"))
+    df = geo.enrich_country(df, tables.read_ip_ranges(spark, tables_dir), F.col("ip")).where("country is not null")
     # Distinct (device, country) first: a busy device shuffles one row per country.
     pairs = df.select("device_id", "country").distinct()
     out = pairs.groupBy("device_id").agg(F.count(F.lit(1)).alias("countries"),
@@ -168,23 +150,53 @@ def multi_country_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- devices and profiles
 
-def classify_new_vs_known_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Devices of the new events, split by whether a stored profile exists."""
-    counts = _with_device(spark, tables_dir).groupBy("device_id").agg(F.count(F.lit(1)).alias("events"))
-    out = profiles.known_devices(counts, tables.read_profiles(spark, tables_dir))
-    return out.select("device_id", "known", "events")
+def classify_new_vs_known_devices(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Send the new events' devices to the profile store, and return how each was written.
 
+    Devices with a stored profile are logged as updates under ``log_dir`` (a fresh folder by
+    default), the others as inserts.
+    """
+    parsed = _distinct_parsed(spark, tables_dir)
+    store = ProfileStore(spark, tables.read_profiles(spark, tables_dir),
+                         log_dir or session.scratch_path(spark, "routed-profiles"))
+    written = store.apply(newest_activities(parsed, tables.read_ip_ranges(spark, tables_dir)), 0)
+    counts = (parsed.where(F.col("route") == ingest.PROFILE)
+              .groupBy("device_id").agg(F.count(F.lit(1)).alias("events")))
+    return written.join(counts, "device_id").select("device_id", (F.col("op") == "update").alias("known"), "events")
 
-def merge_stored_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replacement five-newest activity lists of stored devices that sent new events."""
-    events = _device_events_with_country(spark, tables_dir)
-    stored = profiles.stored_activities(tables.read_profiles(spark, tables_dir))
-    event_devices = events.select("device_id").distinct()
-    stored_devices = stored.select("device_id").distinct()
-    new = events.join(stored_devices, "device_id", "left_semi").withColumn("payload", F.col("text"))
-    old = stored.join(event_devices, "device_id", "left_semi")
-    ranked = profiles.pool_and_rank(old, new)
-    return ranked.select("device_id", F.col("pos").cast("int").alias("pos"), "seq", "time_stamp", "country")
+
+def merge_stored_profiles(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Replace the activities of stored devices that sent new events, and return the new lists.
+
+    The replacements are logged under ``log_dir``, a fresh folder by default.
+    """
+    stored = tables.read_profiles(spark, tables_dir)
+    known = _distinct_parsed(spark, tables_dir).join(stored.select("device_id"), "device_id", "left_semi")
+    store = ProfileStore(spark, stored, log_dir or session.scratch_path(spark, "merged-profiles"))
+    written = store.apply(newest_activities(known, tables.read_ip_ranges(spark, tables_dir)), 0)
+    return profiles.unnest(written).select("device_id", "pos", "seq", "time_stamp", "country")
+
+
+def device_profile_changes(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Feed the profile store one batch per delivery date, and return what each batch changed.
+
+    Per date and device: whether its profile was inserted or updated, and the ``seq`` values that it
+    held before and after. The store's log under ``log_dir`` (a fresh folder by default) keeps each
+    batch once: a run over the same folder replaces the batches that it repeats.
+    """
+    m = tables.read_messages(spark, tables_dir).select("seq", "message_id", "delivery_ts", "data")
+    parsed = ingest.parse_messages(ingest.first_delivery(m)).withColumn("batch", F.unix_date(F.to_date("delivery_ts")))
+    arrived = session.scratch_path(spark, "daily-activities")
+    daily = newest_activities(parsed, tables.read_ip_ranges(spark, tables_dir), "batch")
+    daily.write.partitionBy("batch").parquet(arrived)
+    daily = spark.read.schema(daily.schema).parquet(arrived)
+    store = ProfileStore(spark, tables.read_profiles(spark, tables_dir),
+                         log_dir or session.scratch_path(spark, "profile-changes"))
+    for (day,) in daily.select("batch").distinct().orderBy("batch").collect():
+        store.apply(daily.where(F.col("batch") == day).drop("batch"), day)
+    return store.changes().select(F.date_from_unix_date(F.col("batch").cast("int")).alias("batch_date"), "device_id",
+                                  F.col("op").alias("change"), F.col("before.seq").alias("before"),
+                                  F.col("activities.seq").alias("after"))
 
 
 def co_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,6 +276,31 @@ def parse_failure_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.withColumn("failure_rate", (failed / F.col("messages")).cast("double"))
 
 
+def ingest_latency_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publish hour, how long parsed events waited for the batch that archived them, in seconds.
+
+    A batch runs at the end of every minute and archives what was delivered in it. Quantiles are exact:
+    events are ranked by hour and lag over range partitions, so no hour has to fit into one task.
+    """
+    minute = 60_000_000
+    m = tables.read_messages(spark, tables_dir).select("seq", "message_id", "publish_ts", "delivery_ts", "data")
+    parsed = ingest.parse_messages(ingest.first_delivery(m)).where(F.col("event").isNotNull())
+    delivered = F.unix_micros("delivery_ts")
+    archived = delivered - F.pmod(delivered, F.lit(minute)) + minute
+    lags = parsed.select(F.date_trunc("hour", "publish_ts").alias("hour"),
+                         (archived - F.unix_micros("publish_ts")).alias("lag"), "seq")
+    ranked = rank_in_order(lags, ["hour", "lag", "seq"])
+    hours = ranked.groupBy("hour").agg(F.count(F.lit(1)).alias("events"), F.min("rank").alias("first"))
+    nth, n = F.col("rank") - F.col("first") + 1, F.col("events")
+
+    def lag_at(position, name):
+        return (F.max(F.when(nth == position, F.col("lag"))) / 1e6).alias(name)
+
+    return ranked.join(hours, "hour").groupBy("hour", "events").agg(
+        lag_at(n - F.floor(n / 2), "median_lag_s"), lag_at(n - F.floor(n / 20), "p95_lag_s"),
+        lag_at(n, "max_lag_s"))
+
+
 def window_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed events per 60-second publish-time window, as window-start text and count."""
     df = _parsed(spark, tables_dir)

@@ -10,20 +10,17 @@ from lapidary.operators import geo, ingest, profiles
 from lapidary.sources import tables
 
 
-def _device_events_with_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_five_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's five newest parsed events with the country of their IP address.
+
+    Only the events that stay are looked up.
+    """
     messages = tables.read_messages(spark, tables_dir).select("seq", "message_id", "data")
-    events = ingest.device_events(messages)
-    events = events.select(
-        "device_id", "seq", "text", "event",
+    events = ingest.device_events(messages).select(
+        "device_id", "seq",
         J.time_stamp_field(F.col("event")).alias("time_stamp"),
         J.string_field(F.col("event"), "ip").alias("ip"),
         J.string_field(F.col("event"), "collection").alias("collection"))
-    return geo.enrich_country(events, tables.read_ip_ranges(spark, tables_dir), F.col("ip"))
-
-
-def latest_five_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each device's five newest parsed events with the country of their IP address."""
-    events = _device_events_with_country(spark, tables_dir)
-    ranked = profiles.latest_per_key(events)
+    ranked = geo.enrich_country(profiles.latest_per_key(events), tables.read_ip_ranges(spark, tables_dir), F.col("ip"))
     return ranked.select("device_id", F.col("pos").cast("int").alias("pos"), "seq", "time_stamp",
                          "collection", "country")

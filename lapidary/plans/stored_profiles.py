@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapidary import session
 from lapidary.functions import json as J
 from lapidary.operators import profiles as P
 from lapidary.sources import tables
+from lapidary.streaming.profile_store import ProfileStore
 
 
 def duplicate_device_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,12 +20,14 @@ def duplicate_device_profiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.where((F.col("rows") > 1) | F.col("device_id").isNull())
 
 
-def compact_duplicate_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One profile per device: the five newest of all its stored activities."""
-    act = P.stored_activities(tables.read_profiles(spark, tables_dir))
-    order = [F.col("time_stamp").desc_nulls_last(), F.col("seq").asc(), F.col("payload").asc()]
-    ranked = P.latest_per_key(act, order=order)
-    return ranked.select("device_id", F.col("pos").cast("int").alias("pos"), "time_stamp", "seq", "country", "payload")
+def compact_duplicate_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the profiles again with one row per device, the five newest of all its stored activities.
+
+    The new table goes to ``out_dir``, a fresh folder by default; returns its activities.
+    """
+    store = ProfileStore(spark, tables.read_profiles(spark, tables_dir), session.scratch_path(spark, "no-log"))
+    compacted = store.compact(out_dir or session.scratch_path(spark, "compacted-profiles"))
+    return P.unnest(compacted).select("device_id", "pos", "time_stamp", "seq", "country", "payload")
 
 
 def flatten_stored_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

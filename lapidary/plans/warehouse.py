@@ -91,8 +91,11 @@ def relational_model_load(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def warehouse_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Child key values of the twelve foreign keys whose parent row is missing."""
-    return W.all_orphans(W.build_model(_events(spark, tables_dir)))
+    """Child key values of the twelve foreign keys whose parent row is missing.
+
+    The tables are written once and checked as stored.
+    """
+    return W.all_orphans(write_model(spark, tables_dir, session.scratch_path(spark, "checked-model")))
 
 
 # ---------------------------------------------------------------- reference SQL

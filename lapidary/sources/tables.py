@@ -6,6 +6,7 @@ plain scan so that Catalyst can prune columns and push filters into it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -95,3 +96,13 @@ def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     Inference reads the data once more; jobs that know their schema should pass it instead.
     """
     return spark.read.json(path)
+
+
+def read_written(spark: SparkSession, path: str, schema: str | T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Rows that a job wrote under ``path``; none before its first write."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

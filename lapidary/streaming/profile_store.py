@@ -10,11 +10,12 @@ version; devices only in the base pool all their stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapidary.operators import profiles as P
+from lapidary.sources.tables import read_written
 
 ACTIVITY = T.StructType([
     T.StructField("time_stamp", T.LongType()),
@@ -38,12 +39,13 @@ class ProfileStore:
 
     def log(self) -> DataFrame:
         """All committed replacement rows (empty before the first batch)."""
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return self.spark.createDataFrame([], LOG_SCHEMA)
-            raise
+        return read_written(self.spark, self.log_dir, LOG_SCHEMA)
+
+    def known(self, devices: DataFrame, before_batch: int) -> DataFrame:
+        """Those of ``devices`` with a stored profile, even one without activities."""
+        logged = self.log().where(F.col("batch") < before_batch)
+        ids = self.base.select("device_id").union(logged.select("device_id"))
+        return devices.join(ids, "device_id", "left_semi")
 
     def current(self, devices: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
         """Current activities (one row each) of ``devices`` (all devices when None)."""
@@ -67,7 +69,7 @@ class ProfileStore:
         events touches no device and writes nothing.
 
         The batch's events and the touched devices' current activities are each
-        read several times (touched ids, pool, known ids), so both are cached for
+        read several times (touched ids, pool), so both are cached for
         the length of the write instead of re-running the address lookup and the
         log scan per use.
         """
@@ -78,7 +80,7 @@ class ProfileStore:
                 return self.spark.createDataFrame([], LOG_SCHEMA).drop("batch")
             touched = events.select("device_id").distinct()
             current = self.current(touched, before_batch=batch_id).persist()
-            known = current.select("device_id").distinct().withColumn("op", F.lit("update"))
+            known = self.known(touched, batch_id).withColumn("op", F.lit("update"))
             ranked = P.pool_and_rank(current, events)
             nested = P.nest(ranked).join(known, "device_id", "left")
             out = nested.select("device_id", F.coalesce("op", F.lit("insert")).alias("op"), "activities")
@@ -89,9 +91,20 @@ class ProfileStore:
             events.unpersist()
         return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.log_dir}/batch={batch_id}").drop("batch")
 
+    def changes(self) -> DataFrame:
+        """Every logged replacement with ``before``, the activities that it replaced (none for an insert)."""
+        log = self.log()
+        stored = P.nest(P.latest_per_key(P.stored_activities(self.base).join(log, "device_id", "left_semi")))
+        previous = F.lag("activities").over(Window.partitionBy("device_id").orderBy("batch"))
+        log = log.withColumn("_previous", previous)
+        found = log.join(stored.withColumnRenamed("activities", "_stored"), "device_id", "left")
+        before = F.coalesce("_previous", "_stored", F.array().cast(T.ArrayType(ACTIVITY)))
+        return found.withColumn("before", before).drop("_previous", "_stored")
+
     def ranked(self) -> DataFrame:
         """Every device's current five newest activities, one row per device and position."""
-        return P.latest_per_key(self.current())
+        order = [F.col("time_stamp").desc_nulls_last(), F.col("seq").asc(), F.col("payload").asc()]
+        return P.latest_per_key(self.current(), order=order)
 
     def compact(self, out_path: str) -> DataFrame:
         """Fold the base and every logged batch into one profile row per device at ``out_path``.
@@ -101,7 +114,9 @@ class ProfileStore:
         as a new base table, and the ingest restarts on it with an empty log.
         Returns the new base read back.
         """
-        current = P.nest(self.ranked())
+        everyone = self.base.select("device_id").union(self.log().select("device_id")).where("device_id is not null")
+        current = everyone.distinct().join(P.nest(self.ranked()), "device_id", "left")
+        current = current.withColumn("activities", F.coalesce("activities", F.array().cast(T.ArrayType(ACTIVITY))))
         table = current.select(F.concat(F.lit("compacted-"), F.sha2(F.col("device_id"), 256).substr(1, 24))
                                .alias("profile_oid"), "device_id", "activities")
         table.write.mode("overwrite").parquet(out_path)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapidary.sources.tables import read_written
+
 LEDGER = "key string, part string, batch long"
 
 
@@ -20,19 +21,11 @@ class SeenKeys:
     def __init__(self, spark: SparkSession, path: str, key: str, order: str, part: Column):
         self.spark, self.path, self.key, self.order, self.part = spark, path, key, order, part
 
-    def _stored(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LEDGER).parquet(self.path)
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], LEDGER)  # nothing has passed yet
-
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows of ids not seen before, as the copy with the smallest ``order``, and note these ids."""
         batch = batch.withColumn("_part", self.part.cast("string"))
         parts = [row[0] for row in batch.select("_part").distinct().collect()]  # days or hash parts: few
-        seen = (self._stored()
+        seen = (read_written(self.spark, self.path, LEDGER)
                 .where(F.col("part").isin(parts) & (F.col("batch") != batch_id)).select("key"))
         others = [name for name in batch.columns if name != self.key]
         fresh = (batch.join(seen, batch[self.key] == seen["key"], "left_anti").groupBy(self.key)

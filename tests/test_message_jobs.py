@@ -7,6 +7,7 @@ import pytest
 import brute
 from lapidary.plans import messages as M
 from lapidary.plans import profiles as P
+from lapidary.plans import streams
 
 
 def _tables(request, name):
@@ -36,7 +37,7 @@ def test_dead_letters_match_oracle(spark, tables_dir):
         if route != "profile":
             want[r["message_id"]] = (route, brute.dead_letter_raw(route, r["data"], obj, text))
     got = {}
-    for r in M.dead_letter_sink(spark, tables_dir).collect():
+    for r in streams.dead_letter_sink(spark, tables_dir).collect():
         got[r.message_id] = (r.reason, r.raw)
     assert got.keys() == want.keys()
     for k, (reason, raw) in got.items():

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import brute
 from lapidary.operators import ranges as G
+from lapidary.operators import warehouse
 from lapidary.plans import graph as GR
 from lapidary.plans import history as H
 from lapidary.plans import messages as M
@@ -188,6 +189,61 @@ def test_classify_and_merge_profiles(spark, tables_dir):
     assert {tuple(x) for x in M.merge_stored_profiles(spark, tables_dir).collect()} == want
 
 
+def test_profile_writes_are_logged_once(spark, sf01, scratch):
+    stored = {p["device_id"] for p in brute.load(sf01, "device_profiles")} - {None}
+    for job in (M.classify_new_vs_known_devices, M.merge_stored_profiles):
+        for _ in range(2):
+            job(spark, sf01, f"{scratch}/{job.__name__}")
+        log = spark.read.parquet(f"{scratch}/{job.__name__}").collect()
+        assert len(log) == len({r.device_id for r in log})
+        assert all((r.op == "update") == (r.device_id in stored) for r in log)
+
+
+def test_profile_changes_day_by_day(spark, tables_dir):
+    def newest(activities):
+        return sorted(activities, key=lambda a: (a[0] is None, -(a[0] or 0), a[1]))[:5]
+
+    current = collections.defaultdict(list)
+    known = set()
+    for p in brute.load(tables_dir, "device_profiles"):
+        if p["device_id"] is not None:
+            known.add(p["device_id"])
+            current[p["device_id"]] += [(a["time_stamp"], a["seq"]) for a in p["activities"]]
+    days = collections.defaultdict(lambda: collections.defaultdict(list))
+    for r, route, obj in parsed(tables_dir):
+        if route == "profile":
+            days[_utc(r["delivery_ts"]).date()][obj["device_id"]].append((brute.time_stamp(obj), r["seq"]))
+    want = set()
+    for day in sorted(days):
+        for device, events in days[day].items():
+            before = newest(current[device])
+            current[device] = newest(before + events)
+            want.add((day, device, "update" if device in known else "insert", tuple(s for _, s in before),
+                      tuple(s for _, s in current[device])))
+            known.add(device)
+    got = M.device_profile_changes(spark, tables_dir).collect()
+    assert len(got) == len(want)
+    assert {(r.batch_date, r.device_id, r.change, tuple(r.before), tuple(r.after)) for r in got} == want
+
+
+def test_ingest_latency(spark, tables_dir):
+    epoch, minute = dt.datetime(1970, 1, 1), dt.timedelta(minutes=1)
+    lags = collections.defaultdict(list)
+    for r, route, obj in parsed(tables_dir):
+        if obj is not None:
+            published, delivered = _utc(r["publish_ts"]), _utc(r["delivery_ts"])
+            archived = epoch + ((delivered - epoch) // minute + 1) * minute
+            lags[published.replace(minute=0, second=0, microsecond=0)].append((archived - published).total_seconds())
+    got = M.ingest_latency_hourly(spark, tables_dir).collect()
+    assert len(got) == len(lags)
+    for r in got:
+        lag = sorted(lags[r.hour])
+        n = len(lag)
+        assert r.events == n
+        want = [lag[-(-n // 2) - 1], lag[-(-19 * n // 20) - 1], lag[-1]]
+        assert [r.median_lag_s, r.p95_lag_s, r.max_lag_s] == pytest.approx(want, abs=1e-6)
+
+
 def test_co_viewed_products(spark, tables_dir):
     per_device = collections.defaultdict(list)
     for r, route, obj in parsed(tables_dir):
@@ -259,10 +315,21 @@ def test_warehouse_keys_are_consistent(spark, tables_dir):
 def test_relational_model_has_no_orphans(spark, tables_dir, scratch):
     report = W.relational_model_load(spark, tables_dir, f"{scratch}/model").collect()
     assert len(report) == 11
-    assert all(r.fk_orphans == 0 for r in report)
+    assert all(r.fk_orphans == 0 and r.pk_violations == 0 for r in report)
     assert W.warehouse_orphan_keys(spark, tables_dir).count() == 0
 
 
+def test_broken_keys_are_reported(spark, sf01):
+    # One made-up child without its parent, and one row stored twice.
+    model = warehouse.build_model(spark.read.parquet(f"{sf01}/event_log.parquet"))
+    colors = model["color"].limit(3).collect()
+    model["color"] = spark.createDataFrame([*colors, colors[0]], model["color"].schema)
+    assert [r.rows for r in warehouse.key_violations(model["color"], ("color_id",), "color").collect()] == [2]
+    model["option_alloy"] = spark.createDataFrame([(1, colors[0].color_id), (1, -5)], "option_id long, color_id long")
+    link = next(fk for fk in warehouse.FOREIGN_KEYS if fk.name == "option_alloy_color")
+    assert [(json.loads(r.key), r.rows) for r in warehouse.orphans(model, link).collect()] == [({"color_id": -5}, 1)]
+
+
 def test_incremental_extract_pages_add_up(spark, tables_dir):
     rows = [r for r in brute.load(tables_dir, "event_log") if r["time_stamp"] is not None
             and (r["time_stamp"], r["oid"]) > H.DEFAULT_CURSOR]

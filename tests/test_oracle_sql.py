@@ -14,6 +14,10 @@ from lapidary.plans import stored_profiles as S
 from lapidary.plans import warehouse as W
 
 CASES = {
+    "weekly_product_sales": (A.weekly_product_sales, A.WEEKLY_PRODUCT_SALES_SQL),
+    "recommendation_assisted_sales": (A.recommendation_assisted_sales, A.RECOMMENDATION_ASSISTED_SALES_SQL),
+    "device_retention_weekly": (A.device_retention_weekly, A.DEVICE_RETENTION_WEEKLY_SQL),
+    "session_next_steps": (A.session_next_steps, A.SESSION_NEXT_STEPS_SQL),
     "weekly_event_counts": (A.weekly_event_counts, A.WEEKLY_EVENT_COUNTS_SQL),
     "referrer_host_traffic": (A.referrer_host_traffic, A.REFERRER_HOST_TRAFFIC_SQL),
     "device_activity_summary": (A.device_activity_summary, A.DEVICE_ACTIVITY_SUMMARY_SQL),

@@ -47,14 +47,23 @@ def test_ingest_ledger_equals_batch_routes(spark, small, scratch):
     want = sorted(tuple(r) for r in M.message_routes(spark, small).collect())
     assert _ledger_rows(spark, root) == want
     # The archive holds every parsed event once, in its window's folder.
-    archive = spark.read.text(I.IngestPaths(root).archive).collect()
-    got = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in archive)
-    expected = sorted(json.dumps(json.loads(r.payload), sort_keys=True)
-                      for r in M.archive_events_by_window(spark, small).collect())
-    assert got == expected
+    parsed = [(r, brute.parse(r["data"])[1]) for r in brute.distinct_messages(small)]
+    expected = {r["message_id"]: (r["seq"], brute.with_defaults(event)) for r, event in parsed if event is not None}
+    archive = I.read_archive(spark, root).collect()
+    assert len(archive) == len(expected)
+    assert {r.message_id: (r.seq, json.loads(r.payload)) for r in archive} == expected
+    windows = {r.message_id: r.window_start for r in M.message_routes(spark, small).collect()}
+    assert all(windows[r.message_id] == r.window_start for r in archive)
+    # The files tell the same, and a changed ledger is noticed.
+    manifest = I.archive_manifest(spark, root).collect()
+    assert sum(r.events for r in manifest) == len(expected)
+    assert all(1 <= r.files <= r.events and r.first_seq <= r.last_seq for r in manifest)
+    assert I.ledger_disagreements(spark, root).count() == 0
+    I.read_ledger(spark, root).where("archived").limit(1).write.parquet(f"{I.IngestPaths(root).ledger}/batch=99")
+    assert I.ledger_disagreements(spark, root).count() == 1
     # Dead letters hold every failed message once.
-    dead = spark.read.json(I.IngestPaths(root).dead_letters).select("message_id", "reason").collect()
-    want_dead = M.dead_letter_sink(spark, small).select("message_id", "reason").collect()
+    dead = I.read_dead_letters(spark, root).select("message_id", "reason").collect()
+    want_dead = M.message_routes(spark, small).where("route != 'profile'").select("message_id", "route").collect()
     assert sorted(map(tuple, dead)) == sorted(map(tuple, want_dead))
 
 
@@ -74,6 +83,12 @@ def test_ingest_restart_loses_and_repeats_nothing(spark, small, scratch):
     assert _ledger_rows(spark, root) == want
 
 
+def test_sinks_hold_no_repeats_after_a_rerun(spark, small, scratch):
+    for job in (streams.dead_letter_sink, streams.archive_events_by_window):
+        first = sorted(map(repr, job(spark, small, f"{scratch}/{job.__name__}").collect()))
+        assert first and sorted(map(repr, job(spark, small, f"{scratch}/{job.__name__}").collect())) == first
+
+
 def test_profile_stream_matches_oracle(spark, small):
     ranges = brute.Ranges(small)
     pools = {}
