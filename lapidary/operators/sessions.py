@@ -4,18 +4,11 @@ A session is a maximal run of a device's events, in time order, where no
 gap between consecutive events exceeds ``gap`` seconds (a gap of exactly
 ``gap`` continues it).
 
-One device may hold a large share of all events, so sorting each device's
-whole history in one task would not scale. The split runs in two levels:
-
-1. Per (device, time bucket), events are sorted and cut into fragments.
-   Buckets of one busy device spread over many tasks.
-2. Per device, the fragments (at most one per session and bucket boundary,
-   far fewer than events) are sorted and chained: a fragment continues the
-   previous one when it starts within ``gap`` of the previous fragment's end.
-
-The result equals a single sorted pass because a gap larger than ``gap``
-inside a bucket is also a gap in the full order, and events of different
-buckets only meet at fragment edges.
+One device may hold a large share of all events, so its events are never
+sorted. They are first summed up per device and time slot of ``gap`` seconds:
+events of one slot always share a session. Per device, the slots (at most one
+per ``gap``, however many events) are then sorted and chained: a slot continues
+the session when its first event comes within ``gap`` of the last one before it.
 """
 
 from __future__ import annotations
@@ -24,31 +17,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SESSION_GAP_SECONDS = 1800
-BUCKET_SECONDS = 86400
-
-
-def _cut(df: DataFrame, part: list, start: str, end: str, gap: int, out: str) -> DataFrame:
-    """Number runs in ``part`` ordered by ``start``; a run breaks where start - previous end > gap."""
-    w = Window.partitionBy(*part).orderBy(F.col(start), F.col(end))
-    prev_end = F.max(F.col(end)).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    new = F.when(prev_end.isNull() | (F.col(start) - prev_end > gap), 1).otherwise(0)
-    df = df.withColumn("_new", new)
-    return df.withColumn(out, F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
 
 
 def sessionize(events: DataFrame, flags: dict[str, Column] | None = None, key: str = "device_id",
-               ts: str = "ts", gap: int = SESSION_GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+               ts: str = "ts", gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session: key, session_start, session_end (epoch seconds), events, and
     for each name in ``flags`` whether any event of the session satisfies it."""
     flags = flags or {}
     df = events.select(key, F.col(ts).alias("_t"), *[F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()])
-    df = df.withColumn("_bucket", F.floor(F.col("_t") / bucket_seconds))
-    df = _cut(df, [key, "_bucket"], "_t", "_t", gap, "_frag")
-    frags = df.groupBy(key, "_bucket", "_frag").agg(
+    slots = df.groupBy(key, F.floor(F.col("_t") / gap).alias("_slot")).agg(
         F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("_n"),
         *[F.max(F.col(n).cast("int")).alias(n) for n in flags])
-    frags = _cut(frags, [key], "_s", "_e", gap, "_session")
-    sessions = frags.groupBy(key, "_session").agg(
+    in_order = Window.partitionBy(key).orderBy("_slot")
+    starts = F.coalesce(F.col("_s") - F.lag("_e").over(in_order) > gap, F.lit(True))
+    slots = slots.withColumn("_starts", starts.cast("int"))
+    slots = slots.withColumn("_session", F.sum("_starts").over(in_order))
+    sessions = slots.groupBy(key, "_session").agg(
         F.min("_s").alias("session_start"), F.max("_e").alias("session_end"),
         F.sum("_n").alias("events"), *[(F.max(n) == 1).alias(n) for n in flags])
     return sessions.drop("_session")

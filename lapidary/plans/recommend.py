@@ -1,30 +1,23 @@
 """Product recommendations from implicit view feedback.
 
 Each device's newest view is held out; the rest is training data. A device
-gets the most viewed training products it has not viewed itself. Optionally
-(``use_transitions``) products are first scored by how often shoppers moved
-from the device's last training product straight to them (next-view
-transitions). On the shop's history that did not beat plain popularity on
-held-out views, so it is off by default.
-
-Every step is output-sensitive: transitions come from consecutive views
-(one pair per view, never all pairs of a device), each source product keeps
-its ten best successors, and each device draws only as many popular
-candidates as it needs (ten plus the number it has already seen).
+gets the most viewed training products it has not viewed itself.
+
+Each device draws only as many popular candidates as it needs: ten plus the
+number of products it has already seen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapidary.functions import text as TX
 from lapidary.operators import profiles as P
+from lapidary.operators.history import rank_in_order
 from lapidary.sources import tables
 
 TOP_N = 10
-# A transition must be seen this often before it outranks popularity.
-MIN_MOVES = 2
 VIEW = "view_product_detail"
 # Largest popularity table that is broadcast to the candidate join.
 BROADCAST_PRODUCTS = 5_000_000
@@ -51,28 +44,14 @@ def split_held_out(v: DataFrame) -> tuple[DataFrame, DataFrame]:
     return held, training
 
 
-def transitions(training: DataFrame, keep: int = TOP_N) -> DataFrame:
-    """For each product, its ``keep`` most frequent next views by the same device."""
-    # Ordered per (device, day) so that one busy device spreads over many tasks.
-    day = F.floor(F.coalesce(F.col("time_stamp"), F.lit(0)) / 86400)
-    w = Window.partitionBy("device_id", day).orderBy(F.col("time_stamp").asc_nulls_first(), "oid")
-    nxt = training.withColumn("next_product", F.lead("product_id").over(w))
-    pairs = nxt.where(F.col("next_product").isNotNull() & (F.col("next_product") != F.col("product_id")))
-    counted = pairs.groupBy("product_id", "next_product").agg(F.count(F.lit(1)).alias("moves"))
-    return P.latest_per_key(counted, key="product_id", n=keep,
-                            order=[F.col("moves").desc(), F.col("next_product").asc()], pos="_r").drop("_r")
-
-
 def popularity(training: DataFrame) -> DataFrame:
     """Training products ranked by views (descending), ties by smaller id: product_id, pop_rank."""
     counts = training.groupBy("product_id").agg(F.count(F.lit(1)).alias("views"))
-    # One row per product: the catalogue, ranked in one ordered pass.
-    w = Window.orderBy(F.col("views").desc(), F.col("product_id").asc())
-    return counts.select("product_id", F.row_number().over(w).alias("pop_rank"))
+    ranked = rank_in_order(counts.withColumn("_fewer", -F.col("views")), ["_fewer", "product_id"], "pop_rank")
+    return ranked.select("product_id", "pop_rank")
 
 
-def recommend(held: DataFrame, training: DataFrame, n: int = TOP_N, use_transitions: bool = False,
-              min_moves: int = MIN_MOVES) -> DataFrame:
+def recommend(held: DataFrame, training: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top ``n`` unseen products per held-out device: device_id, rank, product_id."""
     seen = training.select("device_id", "product_id").distinct()
     seen_count = seen.groupBy("device_id").agg(F.count(F.lit(1)).alias("_seen"))
@@ -82,20 +61,8 @@ def recommend(held: DataFrame, training: DataFrame, n: int = TOP_N, use_transiti
     pop_side = F.broadcast(pop) if n_products <= BROADCAST_PRODUCTS else pop
     # Enough popular candidates for each device: n plus everything it has seen.
     wanted = devices.select("device_id", F.explode(F.sequence(F.lit(1), F.col("_seen") + n)).alias("pop_rank"))
-    popular = wanted.join(pop_side, "pop_rank").select("device_id", "product_id", F.lit(0).alias("moves"))
-    candidates = popular
-    if use_transitions:
-        last = (training.groupBy("device_id")
-                .agg(F.max_by("product_id", F.struct(F.col("time_stamp").isNotNull(), "time_stamp", "oid"))
-                     .alias("last_product")))
-        last = last.join(held.select("device_id"), "device_id", "left_semi")
-        moves = transitions(training).where(F.col("moves") >= min_moves)
-        follow = last.join(moves, last.last_product == moves.product_id).select(
-            "device_id", F.col("next_product").alias("product_id"), "moves")
-        candidates = popular.unionByName(follow)
-    scored = candidates.groupBy("device_id", "product_id").agg(F.max("moves").alias("moves"))
-    scored = scored.join(seen, ["device_id", "product_id"], "left_anti").join(pop_side, "product_id")
-    ranked = P.latest_per_key(scored, n=n, order=[F.col("moves").desc(), F.col("pop_rank").asc()], pos="rank")
+    unseen = wanted.join(pop_side, "pop_rank").join(seen, ["device_id", "product_id"], "left_anti")
+    ranked = P.latest_per_key(unseen, n=n, order=[F.col("pop_rank").asc()], pos="rank")
     return ranked.select("device_id", F.col("rank").cast("int").alias("rank"), "product_id")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import brute
 from lapidary.operators import ranges as G
 from lapidary.operators import warehouse
+from lapidary.plans import analytics as A
 from lapidary.plans import graph as GR
 from lapidary.plans import history as H
 from lapidary.plans import messages as M
@@ -407,16 +408,24 @@ def test_device_links_match_union_find(spark, tables_dir):
     assert got == want
 
 
-def test_recommendations_at_least_as_good_as_popularity(spark, tables_dir):
-    from lapidary.sources import tables
-    held, training = R.split_held_out(R.views(tables.read_event_log(spark, tables_dir)))
-    recs = R.product_recommendations(spark, tables_dir)
-    baseline = R.recommend(held, training, use_transitions=False)
-    assert R.hit_rate(recs, held) >= R.hit_rate(baseline, held)
-    seen = {(x.device_id, x.product_id) for x in training.select("device_id", "product_id").collect()}
-    rows = recs.collect()
-    assert not any((x.device_id, x.product_id) in seen for x in rows)
-    assert all(1 <= x.rank <= 10 for x in rows)
+def test_recommendations_are_the_most_viewed_unseen_products(spark, tables_dir):
+    views = collections.defaultdict(list)
+    for r in brute.load(tables_dir, "event_log"):
+        if (r["collection"] == "view_product_detail" and r["device_id"] is not None
+                and re.fullmatch("[0-9]{1,18}", r["product_id"] or "")):
+            when = (r["time_stamp"] is not None, r["time_stamp"] or 0, r["oid"])
+            views[r["device_id"]].append((when, int(r["product_id"])))
+    devices = [d for d, seen in views.items() if len({product for _, product in seen}) >= 2]
+    for d in devices:
+        views[d].remove(max(views[d]))  # held out
+    popular = collections.Counter(product for seen in views.values() for _, product in seen)
+    order = sorted(popular, key=lambda product: (-popular[product], product))
+    want = set()
+    for d in devices:
+        seen = {product for _, product in views[d]}
+        unseen = [product for product in order if product not in seen]
+        want |= {(d, i, product) for i, product in enumerate(unseen[:10], 1)}
+    assert {tuple(r) for r in R.product_recommendations(spark, tables_dir).collect()} == want
 
 
 def test_flatten_stored_profiles(spark, tables_dir):
@@ -429,3 +438,16 @@ def test_flatten_stored_profiles(spark, tables_dir):
             want.add((p["profile_oid"], i, p["device_id"], a["time_stamp"], a["seq"], a["country"],
                       c if isinstance(c, str) else None, pid if isinstance(pid, str) else None))
     assert {tuple(x) for x in S.flatten_stored_profiles(spark, tables_dir).collect()} == want
+
+
+def test_session_length_quantiles(spark, tables_dir):
+    lengths = collections.defaultdict(list)
+    for s in A.device_sessions(spark, tables_dir).collect():
+        lengths[s.session_start.date()].append((s.session_end - s.session_start).total_seconds())
+    got = A.approx_session_length_quantiles(spark, tables_dir).collect()
+    assert {r.day: r.sessions for r in got} == {day: len(found) for day, found in lengths.items()}
+    for r in got:
+        found = sorted(lengths[r.day])
+        for value, share in ((r.p50, 0.5), (r.p90, 0.9), (r.p99, 0.99)):
+            near = found[max(0, math.floor((share - 0.02) * len(found)) - 1):math.ceil((share + 0.02) * len(found)) + 1]
+            assert near[0] <= value <= near[-1]
