@@ -12,17 +12,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapidary.llm.hashing import blocks
+from lapidary.llm.hashing import blocks, mix, run_hashes
 from lapidary.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in pieces
 CACHE_WORDS = 150_000
 CACHE_PAIRS = 400_000
+PAIR_BITS = 21
+FILTER_BITS = 20
 LAST = 1 << 60
+UNKNOWN, UNREACHED = -1, -2  # in place of a piece's id: a character without a piece; no path ends here
 _models: dict[str, PieceModel] = {}
 
 
+def _characters(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of a text, and a random-looking value for each, to hash runs of them."""
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    return codes, mix(codes.astype(np.uint64) + np.uint64(1))
+
+
 class PieceModel:
     """The pieces of a model, and which of them may stand next to each other.
 
@@ -63,6 +72,18 @@ class PieceModel:
         self.lengths = {end: (*sorted(found, reverse=True), 2, 1) for end, found in lengths.items()}
         self.known: dict[str, tuple[int, ...]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self._index()
+
+    def _index(self) -> None:
+        """Tables that look up many pieces, or pairs of them, at once."""
+        sizes = np.array([len(piece) for piece in self.ids])
+        ends = np.cumsum(sizes)
+        hashes = run_hashes(_characters("".join(self.ids))[1], ends - sizes, ends)
+        order = np.argsort(hashes)
+        self.piece_hashes, self.hashed_ids = hashes[order], np.array([*self.ids.values()])[order]
+        self.maybe_piece = np.zeros(1 << FILTER_BITS, dtype=bool)
+        self.maybe_piece[hashes >> np.uint64(64 - FILTER_BITS)] = True
+        self.pair_slots = np.zeros(1 << PAIR_BITS, dtype=np.uint64)  # the pair's number, and in the last bit: apart
 
     def _halves(self, piece: str) -> tuple[str, str]:
         """The two parts that merging joins last to make the piece."""
@@ -102,6 +123,22 @@ class PieceModel:
                     return False
         return True
 
+    def _all_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``apart`` for many pairs of ids."""
+        pairs = (left * len(self.texts) + right).astype(np.uint64)
+        slots = (mix(pairs) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+        found = self.pair_slots[slots]
+        new = np.flatnonzero(found >> np.uint64(1) != pairs)
+        if len(new):
+            _, example, which = np.unique(pairs[new], return_index=True, return_inverse=True)
+            example = new[example]
+            apart = [self._merges_apart(self.texts[a], self.texts[b])
+                     for a, b in zip(left[example].tolist(), right[example].tolist(), strict=True)]
+            values = pairs[example] * np.uint64(2) + np.array(apart, dtype=np.uint64)
+            self.pair_slots[slots[example]] = values
+            found[new] = values[which]
+        return (found & np.uint64(1)).astype(bool)
+
     def _ids_of(self, piece: str) -> tuple[int, ...]:
         found = self.ids.get(piece)
         if found is not None:
@@ -144,22 +181,77 @@ class PieceModel:
                 last = {i: piece for i, piece in last.items() if i >= border}
                 done, check = border, end + 8 * longest
 
-    def encode(self, text: str) -> Iterator[int]:
-        text = self.processor.normalize(text)
+    def _pieces_within(self, values: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, length, id) of every piece that occurs in words, short ones first.
+
+        ``left`` counts the characters from each one to its word's end. Single characters are always
+        given, those without a piece as UNKNOWN.
+        """
+        found = []
+        for length in range(1, self.longest + 1):
+            starts = np.flatnonzero(left >= length)
+            hashes = run_hashes(values, starts, starts + length)
+            maybe = np.flatnonzero(self.maybe_piece[hashes >> np.uint64(64 - FILTER_BITS)])
+            at = np.minimum(np.searchsorted(self.piece_hashes, hashes[maybe]), len(self.piece_hashes) - 1)
+            same = self.piece_hashes[at] == hashes[maybe]
+            ids = np.full(len(starts), UNKNOWN)
+            ids[maybe[same]] = self.hashed_ids[at[same]]
+            keep = slice(None) if length == 1 else maybe[same]
+            found.append((starts[keep], np.full(len(starts[keep]), length), ids[keep]))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
+        """Ids of many short words: ``stream`` for all of them in step, one character further at a time."""
+        codes, values = _characters("".join(words))
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        begins = np.cumsum(sizes) - sizes
+        place = np.arange(len(codes)) - np.repeat(begins, sizes)
+        starts, lengths, ids = self._pieces_within(values, np.repeat(sizes, sizes) - place)
+        ends = starts + lengths - 1
+
+        # Back pointers: the piece that ends at each character, and its length.
+        last, length_of = np.full(len(codes), UNREACHED), np.zeros(len(codes), dtype=np.int64)
+        order = np.argsort(place[ends].astype(np.int16), kind="stable")
+        for step in np.split(order, np.cumsum(np.bincount(place[ends]))[:-1]):
+            start, end, piece = starts[step], ends[step], ids[step]
+            first = place[start] == 0
+            before = last[start - 1]
+            fits = first | (before == UNKNOWN) | ((piece == UNKNOWN) & (before != UNREACHED))
+            check = np.flatnonzero(~fits & (before != UNREACHED))
+            fits[check] = self._all_apart(before[check], piece[check])
+            last[end[fits]], length_of[end[fits]] = piece[fits], lengths[step][fits]  # the longest comes last
+
+        chosen, at = np.zeros(len(codes), dtype=bool), begins + sizes - 1
+        while len(at):
+            chosen[at] = True
+            at = (at - length_of[at])[place[at] >= length_of[at]]
+        at = np.flatnonzero(chosen)
+        ids, counts, unknown = last[at], np.ones(len(at), dtype=np.int64), last[at] == UNKNOWN
+        if unknown.any():
+            characters, which = np.unique(codes[at[unknown]], return_inverse=True)
+            spelled = [self._ids_of(chr(c)) for c in characters.tolist()]
+            counts[unknown] = np.array([*map(len, spelled)])[which]
+            ids = np.repeat(ids, counts)
+            ids[ids == UNKNOWN] = [*chain.from_iterable(map(spelled.__getitem__, which.tolist()))]
+        cuts = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(at, np.append(begins, len(codes)))].tolist()
+        ids = ids.tolist()
+        return [tuple(ids[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text. Words are encoded when first seen, those of all the texts together."""
+        texts = [self.processor.normalize(text) for text in texts]
         if self.crosses:
-            return self.stream(text)
-        words, known = self.words.findall(text), self.known
+            return [[*self.stream(text)] for text in texts]
+        words, known = [self.words.findall(text) for text in texts], self.known
         if len(known) > CACHE_WORDS:
             known.clear()
-        found = []
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                ids = tuple(self.stream(word))
-                if len(word) <= 4 * self.longest:
-                    known[word] = ids
-            found.append(ids)
-        return chain.from_iterable(found)
+        new = [word for word in set(chain.from_iterable(words)) if word not in known]
+        short = [word for word in new if len(word) <= 4 * self.longest]
+        if short:
+            known.update(zip(short, self.encode_words(short), strict=True))
+        long = {word: (*self.stream(word),) for word in new if len(word) > 4 * self.longest}
+        found = known | long if long else known
+        return [[*chain.from_iterable(map(found.__getitem__, text))] for text in words]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, bytes joined into characters; the space put before every text is dropped."""
@@ -181,11 +273,11 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(model_file)
         for block in blocks(batches, "text"):
-            found = [np.fromiter(model.encode(text), dtype=np.int32) if text else np.zeros(0, dtype=np.int32)
-                     for text in block.column("text").to_pylist()]
+            found = model.encode([text or "" for text in block.column("text").to_pylist()])
             cuts = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            ids = np.fromiter(chain.from_iterable(found), dtype=np.int32, count=cuts[-1])
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate(found)))],
+                [block.column("doc_id"), pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids))],
                 names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")

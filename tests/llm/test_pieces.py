@@ -37,7 +37,16 @@ def test_streams_without_borders(model_file, library):
              "".join(rng.choices("aàé日🙂 \n\t▁<s>", k=3000)), "international" * 200]
     for text in texts:
         normal = model.processor.normalize(text)
-        assert list(model.stream(normal)) == list(model.encode(text)) == library.encode(text)
+        assert list(model.stream(normal)) == library.encode(text)
+    assert model.encode(texts) == library.encode(texts)
+
+
+def test_encodes_words_together_as_one_by_one(model_file, library):
+    model, rng = pieces.PieceModel(model_file), random.Random(9)
+    texts = ["".join(rng.choices("etaoinsré日🙂\n", k=rng.randint(0, 70))) for _ in range(2000)]
+    assert model.encode(texts) == library.encode(texts)
+    words = [pieces.SPACE + text for text in texts]
+    assert model.encode_words(words) == [tuple(model.stream(word)) for word in words]
 
 
 def test_no_documents(no_docs, model_file):
