@@ -7,7 +7,7 @@ running sum, so the cost does not depend on the length of what is hashed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,11 +44,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of values[start:end] for each pair; equal runs give equal hashes wherever they lie."""
+def run_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of (starts, ends) that gives a 64-bit hash of each values[start:end].
+
+    Equal runs give equal hashes wherever they lie, in any values.
+    """
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * powers(_BASE, len(values)), out=total[1:])
-    return mix((total[ends] - total[starts]) * powers(_INVERSE, len(values) + 1)[starts])
+    inverse = powers(_INVERSE, len(values) + 1)
+    return lambda starts, ends: mix((total[ends] - total[starts]) * inverse[starts])
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of ``run_hasher`` where they are needed once."""
+    return run_hasher(values)(starts, ends)
 
 
 def byte_values(data: np.ndarray) -> np.ndarray:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapidary.llm.hashing import blocks, mix, run_hashes
+from lapidary.llm.hashing import blocks, mix, run_hasher
 from lapidary.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -20,10 +21,11 @@ SPACE = "▁"  # stands for a space in pieces
 CACHE_WORDS = 150_000
 CACHE_PAIRS = 400_000
 PAIR_BITS = 21
-FILTER_BITS = 20
+PIECE_BITS = 20
 LAST = 1 << 60
 UNKNOWN, UNREACHED = -1, -2  # in place of a piece's id: a character without a piece; no path ends here
 _models: dict[str, PieceModel] = {}
+Hasher = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def _characters(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -78,13 +80,34 @@ class PieceModel:
         """Tables that look up many pieces, or pairs of them, at once."""
         sizes = np.array([len(piece) for piece in self.ids])
         ends = np.cumsum(sizes)
-        hashes = run_hashes(_characters("".join(self.ids))[1], ends - sizes, ends)
+        hashes = run_hasher(_characters("".join(self.ids))[1])(ends - sizes, ends)
         order = np.argsort(hashes)
         self.piece_hashes, self.hashed_ids = hashes[order], np.array([*self.ids.values()])[order]
-        self.maybe_piece = np.zeros(1 << FILTER_BITS, dtype=bool)
-        self.maybe_piece[hashes >> np.uint64(64 - FILTER_BITS)] = True
+        # Pieces whose hashes begin alike follow each other from this place on.
+        slots, first, counts = np.unique(self.piece_hashes >> np.uint64(64 - PIECE_BITS), return_index=True,
+                                         return_counts=True)
+        self.piece_slots = np.full(1 << PIECE_BITS, -1, dtype=np.int32)
+        self.piece_slots[slots] = first
+        self.most_alike = int(counts.max())
+        self.ranks = np.full(len(self.texts), LAST, dtype=np.float64)
+        self.ranks[[self.ids[piece] for piece in self.rank]] = [*self.rank.values()]
+        self.end_parts, self.start_parts = self._parts(self.ends), self._parts(self.starts)
         self.pair_slots = np.zeros(1 << PAIR_BITS, dtype=np.uint64)  # the pair's number, and in the last bit: apart
 
+        spelled = [bytes((self.byte_of[i],)) if i in self.byte_of else text.replace(SPACE, " ").encode()
+                   for i, text in enumerate(self.texts)]
+        self.spelling = np.frombuffer(b"".join(spelled), dtype=np.uint8)
+        self.spelled_sizes = np.array([*map(len, spelled)])
+        self.spelled_begins = np.cumsum(self.spelled_sizes) - self.spelled_sizes
+
+    def _parts(self, spines: dict[str, list[tuple[str, float]]]) -> tuple[np.ndarray, ...]:
+        """All spines end to end: where that of each id begins, how long it is, and its lengths and ranks."""
+        counts = np.zeros(len(self.texts), dtype=np.int64)
+        counts[[*self.ids.values()]] = [*map(len, spines.values())]
+        in_order = [part for _, piece in sorted(zip(self.ids.values(), self.ids, strict=True)) for part in spines[piece]]
+        return (np.cumsum(counts) - counts, counts, np.array([len(part) for part, _ in in_order]),
+                np.array([until for _, until in in_order], dtype=np.float64))
+
     def _halves(self, piece: str) -> tuple[str, str]:
         """The two parts that merging joins last to make the piece."""
         parts = list(piece)
@@ -123,8 +146,18 @@ class PieceModel:
                     return False
         return True
 
-    def _all_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """``apart`` for many pairs of ids."""
+    def _find_pieces(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(which of the hashes are those of pieces, the ids of these)."""
+        at = self.piece_slots[hashes >> np.uint64(64 - PIECE_BITS)]
+        maybe = np.flatnonzero(at >= 0)
+        at, hashes = at[maybe], hashes[maybe]
+        for _ in range(self.most_alike - 1):
+            at = np.minimum(at + (self.piece_hashes[at] < hashes), len(self.piece_hashes) - 1)
+        same = self.piece_hashes[at] == hashes
+        return maybe[same], self.hashed_ids[at[same]]
+
+    def _all_apart(self, hashed: Hasher, borders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``apart`` for many pairs of ids, which meet at these borders of a text."""
         pairs = (left * len(self.texts) + right).astype(np.uint64)
         slots = (mix(pairs) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
         found = self.pair_slots[slots]
@@ -132,13 +165,26 @@ class PieceModel:
         if len(new):
             _, example, which = np.unique(pairs[new], return_index=True, return_inverse=True)
             example = new[example]
-            apart = [self._merges_apart(self.texts[a], self.texts[b])
-                     for a, b in zip(left[example].tolist(), right[example].tolist(), strict=True)]
-            values = pairs[example] * np.uint64(2) + np.array(apart, dtype=np.uint64)
+            apart = self._all_merge_apart(hashed, borders[example], left[example], right[example])
+            values = pairs[example] * np.uint64(2) + apart.astype(np.uint64)
             self.pair_slots[slots[example]] = values
             found[new] = values[which]
         return (found & np.uint64(1)).astype(bool)
 
+    def _all_merge_apart(self, hashed: Hasher, borders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_merges_apart`` for many pairs: one row for each two parts that may meet at a border."""
+        (a_begins, a_counts, a_sizes, a_until), (b_begins, b_counts, b_sizes, b_until) = self.end_parts, self.start_parts
+        rows = a_counts[left] * b_counts[right]
+        pair = np.repeat(np.arange(len(left)), rows)
+        row = np.arange(len(pair)) - np.repeat(np.cumsum(rows) - rows, rows)
+        a = a_begins[left][pair] + row // b_counts[right][pair]
+        b = b_begins[right][pair] + row % b_counts[right][pair]
+        which, joined = self._find_pieces(hashed(borders[pair] - a_sizes[a], borders[pair] + b_sizes[b]))
+        rank = self.ranks[joined]
+        apart = np.ones(len(left), dtype=bool)
+        apart[pair[which[(rank < a_until[a[which]]) & (rank <= b_until[b[which]])]]] = False
+        return apart
+
     def _ids_of(self, piece: str) -> tuple[int, ...]:
         found = self.ids.get(piece)
         if found is not None:
@@ -181,23 +227,20 @@ class PieceModel:
                 last = {i: piece for i, piece in last.items() if i >= border}
                 done, check = border, end + 8 * longest
 
-    def _pieces_within(self, values: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _pieces_within(self, hashed: Hasher, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, length, id) of every piece that occurs in words, short ones first.
 
         ``left`` counts the characters from each one to its word's end. Single characters are always
         given, those without a piece as UNKNOWN.
         """
-        found = []
-        for length in range(1, self.longest + 1):
+        single = np.arange(len(left))
+        which, ids = self._find_pieces(hashed(single, single + 1))
+        found = [(single, np.ones(len(left), dtype=np.int64), np.full(len(left), UNKNOWN))]
+        found[0][2][which] = ids
+        for length in range(2, self.longest + 1):
             starts = np.flatnonzero(left >= length)
-            hashes = run_hashes(values, starts, starts + length)
-            maybe = np.flatnonzero(self.maybe_piece[hashes >> np.uint64(64 - FILTER_BITS)])
-            at = np.minimum(np.searchsorted(self.piece_hashes, hashes[maybe]), len(self.piece_hashes) - 1)
-            same = self.piece_hashes[at] == hashes[maybe]
-            ids = np.full(len(starts), UNKNOWN)
-            ids[maybe[same]] = self.hashed_ids[at[same]]
-            keep = slice(None) if length == 1 else maybe[same]
-            found.append((starts[keep], np.full(len(starts[keep]), length), ids[keep]))
+            which, ids = self._find_pieces(hashed(starts, starts + length))
+            found.append((starts[which], np.full(len(ids), length), ids))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
@@ -206,20 +249,24 @@ class PieceModel:
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         begins = np.cumsum(sizes) - sizes
         place = np.arange(len(codes)) - np.repeat(begins, sizes)
-        starts, lengths, ids = self._pieces_within(values, np.repeat(sizes, sizes) - place)
-        ends = starts + lengths - 1
+        hashed = run_hasher(values)
+        starts, lengths, ids = self._pieces_within(hashed, np.repeat(sizes, sizes) - place)
+        steps = place[starts + lengths - 1]
+        order = np.argsort(steps.astype(np.int16), kind="stable")
+        starts, lengths, ids = starts[order], lengths[order], ids[order]
 
         # Back pointers: the piece that ends at each character, and its length.
         last, length_of = np.full(len(codes), UNREACHED), np.zeros(len(codes), dtype=np.int64)
-        order = np.argsort(place[ends].astype(np.int16), kind="stable")
-        for step in np.split(order, np.cumsum(np.bincount(place[ends]))[:-1]):
-            start, end, piece = starts[step], ends[step], ids[step]
+        cuts = np.cumsum(np.bincount(steps)).tolist()
+        for step in map(slice, [0, *cuts], cuts):
+            start, length, piece = starts[step], lengths[step], ids[step]
             first = place[start] == 0
             before = last[start - 1]
             fits = first | (before == UNKNOWN) | ((piece == UNKNOWN) & (before != UNREACHED))
             check = np.flatnonzero(~fits & (before != UNREACHED))
-            fits[check] = self._all_apart(before[check], piece[check])
-            last[end[fits]], length_of[end[fits]] = piece[fits], lengths[step][fits]  # the longest comes last
+            fits[check] = self._all_apart(hashed, start[check], before[check], piece[check])
+            end = (start + length - 1)[fits]
+            last[end], length_of[end] = piece[fits], length[fits]  # the longest comes last
 
         chosen, at = np.zeros(len(codes), dtype=bool), begins + sizes - 1
         while len(at):
@@ -253,15 +300,13 @@ class PieceModel:
         found = known | long if long else known
         return [[*chain.from_iterable(map(found.__getitem__, text))] for text in words]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids, bytes joined into characters; the space put before every text is dropped."""
-        if not self.byte_of.keys().isdisjoint(ids):
-            byte_of, texts = self.byte_of, self.texts
-            raw = b"".join(bytes((byte_of[i],)) if i in byte_of else texts[i].encode() for i in ids)
-            text = raw.decode(errors="replace")
-        else:
-            text = "".join(map(self.texts.__getitem__, ids))
-        return text.replace(SPACE, " ").removeprefix(" ")
+    def decode(self, ids: np.ndarray, cuts: np.ndarray) -> list[str]:
+        """The texts of ids[cuts[0]:cuts[1]] and so on; the space put before every text is dropped."""
+        sizes = self.spelled_sizes[ids]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        data = self.spelling[np.arange(ends[-1]) + np.repeat(self.spelled_begins[ids] - ends[:-1], sizes)].tobytes()
+        ends = ends[cuts].tolist()
+        return [data[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(ends, ends[1:], strict=False)]
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
@@ -290,7 +335,9 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [model.decode(ids or []) for ids in part.column("ids").to_pylist()]
+                ids = part.column("ids")
+                cuts = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+                texts = model.decode(ids.flatten().to_numpy(), cuts)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=["doc_id", "ids", "text"])
 

@@ -51,3 +51,8 @@ def test_encodes_words_together_as_one_by_one(model_file, library):
 
 def test_no_documents(no_docs, model_file):
     assert pieces.encode_documents(no_docs, model_file).count() == 0
+
+
+def test_decodes_null_ids(spark, model_file):
+    encoded = spark.createDataFrame([(1, None), (2, []), (3, [0xE2 + 3, 0x82 + 3])], "doc_id long, ids array<int>")
+    assert {r.doc_id: r.text for r in pieces.decode_documents(encoded, model_file).collect()} == {1: "", 2: "", 3: "\ufffd"}
