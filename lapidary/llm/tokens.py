@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,15 +13,31 @@ from lapidary.llm.hashing import blocks, byte_values, run_hashes, text_bytes, wo
 SLOT_BITS = 21
 CACHE_IDS = 1 << 23
 SEPARATOR = "<|startoftext|>"
+# Kinds of bytes: a tokenizer that splits letters from punctuation always cuts between kinds 1 and 2. Other
+# bytes are of kind 0, as are the apostrophe, which may begin a token like 's, and the marks of special tokens.
+_KINDS = np.zeros(256, dtype=np.uint8)
+_KINDS[[*string.ascii_letters.encode()]] = 1
+_KINDS[[*b"!\"#$%&()*+,-./:;=?@[]^_`{}~"]] = 2
 _encoders: dict[str, WordCachedEncoder] = {}
 
 
+def split_punctuation(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut words further, between plain letters and plain punctuation."""
+    kinds = _KINDS[data]
+    cuts = np.zeros(len(data) + 1, dtype=bool)
+    cuts[1:-1] = kinds[1:] + kinds[:-1] == 3
+    begins = cuts.copy()
+    begins[starts] = cuts[ends] = True
+    return np.flatnonzero(begins), np.flatnonzero(cuts)
+
+
 class WordCachedEncoder:
     """Token ids of texts under a tokenizer that drops white space and never joins words across it.
 
-    Such a tokenizer gives a text the ids of its words one after the other, so a word is tokenized
-    when first seen and then found by its 64-bit hash, a block of text at a time. The cache has a
-    fixed size and lives as long as the Python worker, which Spark uses for many tasks.
+    It must also keep letters and punctuation apart. Such a tokenizer gives a text the ids of its words
+    one after the other, so a word is tokenized when first seen and then found by its 64-bit hash, a
+    block of text at a time. The cache has a fixed size and lives as long as the Python worker, which
+    Spark uses for many tasks.
     """
 
     def __new__(cls, file: str):
@@ -74,7 +91,9 @@ class WordCachedEncoder:
             yield self._encode_block(*text_bytes(block.column(0)), end_id)
 
     def _encode_block(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        starts, ends, first = words(data, offsets)
+        starts, ends, _ = words(data, offsets)
+        starts, ends = split_punctuation(data, starts, ends)
+        first = np.searchsorted(starts, offsets)
         hashes = run_hashes(byte_values(data), starts, ends)
         slots, second = self._slots(hashes)
         elsewhere = self.hashes[slots] != hashes
