@@ -4,7 +4,9 @@ A window is a run of ``width`` units (bytes or words). Its anchor is the smalles
 shorter grams inside it, so equal windows have equal anchors wherever they lie. Consecutive windows
 with one anchor are handled as one string: the units that they span. Strings whose anchor occurs only
 once hold no repeated window and never leave the task that reads them; the others travel to the
-bucket of their anchor, where the windows in them are compared exactly.
+bucket of their anchor, where the windows in them are compared exactly. A short line that very many
+texts quote would fill its bucket with their different surroundings: the windows of such an anchor
+are counted one by one instead.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapidary.llm.hashing import blocks, byte_values, run_hashes, text_bytes, window_minimum, words
@@ -22,6 +24,7 @@ from lapidary.session import scratch_path
 
 FILTER_BITS = 26
 CHUNK_BYTES = 1 << 20
+BUCKET_UNITS = 1 << 20  # an anchor with longer strings in total has its windows counted one by one
 LAST_ID = (1 << 63) - 1
 
 
@@ -88,14 +91,23 @@ def key_filter(keys: DataFrame) -> np.ndarray:
 
     Other keys may share a bit, so what passes is a superset.
     """
+    return key_filters(keys, F.lit(True))[0]
+
+
+def key_filters(keys: DataFrame, *conditions: Column) -> list[np.ndarray]:
+    """For each condition a ``key_filter`` of the keys that meet it, all from one pass."""
     bit = F.pmod("key", F.lit(1 << FILTER_BITS)) + 1
-    parts = (keys.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
-    bitmap = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
+    names = [f"bits{i}" for i in range(len(conditions))]
+    parts = (keys.select(bit.alias("bit"), *(wanted.alias(name) for wanted, name in zip(conditions, names, strict=True)))
+             .groupBy(F.bitmap_bucket_number("bit").alias("part"))
+             .agg(*(F.bitmap_construct_agg(F.when(F.col(name), F.bitmap_bit_position("bit"))).alias(name)
+                    for name in names)).collect())
+    bitmaps = [np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8) for _ in names]
     for row in parts:
-        bits = np.frombuffer(bytes(row.bits), dtype=np.uint8)
-        bitmap[(row.part - 1) * len(bits):row.part * len(bits)] = bits
-    return bitmap
+        for bitmap, name in zip(bitmaps, names, strict=True):
+            bits = np.frombuffer(bytes(row[name]), dtype=np.uint8)
+            bitmap[(row.part - 1) * len(bits):row.part * len(bits)] = bits
+    return bitmaps
 
 
 def may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -114,17 +126,84 @@ def repeated_ranges(docs: DataFrame, unit: Unit,
 
     ``compare`` gets batches of distinct strings (anchor, content, string, copies, lowest id that has
     it), all strings of an anchor in one batch, and returns ranges of windows in them (anchor, content,
-    first, last, owner). Ranges are stated as units of the text, and the table is written, so that
-    Spark knows its size in later joins.
+    first, last, owner). Anchors whose strings exceed ``BUCKET_UNITS`` don't reach it: Spark counts their
+    windows, and the lowest id that has one is its owner. Ranges are stated as units of the text, and the
+    table is written, so that Spark knows its size in later joins.
     """
     spark = docs.sparkSession
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             values, _, _, first = unit.read(*text_bytes(block.column(0)))
-            yield pa.RecordBatch.from_arrays([_signed(anchored_runs(values, first, unit, join=False)[2])], names=["key"])
-
-    shared = spark.sparkContext.broadcast(repeated_filter(docs.select("text").mapInArrow(keys, "key long")))
+            starts, counts, anchors = anchored_runs(values, first, unit, join=False)
+            new = np.ones(len(starts), dtype=bool)
+            new[1:] = (anchors[1:] != anchors[:-1]) | (starts[1:] != starts[:-1] + counts[:-1])
+            yield pa.RecordBatch.from_arrays([_signed(anchors), pa.array(counts + new * (unit.width - 1))],
+                                             names=["key", "units"])
+
+    counts = (docs.select("text").mapInArrow(keys, "key long, units long").groupBy("key")
+              .agg(F.count("*").alias("n"), F.sum("units").alias("units")))
+    repeated, frequent = key_filters(counts.where("n > 1"), F.lit(True), F.col("units") > BUCKET_UNITS)
+    shared, often = spark.sparkContext.broadcast(repeated), spark.sparkContext.broadcast(frequent)
+
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            values, _, _, first = unit.read(*text_bytes(block.column(0)))
+            starts, counts, anchors = anchored_runs(values, first, unit)
+            left = may_hold(often.value, anchors)
+            starts, units = starts[left], counts[left] + unit.width - 1
+            yield pa.RecordBatch.from_arrays([_signed(anchors[left]), _signed(run_hashes(values, starts, starts + units)),
+                                              pa.array(units)], names=["key", "content", "units"])
+
+    crowded = frequent
+    if frequent.any():
+        strings_of = docs.select("text").mapInArrow(lengths, "key long, content long, units long").distinct()
+        crowded = key_filter(strings_of.groupBy("key").agg(F.sum("units").alias("units"))
+                             .where(F.col("units") > BUCKET_UNITS))
+    apart = spark.sparkContext.broadcast(crowded)
+
+    def single_windows(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return at, run_hashes(values, at, at + unit.width)
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            values, _, _, first = unit.read(*text_bytes(block.column("text")))
+            starts, counts, anchors = anchored_runs(values, first, unit)
+            left = may_hold(apart.value, anchors)
+            at, hashes = single_windows(values, starts[left], counts[left])
+            text = np.searchsorted(first, at, side="right") - 1
+            yield pa.RecordBatch.from_arrays([_signed(hashes), block.column("id").take(pa.array(text))],
+                                             names=["key", "id"])
+
+    counted = None
+    if crowded.any():
+        path = scratch_path(spark, "windows")
+        (docs.select("id", "text").mapInArrow(windows, "key long, id long").groupBy("key")
+         .agg(F.count("*").alias("n"), F.min("id").alias("owner")).where("n > 1").select("key", "owner")
+         .write.parquet(path))
+        counted = spark.read.schema("key long, owner long").parquet(path)
+    again = None if counted is None else spark.sparkContext.broadcast(key_filter(counted))
+
+    def repeated_runs(values: np.ndarray, starts: np.ndarray,
+                      counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(first window, number of windows) of each run of counted windows, and the hashes of all these windows."""
+        at, hashes = single_windows(values, starts, counts)
+        found = may_hold(again.value, hashes)
+        at, hashes = at[found], hashes[found]
+        begins = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        return at[begins], np.diff(np.append(begins, len(at))), hashes
+
+    def run_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            values, _, _, first = unit.read(*text_bytes(block.column(0)))
+            starts, counts, anchors = anchored_runs(values, first, unit)
+            left = may_hold(apart.value, anchors)
+            starts, counts, hashes = repeated_runs(values, starts[left], counts[left])
+            contents, one = np.unique(run_hashes(values, starts, starts + counts + unit.width - 1), return_index=True)
+            cuts = np.append(0, np.cumsum(counts)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(cuts), _signed(hashes))
+            yield pa.RecordBatch.from_arrays([_signed(contents), lists.take(pa.array(one))], names=["content", "keys"])
 
     def strings(with_text: bool) -> DataFrame:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +212,14 @@ def repeated_ranges(docs: DataFrame, unit: Unit,
                 values, begin, end, first = unit.read(data, offsets)
                 starts, counts, anchors = anchored_runs(values, first, unit)
                 left = may_hold(shared.value, anchors)
+                if again is not None:
+                    alone = may_hold(apart.value, anchors)
+                    left &= ~alone
+                    more, lengths, _ = repeated_runs(values, starts[alone], counts[alone])
                 starts, counts, anchors = starts[left], counts[left], anchors[left]
+                if again is not None and not with_text:  # runs of counted windows are their own anchors
+                    starts, counts = np.append(starts, more), np.append(counts, lengths)
+                    anchors = np.append(anchors, run_hashes(values, more, more + lengths + unit.width - 1))
                 ends = starts + counts + unit.width - 1
                 text = np.searchsorted(first, starts, side="right") - 1
                 columns = [_signed(anchors), _signed(run_hashes(values, starts, ends)),
@@ -159,6 +245,15 @@ def repeated_ranges(docs: DataFrame, unit: Unit,
     found = (distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: compare(whole_groups(batches, "anchor", "string")),
         "anchor long, content long, first long, last long, owner long"))
+    if counted is not None:
+        # A passage gives the same run in every text, so its windows are looked up once, and joined to ranges again.
+        looked_up = (docs.select("text").mapInArrow(run_windows, "content long, keys array<long>")
+                     .groupBy("content").agg(F.first("keys").alias("keys"))
+                     .select("content", F.posexplode("keys").alias("at", "key")).join(counted, "key"))
+        before = F.row_number().over(Window.partitionBy("content", "owner").orderBy("at"))
+        found = found.union(looked_up.withColumn("range", F.col("at") - before).groupBy("content", "owner", "range")
+                            .agg(F.min("at").cast("long").alias("first"), (F.max("at") + 1).cast("long").alias("last"))
+                            .select("content", "content", "first", "last", "owner"))
     path = scratch_path(spark, "repeated")
     (strings(False).join(found, ["anchor", "content"])
      .select("id", "text_key", (F.col("start") + F.col("first")).alias("first"),
@@ -170,6 +265,14 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, payload: str) -> I
     """Regroup batches sorted by ``key`` so that each holds about ``CHUNK_BYTES`` of payload and whole keys only."""
     waiting: list[pa.RecordBatch] = []
     size = 0
+
+    def joined() -> pa.RecordBatch:
+        table = pa.Table.from_batches(waiting)
+        at = table.schema.get_field_index(payload)
+        # With 64-bit offsets the column stays in one piece, whatever its size.
+        table = table.set_column(at, payload, table.column(at).cast(pa.large_binary())).combine_chunks()
+        return pa.RecordBatch.from_arrays([column.chunk(0) for column in table.columns], names=table.column_names)
+
     for batch in blocks(batches, payload, CHUNK_BYTES // 4):
         keys = batch.column(key).to_numpy()
         if size >= CHUNK_BYTES:
@@ -178,12 +281,12 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, payload: str) -> I
             waiting.append(batch.slice(0, rest))
             if rest == len(keys):
                 continue
-            yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+            yield joined()
             waiting, size, batch = [], 0, batch.slice(rest)
         waiting.append(batch)
         size += text_bytes(batch.column(payload))[1][-1]
     if waiting:
-        yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+        yield joined()
 
 
 def ranges_of(marks: np.ndarray, wanted: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

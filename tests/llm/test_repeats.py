@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lapidary.llm import repeated_bytes, repeated_windows
+from lapidary.llm import anchors, repeated_bytes, repeated_windows
 
 
 def cover(n: int, starts: list[int], width: int) -> np.ndarray:
@@ -61,6 +62,42 @@ def test_repeated_strings(docs):
                    for r in found) == expected
 
 
+def test_repeats_around_crowded_anchors(odd_docs, monkeypatch):
+    monkeypatch.setattr(anchors, "BUCKET_UNITS", 400)
+    test_repeated_passages(odd_docs)
+    test_repeated_strings(odd_docs)
+
+
+def test_a_quoted_line_does_not_fill_a_bucket(spark):
+    # Made-up texts: one line of 100 bytes amid different letters in each.
+    rng = np.random.default_rng(8)
+    line = "All rights reserved; this made-up line stands in every text and is a hundred bytes long, no more.   "
+    letters = ["".join(map(chr, row)) for row in rng.integers(97, 123, (6000, 400))]
+    rows = [(i, text[:200] + line + text[200:]) for i, text in enumerate(letters)]
+    rows += [(6000, rows[5][1][100:400]), (6001, rows[6][1][:150])]
+
+    def compare(batches):
+        for batch in batches:
+            if sum(map(len, batch.column("string").to_pylist())) > 1.5 * anchors.BUCKET_UNITS:
+                raise ValueError("too many strings in one bucket")
+            yield from repeated_bytes._shared_strings(unit)(iter([batch]))
+
+    unit = anchors.Unit(False, 200, 64)
+    docs = spark.createDataFrame(rows, "id long, text string")
+    found = anchors.repeated_ranges(docs, unit, compare).collect()
+    gone = {i: set() for i in (5, 6000)}
+    for row in found:
+        gone[row.id].update(range(row["first"], row["last"]))
+    assert gone == {5: set(range(100, 400)), 6000: set(range(300))}
+
+
+def test_buckets_hold_every_string():
+    batches = [pa.RecordBatch.from_arrays([pa.array([1, 1]), pa.array([b"a", b"b"])], names=["anchor", "string"])] * 3
+    found = list(anchors.whole_groups(iter(batches), "anchor", "string"))
+    assert [batch.num_rows for batch in found] == [6]
+    assert found[0].schema.field("string").type == pa.large_binary()  # a column with 32-bit offsets splits at 2 GiB
+
+
 def test_suffix_array_matches_sorting():
     rng = np.random.default_rng(3)
     for _ in range(200):
