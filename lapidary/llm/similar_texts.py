@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from lapidary.llm.hashing import blocks, byte_values, mix, run_hashes, text_byte
 from lapidary.session import scratch_path
 from lapidary.sources.tables import read_table
 
+LONG_LIST = 4096  # so many sets are compared with as many others in one task
+SAMPLE_SETS = 32  # how many sets of a long list are read to learn what is common in it
 SCAN_COST = 4  # reading an inverted list costs about as much as emitting this many subsets
 
 
@@ -123,12 +126,34 @@ def sketch(shingles: np.ndarray) -> bytes:
     return found.tobytes()
 
 
-def _close_members(components: np.ndarray, sizes: np.ndarray, sketches: list[bytes],
-                   percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(member, members of other components that may be similar) within one list."""
+def rare_shingles(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The shingles, rare ones first, by which a set meets all similar ones; and how many of them it leads with.
+
+    All sets order their shingles alike. Two similar sets then have one of these in common, and the smaller
+    set leads with it (either does if they are equally large), since so few of its shingles are missing
+    in the other. Sets that share a template but have enough text of their own lead with none of the template.
+    """
+    n = len(shingles)
+    ordered = np.concatenate([shingles[~common], shingles[common]])
+    return ordered[:n + 1 + -percent * n // 100], n + 1 + -2 * percent * n // (100 + percent)
+
+
+def _close_members(components: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int,
+                   leads: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """(member, members of other components that may be similar) within one list.
+
+    With ``leads``, those members are compared with all the others, and nothing else is.
+    """
     cells = min(map(len, sketches))
     table = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, dtype=np.uint8).reshape(cells, -1), axis=1)
                       for x in sketches])
+    if leads is not None:
+        rest = np.flatnonzero(~leads)
+        for i in np.flatnonzero(leads).tolist():
+            others = rest[(components[rest] != components[i]) & (sizes[rest] >= sizes[i])]
+            apart = (table[others] != table[i]).sum(axis=1)
+            yield i, others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])]
+        return
     labels, which, members = np.unique(components, return_inverse=True, return_counts=True)
     place = np.empty(len(labels), dtype=np.int64)
     place[np.argsort(members, kind="stable")] = np.arange(len(labels))
@@ -139,6 +164,73 @@ def _close_members(components: np.ndarray, sizes: np.ndarray, sketches: list[byt
         yield i, others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])]
 
 
+def _rare_lists(crowd: DataFrame, percent: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Lists (key, set_id, component, leads) in which all similar sets of ``crowd`` from different components meet.
+
+    Each list has at most about ``LONG_LIST`` leading sets and as many others; a longer one is cut into blocks
+    of both, and every block of one side meets every block of the other.
+    """
+    spark = crowd.sparkSession
+    sample = F.pmod(F.xxhash64("set_id"), F.lit(max(1, LONG_LIST // SAMPLE_SETS))) == 0
+    common = spark.sparkContext.broadcast(key_filter(
+        crowd.where(sample).select(F.explode("shingles").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
+        .where(F.col("n") >= SAMPLE_SETS // 4)))
+
+    def rare(shared: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys, leads, rows = [], [], []
+                for row, values in enumerate(batch.column("shingles")):
+                    shingles = values.values.to_numpy().view(np.uint64)
+                    found, first = rare_shingles(shingles, may_hold(common.value, shingles), percent)
+                    leading = np.arange(len(found)) < first
+                    if shared is not None:
+                        left = may_hold(shared.value, found)
+                        found, leading = found[left], leading[left]
+                    keys.append(found.view(np.int64))
+                    leads.append(leading)
+                    rows.append(np.full(len(found), row))
+                if rows:
+                    of = pa.array(np.concatenate(rows))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(keys)), batch.column("set_id").take(of),
+                         batch.column("component").take(of), pa.array(np.concatenate(leads))],
+                        names=["key", "set_id", "component", "leads"])
+        return emit
+
+    schema = "key long, set_id long, component long, leads boolean"
+    shared = spark.sparkContext.broadcast(repeated_filter(crowd.mapInArrow(rare(None), schema).select("key")))
+    lists = stored(crowd.mapInArrow(rare(shared), schema), "rare-lists")
+
+    # The largest component of a list needs no comparison with itself: its leading sets meet the other sets
+    # only (side 1), while the leading sets of the others meet all (side 0).
+    own = lists.groupBy("key", "component").agg(F.count("*").alias("n"), F.count_if("leads").alias("leading"))
+    sums = (own.groupBy("key").agg(F.sum("n").alias("n"), F.sum("leading").alias("leading"),
+                                   F.max(F.struct("n", "leading", "component")).alias("most"))
+            .where("leading > 0 and n > most.n").withColumnsRenamed({"n": "all_n", "leading": "all_leading"}))
+    inside = F.col("component") == F.col("most.component")
+
+    def blocks_of(n: Column) -> Column:
+        return F.greatest(F.lit(1), F.ceil(n / LONG_LIST)).cast("int")
+
+    leading = [F.col("all_leading") - F.col("most.leading"), F.col("most.leading")]
+    others = [F.col("all_n"), F.col("all_n") - F.col("most.n")]
+    sides = []
+    for side in (0, 1):
+        for leads, wanted in ((True, F.col("leads") & (inside == F.lit(side == 1))),
+                              (False, F.lit(True) if side == 0 else ~inside)):
+            mine, theirs = (leading, others) if leads else (others, leading)
+            sides.append(F.when(wanted & (leading[side] > 0) & (others[side] > 0), F.struct(
+                F.lit(side).alias("side"), F.lit(leads).alias("leads"), blocks_of(mine[side]).alias("mine"),
+                blocks_of(theirs[side]).alias("theirs"))))
+    block = F.pmod(F.xxhash64("set_id"), F.col("as.mine")).cast("int")
+    return (lists.join(sums, "key").select("key", "set_id", "component", F.explode(F.array_compact(F.array(*sides))).alias("as"))
+            .select("*", F.explode(F.sequence(F.lit(0), F.col("as.theirs") - 1)).alias("other"))
+            .select(F.xxhash64("key", "as.side", F.when(F.col("as.leads"), block).otherwise(F.col("other")),
+                               F.when(F.col("as.leads"), F.col("other")).otherwise(block)).alias("key"),
+                    "set_id", "component", F.col("as.leads").alias("leads")))
+
+
 def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFrame:
     """Link the rows of ``docs`` (doc_id, text) that share at least ``percent`` % of their shingles.
 
@@ -214,9 +306,12 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
     # What is left are members of one list in different components. Their sketches are compared list by
     # list, which can't rule out a similar pair, and the few pairs that pass are compared exactly.
     labelled = (lists.join(components, lists.set_id == components.node, "left")
-                .select("key", "set_id", F.coalesce("component", "set_id").alias("component")))
+                .select("key", "n", "set_id", F.coalesce("component", "set_id").alias("component")))
     mixed = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("key"))
+    long = stored(labelled.where(F.col("n") > LONG_LIST).groupBy("key", "component").agg(F.count("*").alias("n"))
+                  .groupBy("key").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
+                  .where((F.col("n") - F.col("most")) * F.col("n") > LONG_LIST ** 2).select("key"), "long-lists")
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,17 +326,30 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
                                            for name in ("key", "set_id", "component", "size"))
             cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1])).tolist()
             for begin, end in zip(cuts, [*cuts[1:], len(key)], strict=True):
+                leads = (batch.column("leads").to_numpy(zero_copy_only=False)[begin:end]
+                         if "leads" in batch.schema.names else None)
                 found = _close_members(components[begin:end], sizes[begin:end],
-                                       batch.column("sketch").slice(begin, end - begin).to_pylist(), percent)
+                                       batch.column("sketch").slice(begin, end - begin).to_pylist(), percent, leads)
                 for i, others in found:
                     if len(others):
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(others), ids[begin + i])),
                                                           pa.array(ids[begin + others])], names=["a", "b"])
 
-    pairs = stored(labelled.join(mixed, "key", "left_semi")
-             .join(sets.mapInArrow(sketches, "set_id long, size long, sketch binary"), "set_id")
-             .repartition("key").sortWithinPartitions("key").mapInArrow(close_pairs, LINK)
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
+    def close(rows: DataFrame) -> DataFrame:
+        return (rows.join(sets.mapInArrow(sketches, "set_id long, size long, sketch binary"), "set_id")
+                .repartition("key").sortWithinPartitions("key").mapInArrow(close_pairs, LINK))
+
+    # A list that is long and mixed comes from a template that its texts share. Its sets meet again in the
+    # lists of their rare shingles, which are short unless the texts really are near one another.
+    near = labelled.drop("n").join(mixed, "key", "left_semi")
+    if long.isEmpty():
+        near = close(near)
+    else:
+        crowd = stored(labelled.join(long, "key", "left_semi").select("set_id", "component").distinct()
+                       .join(sets.select("set_id", "shingles"), "set_id"), "crowd")
+        near = close(near.join(long, "key", "left_anti")).union(close(_rare_lists(crowd, percent, stored)))
+
+    pairs = stored(near.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
     in_pairs = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     left = stored(sets.select("set_id", "shingles").join(stored(in_pairs, "in-pairs"), "set_id", "left_semi"), "left")
     one, two = (left.select(F.col("set_id").alias(name), F.col("shingles").alias(f"of_{name}")) for name in "ab")

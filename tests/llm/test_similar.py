@@ -47,6 +47,41 @@ def test_groups(request, name, length, percent):
     assert Counter(map(tuple, found)) == groups_by_brute_force(rows, length, percent)
 
 
+@pytest.mark.parametrize("longest", [2, 12])
+def test_groups_within_long_lists(spark, monkeypatch, longest):
+    # Made-up texts: most of each is one template; some are near copies of one another or of the template.
+    monkeypatch.setattr(similar_texts, "LONG_LIST", longest)
+    monkeypatch.setattr(similar_texts, "SAMPLE_SETS", 4)
+    rng = random.Random(12)
+    template = [f"t{i}" for i in range(200)]
+    texts = [[*template, *(f"w{rng.random()}" for _ in range(rng.randint(0, 70)))] for _ in range(60)]
+    texts += [[*text[:-3], "end"] for text in texts[:20]] + [template[:n] for n in (170, 180, 199)]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    found = similar_texts.group_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, found)) == groups_by_brute_force(rows, 4, 85)
+
+
+def test_rare_shingles_of_similar_sets_meet():
+    rng = np.random.default_rng(14)
+    template = np.unique(rng.integers(1, 1 << 63, 300, dtype=np.uint64))
+    for percent in (80, 85):
+        for _ in range(300):
+            n = rng.integers(1, 300)
+            one, two = (np.unique(np.append(template[:n - rng.integers(0, n // 9 + 1)],
+                                            rng.integers(1, 1 << 63, rng.integers(0, n // 9 + 1), dtype=np.uint64)))
+                        for _ in range(2))
+            small, large = sorted((one, two), key=len)
+            common = len(np.intersect1d(one, two))
+            if common and 100 * common >= percent * (len(one) + len(two) - common):
+                leading, first = similar_texts.rare_shingles(small, np.isin(small, template), percent)
+                met, _ = similar_texts.rare_shingles(large, np.isin(large, template), percent)
+                assert len(np.intersect1d(leading[:first], met))
+    # Texts that are a template and a fifth of their own don't meet in the template.
+    own = np.unique(np.append(template[:240], rng.integers(1, 1 << 63, 60, dtype=np.uint64)))
+    leading, first = similar_texts.rare_shingles(own, np.isin(own, template), 85)
+    assert first > 0 and not np.isin(leading[:first], template).any()
+
+
 def test_similar_sets_share_a_key():
     rng = np.random.default_rng(4)
     for percent in (80, 85):
