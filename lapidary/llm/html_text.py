@@ -16,7 +16,11 @@ from lapidary.llm.hashing import blocks
 from lapidary.sources.tables import read_table
 
 # Elements whose content is never text of the page.
-SKIPPED = "head script style noscript template iframe svg form button select textarea object canvas audio video math"
+SKIPPED = frozenset("title noscript template iframe svg button select textarea object canvas audio video math".split())
+# Of these, the ones that a main element can't be part of: it ends them if their end tag is missing.
+UNCLOSED = SKIPPED - {"noscript", "template"}
+# Elements that end a drawing or a formula whose end tag is missing.
+BREAKOUT = frozenset("article blockquote body div dl h1 h2 h3 h4 h5 h6 main ol p pre section table ul".split())
 # Elements that stay within a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
@@ -29,12 +33,17 @@ SIDE_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrum
                        "navigation newsletter notice popup promo promoted recommended related share sharing sidebar "
                        "signup social sponsor sponsored subscribe toolbar widget".split())
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + SKIPPED.replace(" ", "|") + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*(?:(?<=/)>|(?<!/)>.*?(?:</\1\s*>|\Z))"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-z][^>]*>""", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _LETTERS = re.compile(r"[a-z]+")
 
 
+# Elements without content or end tag.
+VOID = frozenset("area base col embed hr input link meta param source track".split())
+DROPPED = -2  # the place of what is no text of the page
+
+
 class Block(NamedTuple):
     text: str
     words: int
@@ -50,17 +59,21 @@ def text_blocks(page: str) -> list[Block]:
     open_elements: list[tuple[str, int]] = []
     in_link = False
 
+    def skipped() -> bool:
+        return bool(open_elements) and open_elements[-1][1] == DROPPED
+
     def close_block() -> None:
         words = html.unescape("".join(parts)).split()
         if words:
             links = len(html.unescape("".join(linked)).split())
-            places = [place for _, place in open_elements]
-            found.append(Block(" ".join(words), len(words), min(1.0, links / len(words)),
-                               -1 if -1 in places else max(places, default=0)))
+            place = open_elements[-1][1] if open_elements else 0
+            found.append(Block(" ".join(words), len(words), min(1.0, links / len(words)), place))
         parts.clear()
         linked.clear()
 
     def add(text: str) -> None:
+        if skipped():
+            return
         parts.append(text)
         if in_link:
             linked.append(text)
@@ -83,6 +96,13 @@ def text_blocks(page: str) -> list[Block]:
             continue
         close_block()
         in_link = False
+        if not token[2] and skipped():
+            for i, (around, place) in enumerate(open_elements):
+                if place == DROPPED:  # the element that began it
+                    if (name == "body" or name in MAIN_ELEMENTS and around in UNCLOSED
+                            or name in BREAKOUT and around in ("svg", "math") and i == len(open_elements) - 1):
+                        del open_elements[i:]
+                    break
         if name == "p":
             continue
         if token[2]:
@@ -91,21 +111,27 @@ def text_blocks(page: str) -> list[Block]:
                     del open_elements[i:]
                     break
         elif not token[4].endswith("/"):
-            open_elements.append((name, _place(name, token[4], open_elements)))
+            if name not in VOID:
+                open_elements.append((name, _place(name, token[4], open_elements[-1][1] if open_elements else 0)))
     add(page[at:])
     close_block()
     return found
 
 
-def _place(name: str, attributes: str, around: list[tuple[str, int]]) -> int:
+def _place(name: str, attributes: str, around: int) -> int:
+    """The place of text in an element, given the place of the element itself."""
+    if around == DROPPED or name in SKIPPED:
+        return DROPPED
     if name in MAIN_ELEMENTS:
-        return 1
+        return 1 if around >= 0 else around
     if name in ("html", "body"):
         return 0
-    if name in SIDE_ELEMENTS or name == "header" and not any(place == 1 for _, place in around):
+    if around < 0 or name in SIDE_ELEMENTS or name == "header" and around != 1:
         return -1
     names = _LETTERS.findall(" ".join(_NAMES.findall(attributes)).lower()) if attributes else ()
-    return -1 if not SIDE_NAMES.isdisjoint(names) else 0
+    if not SIDE_NAMES.isdisjoint(names):
+        return -1
+    return 0 if name == "form" else around  # a form may hold a page's whole text or a few fields
 
 
 # Labelled text blocks: place; words and link density of the block, of the one before and of the one

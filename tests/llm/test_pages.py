@@ -26,6 +26,25 @@ def test_main_text_of_a_page():
     assert html_text.main_text(PAGE, tree) == "A & B\nFirst paragraph with bold words and a link.\nShort.\n1 < 2 é"
 
 
+LONG = "This made-up paragraph has as many words as a usual one in a longer text about nothing in particular " * 3
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=x><body><article><p>{}</p></article></body></html>",
+    "<head><title>T<body><article><p>{}</p></article>",
+    "<body><svg class=x/><article><p>{}</p></article><svg><text>no</text></svg></body>",
+    "<body><svg><text>no</text><path/></svg><script src='x'/><div><p>{}</p></div>",
+    "<body><div><button>no</div><article><p>{}</p></article><button>no</button>",
+    "<body><select><option>no<main><p>{}</p></main>",
+    "<body><form action=x><input type=hidden><div><p>{}</p></div><select><option>no</option></select></form>",
+    "<body><main><form><p>{}</p><button>no</button></form></main>",
+])
+def test_text_after_unclosed_elements_and_in_forms(page):
+    table = np.array(html_text.LABELLED_BLOCKS, dtype=float)
+    tree = html_text.train_tree(table[:, :-1], table[:, -1])
+    assert html_text.main_text(page.format(LONG), tree) == LONG.strip()
+
+
 def test_tree_on_held_out_blocks():
     table = np.array(html_text.LABELLED_BLOCKS, dtype=float)
     right = 0
