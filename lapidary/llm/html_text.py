@@ -32,6 +32,11 @@ SIDE_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrum
                        "contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar "
                        "navigation newsletter notice popup promo promoted recommended related share sharing sidebar "
                        "signup social sponsor sponsored subscribe toolbar widget".split())
+# Of these, the ones whose parts hold articles that aren't the page's own.
+LISTING_NAMES = frozenset("ad ads advert advertisement advertising comment comments disqus promo promoted recommended "
+                          "related sponsor sponsored".split())
+# A name that begins like this describes the page's layout: has-sidebar, content-sidebar-wrap.
+LAYOUT_WORDS = frozenset(["content", "has", "layout", "no", "with", "without"])
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*(?:(?<=/)>|(?<!/)>.*?(?:</\1\s*>|\Z))"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-z][^>]*>""", re.I | re.S)
@@ -42,6 +47,7 @@ _LETTERS = re.compile(r"[a-z]+")
 # Elements without content or end tag.
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 DROPPED = -2  # the place of what is no text of the page
+NAMED_SIDE = -3  # the place of a side part by its name alone: an article inside it is one all the same
 
 
 class Block(NamedTuple):
@@ -67,7 +73,7 @@ def text_blocks(page: str) -> list[Block]:
         if words:
             links = len(html.unescape("".join(linked)).split())
             place = open_elements[-1][1] if open_elements else 0
-            found.append(Block(" ".join(words), len(words), min(1.0, links / len(words)), place))
+            found.append(Block(" ".join(words), len(words), min(1.0, links / len(words)), max(place, -1)))
         parts.clear()
         linked.clear()
 
@@ -123,14 +129,19 @@ def _place(name: str, attributes: str, around: int) -> int:
     if around == DROPPED or name in SKIPPED:
         return DROPPED
     if name in MAIN_ELEMENTS:
-        return 1 if around >= 0 else around
+        return 1 if around >= 0 or around == NAMED_SIDE else around
     if name in ("html", "body"):
         return 0
-    if around < 0 or name in SIDE_ELEMENTS or name == "header" and around != 1:
-        return -1
-    names = _LETTERS.findall(" ".join(_NAMES.findall(attributes)).lower()) if attributes else ()
-    if not SIDE_NAMES.isdisjoint(names):
+    if around == -1 or name in SIDE_ELEMENTS or name == "header" and around != 1:
         return -1
+    values = " ".join(_NAMES.findall(attributes)).lower().replace('"', " ").replace("'", " ") if attributes else ""
+    words = [_LETTERS.findall(value) for value in values.split()]
+    names = SIDE_NAMES.intersection(word for name_words in words if not LAYOUT_WORDS.intersection(name_words[:1])
+                                    for word in name_words)
+    if names:
+        return NAMED_SIDE if LISTING_NAMES.isdisjoint(names) else -1
+    if around == NAMED_SIDE:
+        return around
     return 0 if name == "form" else around  # a form may hold a page's whole text or a few fields
 
 

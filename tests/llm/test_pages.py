@@ -45,6 +45,21 @@ def test_text_after_unclosed_elements_and_in_forms(page):
     assert html_text.main_text(page.format(LONG), tree) == LONG.strip()
 
 
+@pytest.mark.parametrize(("page", "kept"), [
+    ('<div class="content-sidebar-wrap"><article><p>{}</p></article></div>', True),
+    ('<div class="site has-sidebar"><div><p>{}</p></div></div>', True),
+    ('<div id="header"><div><main><p>{}</p></main></div></div>', True),
+    ('<div class="sidebar"><div><p>{}</p></div></div>', False),
+    ('<div class="site-footer"><p>{}</p></div>', False),
+    ('<div class="related-posts"><article><p>{}</p></article></div>', False),
+    ('<aside><article><p>{}</p></article></aside>', False),
+])
+def test_articles_inside_named_wrappers(page, kept):
+    table = np.array(html_text.LABELLED_BLOCKS, dtype=float)
+    tree = html_text.train_tree(table[:, :-1], table[:, -1])
+    assert html_text.main_text(page.format(LONG), tree) == (LONG.strip() if kept else "")
+
+
 def test_tree_on_held_out_blocks():
     table = np.array(html_text.LABELLED_BLOCKS, dtype=float)
     right = 0
