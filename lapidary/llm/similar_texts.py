@@ -126,6 +126,14 @@ def sketch(shingles: np.ndarray) -> bytes:
     return found.tobytes()
 
 
+def may_be_similar(size_a: int, sketch_a: bytes, size_b: int, sketch_b: bytes, percent: int) -> bool:
+    """Whether the sketches leave it open that two sets are similar."""
+    cells = min(len(sketch_a), len(sketch_b))
+    one, two = (np.bitwise_xor.reduce(np.frombuffer(x, dtype=np.uint8).reshape(cells, -1), axis=1)
+                for x in (sketch_a, sketch_b))
+    return (100 + percent) * int((one != two).sum()) <= (100 - percent) * (size_a + size_b)
+
+
 def rare_shingles(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The shingles, rare ones first, by which a set meets all similar ones; and how many of them it leads with.
 
@@ -278,29 +286,60 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
                .where("n > 1").groupBy("n", "who", "check").agg(F.min("key").alias("key")).select("key", "n"))
     lists = stored(members.join(several, "key"), "lists")
 
+    def among(ids: DataFrame, names: list[str], columns: Callable[[np.ndarray, list[np.ndarray]], list]) -> DataFrame:
+        """set_id and more columns for the sets in ``ids``, made from the texts once more."""
+        ids = ids.select("set_id").distinct()
+        wanted = spark.sparkContext.broadcast(key_filter(ids.select(F.col("set_id").alias("key"))))
+
+        def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches, "text"):
+                sets = shingle_sets(block.column("text"), length)
+                set_ids = _set_ids(sets)
+                found = np.flatnonzero(may_hold(wanted.value, set_ids.view(np.uint64)))
+                if len(found):
+                    yield pa.RecordBatch.from_arrays(columns(set_ids[found], [sets[i] for i in found]),
+                                                     names=[name.split()[0] for name in names])
+
+        return (docs.select("text").mapInArrow(contents, ", ".join(names)).dropDuplicates(["set_id"])
+                .join(ids, "set_id", "left_semi"))
+
+    def shingles_of(ids: DataFrame) -> DataFrame:
+        return among(ids, ["set_id long", "shingles array<long>"],
+                     lambda set_ids, sets: [pa.array(set_ids), lists_of(sets)])
+
+    def similar_pairs(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs (a, b) that are similar by their shingles."""
+        if pairs.isEmpty():
+            return pairs
+        ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), f"{name}-ids")
+        sets = stored(shingles_of(ids), f"{name}-sets")
+        one, two = (sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
+        return pairs.join(one, "a").join(two, "b").where(_similar(percent)).select("a", "b")
+
     # Each set is first compared with one other, the set that meets most others in their common lists: in a
     # group of near copies that is the text they come from, and most of the group joins at once.
     met = lists.groupBy("set_id").agg(F.sum("n").alias("met"))
     hubs = lists.join(met, "set_id").groupBy("key").agg(F.max(F.struct("met", "set_id")).alias("hub"))
     hub_of = stored(lists.join(hubs, "key").groupBy("set_id").agg(F.max("hub").alias("hub"))
                     .select("set_id", F.col("hub.set_id").alias("hub")), "hubs")
-    wanted = spark.sparkContext.broadcast(key_filter(hub_of.select(F.col("set_id").alias("key"))))
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
-            sets = shingle_sets(block.column("text"), length)
-            ids = _set_ids(sets)
-            found = np.flatnonzero(may_hold(wanted.value, ids.view(np.uint64)))
-            if len(found):
-                yield pa.RecordBatch.from_arrays([pa.array(ids[found]), lists_of([sets[i] for i in found])],
-                                                 names=["set_id", "shingles"])
-
-    is_hub = hub_of.select(F.col("hub").alias("set_id"), F.lit(True).alias("is_hub")).distinct()
-    sets = stored(docs.select("text").mapInArrow(contents, "set_id long, shingles array<long>")
-                  .dropDuplicates(["set_id"]).join(hub_of, "set_id").join(is_hub, "set_id", "left"), "sets")
-    one = sets.where("hub != set_id").select(F.col("set_id").alias("a"), "hub", F.col("shingles").alias("of_a"))
-    two = sets.where("is_hub").select(F.col("set_id").alias("hub"), F.col("shingles").alias("of_b"))
-    links = stored(one.join(two, "hub").where(_similar(percent)).select("a", F.col("hub").alias("b")), "links")
+    # Only sketches travel until a pair has passed by them, which every similar one does.
+    sketched = stored(among(hub_of, ["set_id long", "size long", "sketch binary"], lambda set_ids, sets: [
+        pa.array(set_ids), pa.array([len(x) for x in sets], pa.int64()), pa.array(map(sketch, sets), pa.binary())]),
+        "sketches")
+
+    def near_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [zip(batch.column(f"size_{side}").to_pylist(), batch.column(f"sketch_{side}").to_pylist(), strict=True)
+                     for side in "ab"]
+            near = pa.array([may_be_similar(*one, *two, percent) for one, two in zip(*sides, strict=True)], pa.bool_())
+            yield batch.select(["a", "b"]).filter(near)
+
+    one, two = (sketched.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"),
+                                F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
+    near = (hub_of.where("hub != set_id").withColumnsRenamed({"set_id": "a", "hub": "b"}).join(one, "a").join(two, "b")
+            .mapInArrow(near_hub, LINK))
+    links = stored(similar_pairs(stored(near, "near-hubs"), "hub"), "links")
     components = connected_components(links)
 
     # What is left are members of one list in different components. Their sketches are compared list by
@@ -313,13 +352,6 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
                   .groupBy("key").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
                   .where((F.col("n") - F.col("most")) * F.col("n") > LONG_LIST ** 2).select("key"), "long-lists")
 
-    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            arrays = [np.array(x, dtype=np.int64).view(np.uint64) for x in batch.column("shingles").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set_id"), pa.array([len(x) for x in arrays], pa.int64()),
-                 pa.array(map(sketch, arrays), pa.binary())], names=["set_id", "size", "sketch"])
-
     def close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "key", "sketch"):
             key, ids, components, sizes = (batch.column(name).to_numpy()
@@ -336,8 +368,8 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
                                                           pa.array(ids[begin + others])], names=["a", "b"])
 
     def close(rows: DataFrame) -> DataFrame:
-        return (rows.join(sets.mapInArrow(sketches, "set_id long, size long, sketch binary"), "set_id")
-                .repartition("key").sortWithinPartitions("key").mapInArrow(close_pairs, LINK))
+        return (rows.join(sketched, "set_id").repartition("key").sortWithinPartitions("key")
+                .mapInArrow(close_pairs, LINK))
 
     # A list that is long and mixed comes from a template that its texts share. Its sets meet again in the
     # lists of their rare shingles, which are short unless the texts really are near one another.
@@ -345,16 +377,12 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
     if long.isEmpty():
         near = close(near)
     else:
-        crowd = stored(labelled.join(long, "key", "left_semi").select("set_id", "component").distinct()
-                       .join(sets.select("set_id", "shingles"), "set_id"), "crowd")
+        crowded = stored(labelled.join(long, "key", "left_semi").select("set_id", "component").distinct(), "crowded")
+        crowd = stored(crowded.join(shingles_of(crowded), "set_id"), "crowd")
         near = close(near.join(long, "key", "left_anti")).union(close(_rare_lists(crowd, percent, stored)))
 
     pairs = stored(near.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
-    in_pairs = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    left = stored(sets.select("set_id", "shingles").join(stored(in_pairs, "in-pairs"), "set_id", "left_semi"), "left")
-    one, two = (left.select(F.col("set_id").alias(name), F.col("shingles").alias(f"of_{name}")) for name in "ab")
-    more = pairs.join(one, "a").join(two, "b").where(_similar(percent)).select("a", "b")
-    components = connected_components(links.union(more))
+    components = connected_components(links.union(similar_pairs(pairs, "pair")))
 
     grouped = (read.select("doc_id", "set_id", "n_shingles").join(components, F.col("set_id") == F.col("node"), "left")
                .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")))
