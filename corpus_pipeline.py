@@ -16,9 +16,15 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
 
+def _set_aside(docs: DataFrame, taken: list[str]) -> DataFrame:
+    """The documents with those columns renamed whose names an operator needs for its own."""
+    return docs.toDF(*(f"own {name}" if name.lower() in taken else name for name in docs.columns))
+
+
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule."""
-    return quality.judge_documents(docs).where("kept").select(docs.columns)
+    own = _set_aside(docs, [*quality.STATISTICS, "base_failed", "kept"])
+    return quality.judge_documents(own).where("kept").select(own.columns).toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,20 +36,34 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles: the one with the smallest id.
 
-    Documents without an id are all kept.
+    Documents are told apart by text and id, so ids may repeat or be missing. Those without a word are all kept.
     """
-    groups = similar_texts.group_similar(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    path = scratch_path(spark, "near-copies")
-    dropped.write.parquet(path)  # written, so that Spark knows its size when it joins the documents
-    return docs.join(spark.read.schema("doc_id long").parquet(path), "doc_id", "left_anti").select(docs.columns)
+    def stored(found: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        found.write.parquet(path)  # written, so that Spark knows its size when it joins the documents
+        return spark.read.schema(found.schema).parquet(path)
+
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"))
+    texts = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("doc_id"), "text")
+    groups = stored(similar_texts.group_similar(texts, SHINGLE_WORDS, SIMILAR_PERCENT).where("n_shingles > 0"), "near-copies")
+    several = groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1").select("component_id")
+    members = stored(groups.join(several, "component_id").select(F.col("doc_id").alias("key"), "component_id").distinct(),
+                     "near-copy-groups")
+    doc_id = F.col("document.doc_id")
+    first = (rows.select("key", F.struct(doc_id.isNull().alias("missing"), doc_id.alias("doc_id"), "key").alias("place"))
+             .join(members, "key").groupBy("component_id").agg(F.min("place").alias("place")))
+    first = stored(first.select("place.key", F.col("place.doc_id").alias("first_id"), "component_id"), "near-copies-kept")
+    kept = (rows.join(first, "key").where(doc_id.eqNullSafe(F.col("first_id")))
+            .dropDuplicates(["component_id"]).select("document.*"))
+    return rows.join(members, "key", "left_anti").select("document.*").union(kept)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of fifty words or more that an earlier document has; drop documents left without a word."""
-    cleaned = repeated_windows.remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
+    own = _set_aside(docs, ["n_words", "n_removed"])
+    cleaned = repeated_windows.remove_repeated_passages(own).where("n_removed = 0 or n_removed < n_words")
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", length.cast("long")).select(docs.columns)
+    return cleaned.withColumn("n_chars", length.cast("long")).select(own.columns).toDF(*docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
