@@ -257,8 +257,9 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
     def all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             found = [keys.of_set(x) for x in shingle_sets(block.column(0), length) if len(x)]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["key"])
+            if found:  # 48 bits tell keys apart well enough for a filter, and travel in less space
+                short = np.concatenate(found) & np.uint64((1 << 48) - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(short.view(np.int64))], names=["key"])
 
     shared = spark.sparkContext.broadcast(repeated_filter(docs.select("text").mapInArrow(all_keys, "key long")))
 
@@ -316,15 +317,16 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
         one, two = (sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
         return pairs.join(one, "a").join(two, "b").where(_similar(percent)).select("a", "b")
 
-    # Each set is first compared with one other, the set that meets most others in their common lists: in a
-    # group of near copies that is the text they come from, and most of the group joins at once.
+    # Each set is first compared with one other. Every list names the member that meets most others, and a set
+    # takes the one that most of its lists name: among near copies that is the text they come from.
     met = lists.groupBy("set_id").agg(F.sum("n").alias("met"))
-    hubs = lists.join(met, "set_id").groupBy("key").agg(F.max(F.struct("met", "set_id")).alias("hub"))
-    hub_of = stored(lists.join(hubs, "key").groupBy("set_id").agg(F.max("hub").alias("hub"))
-                    .select("set_id", F.col("hub.set_id").alias("hub")), "hubs")
+    named = lists.join(met, "set_id").groupBy("key").agg(F.max(F.struct("met", "set_id")).alias("hub"))
+    hub_of = stored(lists.join(named, "key").where("hub.set_id != set_id").groupBy("set_id", "hub")
+                    .agg(F.count("*").alias("lists")).groupBy("set_id").agg(F.max(F.struct("lists", "hub")).alias("most"))
+                    .select("set_id", F.col("most.hub.set_id").alias("hub")), "hubs")
 
     # Only sketches travel until a pair has passed by them, which every similar one does.
-    sketched = stored(among(hub_of, ["set_id long", "size long", "sketch binary"], lambda set_ids, sets: [
+    sketched = stored(among(lists, ["set_id long", "size long", "sketch binary"], lambda set_ids, sets: [
         pa.array(set_ids), pa.array([len(x) for x in sets], pa.int64()), pa.array(map(sketch, sets), pa.binary())]),
         "sketches")
 
@@ -337,7 +339,8 @@ def group_similar(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFr
 
     one, two = (sketched.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"),
                                 F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
-    near = (hub_of.where("hub != set_id").withColumnsRenamed({"set_id": "a", "hub": "b"}).join(one, "a").join(two, "b")
+    near = (hub_of.select(F.greatest("set_id", "hub").alias("a"), F.least("set_id", "hub").alias("b")).distinct()
+            .join(one, "a").join(two, "b")
             .mapInArrow(near_hub, LINK))
     links = stored(similar_pairs(stored(near, "near-hubs"), "hub"), "links")
     components = connected_components(links)
