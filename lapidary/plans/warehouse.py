@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapidary import session
+from lapidary.operators import ingest
 from lapidary.operators import warehouse as W
+from lapidary.operators.model_store import ModelStore, as_history
 from lapidary.sources import tables
 
 
@@ -98,6 +100,17 @@ def warehouse_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.all_orphans(write_model(spark, tables_dir, session.scratch_path(spark, "checked-model")))
 
 
+def warehouse_incremental_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extend the relational model of the stored history by the topic's events; the dimension values that are new.
+
+    The model lies in ``out_dir`` (a fresh folder by default). Events and keys that it holds are left as
+    they are, so a rerun over the same folder adds nothing and returns no rows.
+    """
+    store = ModelStore(spark, out_dir or session.scratch_path(spark, "warehouse"))
+    store.add(_events(spark, tables_dir))
+    return store.new_values(store.add(as_history(ingest.parsed_events(tables.read_messages(spark, tables_dir)))))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the tables registered as views under their own names,
 # for the tables whose values are fixed (surrogate key values are open).

@@ -155,13 +155,32 @@ def test_profile_store_compaction_keeps_profiles(spark, small, scratch):
     assert after == before
 
 
-def test_updating_counts_end_at_the_final_counts(spark, odd, scratch):
-    counts = A.window_counts(tables.stream_table(spark, odd, "messages", tables.MESSAGE_SCHEMA))
-    A.start_updating_counts(counts, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
-    got = sorted((r.window.start, r.events) for r in A.latest_counts(spark, f"{scratch}/out").collect())
-    want = sorted((dt.datetime.strptime(r.timestamp, "%Y-%m-%dT%H:%M:%S"), r.data)
-                  for r in streams.window_event_counts(spark, odd).collect())
-    assert got == want
+def test_window_counts_grow_with_late_rows(spark, scratch, tmp_path):
+    # Made-up events at these seconds, one landing file per run of the stream.
+    seen, seq = [], 0
+    for i, seconds in enumerate([(10, 50), (49.5, 50, 61), (30,), (300,), (40,)]):
+        rows = []
+        for second in seconds:
+            seq += 1
+            at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
+            rows.append({"seq": seq, "message_id": str(seq), "ordering_key": None, "publish_ts": at, "delivery_ts": at,
+                         "data": b"{}"})
+        pq.write_table(pa.Table.from_pylist(rows), f"{tmp_path}/messages-{i}.parquet")
+        found = streams.window_event_counts(spark, str(tmp_path), f"{scratch}/counts").collect()
+        seen.append([r.data for r in sorted(found)])
+    # A row half a second late counts; one behind the watermark doesn't.
+    assert seen == [[2], [4, 1], [4, 1], [4, 1, 1], [4, 1, 1]]
+
+
+def test_collection_counts_match_the_messages(spark, odd):
+    want = {}
+    for r in brute.distinct_messages(odd):
+        obj = brute.parse(r["data"])[1]
+        if obj is not None:
+            kind = obj.get("collection")
+            key = r["publish_ts"].replace(second=0, microsecond=0, tzinfo=None), kind if isinstance(kind, str) else None
+            want[key] = want.get(key, 0) + 1
+    assert {(r.window_start, r.collection): r.events for r in streams.stream_collection_counts(spark, odd).collect()} == want
 
 
 def test_ingest_fails_before_start_without_lookups(spark, small, scratch):
