@@ -1,22 +1,31 @@
-"""A device profile store on plain files: stored profiles plus a log of replacements.
-
-The store is the stored profile table (the base) plus a log folder with one
-``batch=<id>`` partition per micro-batch. A batch writes the full replacement
-profile of every device it touched, marked ``insert`` (device unseen so far)
-or ``update``. Rewriting a batch replaces only its own partition, so a
-retried micro-batch changes nothing. Readers take each device's newest
-version; devices only in the base pool all their stored rows.
+"""A device profile store on plain files, in buckets of devices.
+
+Every device belongs to one bucket, by a hash of its id. A micro-batch writes the full replacement
+profile of every device it touched to ``log/batch=<id>/bucket=<b>``, marked ``insert`` (device unseen
+so far) or ``update``. The stored profile table (the base) is dealt into buckets once, before the first
+batch. When a bucket has gathered some batches, its profiles are folded into a snapshot, while the
+stream goes on: a batch then reads the newest snapshots and the few batches after them, of its own
+devices' buckets only, however long the stream has run.
+
+A batch that runs again after a failure replaces its own folders and reads only what came before it,
+so nothing changes. Snapshots count once their marker in ``finished`` is written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapidary.operators import profiles as P
 from lapidary.sources.tables import read_written
 
+BUCKETS = 16  # a large store needs more: each should fit one task
+FOLD_AFTER = 16  # batches that a bucket gathers before it is folded
+BASE = -1  # the batch number of the stored profiles
+
 ACTIVITY = T.StructType([
     T.StructField("time_stamp", T.LongType()),
     T.StructField("seq", T.LongType()),
@@ -29,38 +38,94 @@ LOG_SCHEMA = T.StructType([
     T.StructField("activities", T.ArrayType(ACTIVITY)),
     T.StructField("batch", T.LongType()),
 ])
+PROFILE = T.StructType([LOG_SCHEMA["device_id"], LOG_SCHEMA["activities"], LOG_SCHEMA["batch"]])
+FINISHED = "bucket int, buckets int, batch long"
+COLUMNS = ["device_id", "time_stamp", "seq", "country", "payload"]
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("device_id").agg(F.max_by("activities", "batch").alias("activities"))
 
 
 class ProfileStore:
-    def __init__(self, spark: SparkSession, base: DataFrame, log_dir: str):
-        self.spark = spark
-        self.base = base
+    """The profiles of ``base`` and what micro-batches made of them, under ``log_dir``.
+
+    ``buckets`` and ``fold_after`` hold for a new store; an existing one keeps its number of buckets.
+    """
+
+    def __init__(self, spark: SparkSession, base: DataFrame, log_dir: str, buckets: int = BUCKETS,
+                 fold_after: int = FOLD_AFTER):
+        self.spark, self.base, self.fold_after = spark, base, fold_after
         self.log_dir = log_dir.rstrip("/")
+        finished = read_written(spark, f"{self.log_dir}/finished", FINISHED).collect()
+        self.buckets = finished[0].buckets if finished else buckets
+        self.dealt = bool(finished)  # whether the base lies in buckets yet
+        # For each bucket the batches that have a snapshot of it, and those that changed it.
+        self.snapshots: dict[int, set[int]] = defaultdict(set)
+        self.changed: dict[int, set[int]] = defaultdict(set)
+        for row in finished:
+            self.snapshots[row.bucket].add(row.batch)
+        logged = read_written(spark, f"{self.log_dir}/log", "device_id string, batch long, bucket int")
+        for row in logged.select("batch", "bucket").distinct().collect():
+            self.changed[row.bucket].add(row.batch)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("device_id"), F.lit(self.buckets)).cast("int").alias("bucket")
 
     def log(self) -> DataFrame:
         """All committed replacement rows (empty before the first batch)."""
-        return read_written(self.spark, self.log_dir, LOG_SCHEMA)
-
-    def known(self, devices: DataFrame, before_batch: int) -> DataFrame:
-        """Those of ``devices`` with a stored profile, even one without activities."""
-        logged = self.log().where(F.col("batch") < before_batch)
-        ids = self.base.select("device_id").union(logged.select("device_id"))
-        return devices.join(ids, "device_id", "left_semi")
+        return read_written(self.spark, f"{self.log_dir}/log", LOG_SCHEMA)
+
+    def folders(self, buckets: list[int], before_batch: int | None = None) -> tuple[list[str], list[str]]:
+        """The folders of snapshots and of batches that hold the current profiles of ``buckets``."""
+        snapshots, batches = [], []
+        for bucket in buckets:
+            newest = max((n for n in self.snapshots[bucket] if before_batch is None or n < before_batch), default=None)
+            if newest is not None:
+                snapshots.append(f"{self.log_dir}/snapshots/batch={newest}/bucket={bucket}")
+            batches += [f"{self.log_dir}/log/batch={n}/bucket={bucket}" for n in sorted(self.changed[bucket])
+                        if (newest is None or n > newest) and (before_batch is None or n < before_batch)]
+        return snapshots, batches
+
+    def _profiles(self, buckets: list[int], before_batch: int | None = None) -> DataFrame:
+        """The versions (device_id, activities, batch) from which the current profiles of ``buckets`` follow."""
+        rows = self.spark.createDataFrame([], PROFILE) if self.dealt else self._pooled_base()
+        for kind, found in zip(("snapshots", "log"), self.folders(buckets, before_batch), strict=True):
+            if found:
+                read = self.spark.read.schema(PROFILE).option("basePath", f"{self.log_dir}/{kind}").parquet(*found)
+                rows = rows.union(read.select(PROFILE.names))
+        return rows
+
+    def stored(self, devices: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
+        """The current profile (device_id, activities) of each of ``devices`` that has one, or of all devices."""
+        if devices is None:
+            rows = self._profiles(list(range(self.buckets)), before_batch)
+        else:
+            touched = devices.select(self._bucket()).distinct().collect()
+            rows = self._profiles([row.bucket for row in touched], before_batch).join(devices, "device_id", "left_semi")
+        return _newest(rows)
+
+    def _pooled_base(self) -> DataFrame:
+        """One row for each stored device with all its activities, also where it was stored more than once."""
+        return (self.base.where("device_id is not null").select("device_id", F.col("activities").cast(T.ArrayType(ACTIVITY)))
+                .groupBy("device_id").agg(F.flatten(F.collect_list("activities")).alias("activities"))
+                .withColumn("batch", F.lit(BASE).cast("long")))
+
+    def _snapshot(self, profiles: DataFrame, batch_id: int) -> None:
+        """Write ``profiles``, whole buckets as they are after a batch."""
+        path = f"{self.log_dir}/snapshots/batch={batch_id}"
+        (profiles.select("device_id", "activities", self._bucket()).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(path))
+        written = read_written(self.spark, path, "device_id string, bucket int").select("bucket").distinct().collect()
+        if written:
+            marks = self.spark.createDataFrame([(row.bucket, self.buckets) for row in written], "bucket int, buckets int")
+            marks.coalesce(1).write.mode("overwrite").parquet(f"{self.log_dir}/finished/batch={batch_id}")
+        for row in written:
+            self.snapshots[row.bucket].add(batch_id)
 
     def current(self, devices: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
         """Current activities (one row each) of ``devices`` (all devices when None)."""
-        log = self.log()
-        if before_batch is not None:
-            log = log.where(F.col("batch") < before_batch)
-        base = P.stored_activities(self.base)
-        if devices is not None:
-            log = log.join(devices, "device_id", "left_semi")
-            base = base.join(devices, "device_id", "left_semi")
-        latest = log.groupBy("device_id").agg(F.max_by("activities", "batch").alias("activities"))
-        from_log = latest.select("device_id", F.inline("activities"))
-        from_base = base.join(latest.select("device_id"), "device_id", "left_anti")
-        cols = ["device_id", "time_stamp", "seq", "country", "payload"]
-        return from_base.select(*cols).unionByName(from_log.select(*cols))
+        return self.stored(devices, before_batch).select("device_id", F.inline("activities")).select(COLUMNS)
 
     def apply(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Merge one batch of device events (device_id, time_stamp, seq, country, payload).
@@ -68,28 +133,37 @@ class ProfileStore:
         Returns the replacement profiles written for the batch. A batch with no
         events touches no device and writes nothing.
 
-        The batch's events and the touched devices' current activities are each
-        read several times (touched ids, pool), so both are cached for
-        the length of the write instead of re-running the address lookup and the
-        log scan per use.
+        The batch's events and the touched devices' stored profiles are each used
+        several times, so both are cached for the length of the write instead of
+        re-running the address lookup and the scan per use.
         """
         events = events.persist()
-        current = None
+        stored = None
         try:
             if events.isEmpty():
                 return self.spark.createDataFrame([], LOG_SCHEMA).drop("batch")
-            touched = events.select("device_id").distinct()
-            current = self.current(touched, before_batch=batch_id).persist()
-            known = self.known(touched, batch_id).withColumn("op", F.lit("update"))
-            ranked = P.pool_and_rank(current, events)
-            nested = P.nest(ranked).join(known, "device_id", "left")
-            out = nested.select("device_id", F.coalesce("op", F.lit("insert")).alias("op"), "activities")
-            out.write.mode("overwrite").parquet(f"{self.log_dir}/batch={batch_id}")
+            if not self.dealt:
+                self._snapshot(self._pooled_base(), BASE)
+                self.dealt = True
+            stored = self.stored(events.select("device_id").distinct(), batch_id).persist()
+            ranked = P.pool_and_rank(stored.select("device_id", F.inline("activities")), events)
+            known = stored.select("device_id", F.lit("update").alias("op"))
+            out = P.nest(ranked).join(known, "device_id", "left").select(
+                "device_id", F.coalesce("op", F.lit("insert")).alias("op"), "activities", self._bucket())
+            path = f"{self.log_dir}/log/batch={batch_id}"
+            out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
         finally:
-            if current is not None:
-                current.unpersist()
+            if stored is not None:
+                stored.unpersist()
             events.unpersist()
-        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.log_dir}/batch={batch_id}").drop("batch")
+        written = self.spark.read.schema("device_id string, op string, bucket int").parquet(path)
+        touched = [row.bucket for row in written.select("bucket").distinct().collect()]
+        for bucket in range(self.buckets):
+            (self.changed[bucket].add if bucket in touched else self.changed[bucket].discard)(batch_id)
+        full = [bucket for bucket in touched if len(self.folders([bucket])[1]) >= self.fold_after]
+        if full:
+            self._snapshot(_newest(self._profiles(full)), batch_id)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(path).drop("batch")
 
     def changes(self) -> DataFrame:
         """Every logged replacement with ``before``, the activities that it replaced (none for an insert)."""
@@ -107,15 +181,12 @@ class ProfileStore:
         return P.latest_per_key(self.current(), order=order)
 
     def compact(self, out_path: str) -> DataFrame:
-        """Fold the base and every logged batch into one profile row per device at ``out_path``.
+        """Write one profile row per device, with what the batches changed, to ``out_path`` and read it back.
 
-        Each micro-batch reads the log of its touched devices, so the log should
-        not grow without end: a periodic compaction writes the current profiles
-        as a new base table, and the ingest restarts on it with an empty log.
-        Returns the new base read back.
+        The table has the columns of the stored profiles, so it can be the base of a new store.
         """
-        everyone = self.base.select("device_id").union(self.log().select("device_id")).where("device_id is not null")
-        current = everyone.distinct().join(P.nest(self.ranked()), "device_id", "left")
+        everyone = self.stored().select("device_id")
+        current = everyone.join(P.nest(self.ranked()), "device_id", "left")
         current = current.withColumn("activities", F.coalesce("activities", F.array().cast(T.ArrayType(ACTIVITY))))
         table = current.select(F.concat(F.lit("compacted-"), F.sha2(F.col("device_id"), 256).substr(1, 24))
                                .alias("profile_oid"), "device_id", "activities")

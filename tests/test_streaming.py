@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import random
 import tempfile
 
 import pyarrow as pa
@@ -235,7 +236,8 @@ def test_profile_store_batches_are_exact_and_idempotent(spark, scratch):
     store.apply(spark.createDataFrame(batch0, events_schema), 0)
     store.apply(spark.createDataFrame(batch0, events_schema), 0)
     store.apply(spark.createDataFrame([], events_schema), 1)
-    assert sorted(os.listdir(f"{scratch}/log")) == ["batch=0"]
+    assert {r.batch for r in store.log().collect()} == {0}
+    assert [name for name in sorted(os.listdir(f"{scratch}/log/log")) if name.startswith("batch")] == ["batch=0"]
     ops = {r.device_id: r.op for r in store.log().collect()}
     assert ops == {"d1": "update", "d2": "insert"}
     pool = [("d1", t, s) for t, s, _, _ in stored] + [(d, t, s) for d, t, s, _, _ in batch0]
@@ -243,6 +245,30 @@ def test_profile_store_batches_are_exact_and_idempotent(spark, scratch):
     assert got == _brute_latest(pool)
 
 
+def test_profile_store_folds_its_buckets(spark, scratch):
+    # Made-up activities of thirty devices in many batches, one of which runs twice; the store is opened anew midway.
+    rng = random.Random(8)
+    base_schema = "profile_oid string, device_id string, activities array<struct<time_stamp:bigint,seq:bigint,country:string,payload:string>>"
+    stored = [(f"p{i}", f"d{i % 20}", [(rng.randint(0, 99), i, "A", "{}")] if i % 5 else []) for i in range(30)]
+    base = spark.createDataFrame(stored, base_schema)
+    pool = [(device, a[0], a[1]) for _, device, activities in stored for a in activities]
+    known = {device for _, device, _ in stored}
+    store, opened = ProfileStore(spark, base, f"{scratch}/store", buckets=4, fold_after=3), []
+    for batch in range(10):
+        events = [(f"d{rng.randint(0, 29)}", rng.randint(0, 99), 100 * (batch + 1) + i, None, "{}") for i in range(6)]
+        for _ in range(1 + (batch in (2, 5))):
+            if batch == 5:
+                store = ProfileStore(spark, base, f"{scratch}/store", fold_after=3)
+            written = store.apply(spark.createDataFrame(events, "device_id string, time_stamp bigint, seq bigint, country string, payload string"), batch)
+            touched = {device for device, *_ in events}
+            assert {(r.device_id, r.op) for r in written.collect()} == {(d, "update" if d in known else "insert") for d in touched}
+        known |= touched
+        pool += [event[:3] for event in events]
+        opened.append(len(store.folders(list(range(4)))[1]))
+        assert {tuple(r) for r in store.ranked().select("device_id", "pos", "seq", "time_stamp").collect()} == _brute_latest(pool)
+    assert store.buckets == 4 and max(opened) <= 4 * 2 and store.snapshots[0] != {-1}
+
+
 def _late_batches(small):
     """The messages in four landing files; the last also holds a made-up message of a week before and a redelivery."""
     rows = pq.read_table(f"{small}/messages.parquet").sort_by("publish_ts")
