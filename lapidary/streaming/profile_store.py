@@ -1,14 +1,14 @@
 """A device profile store on plain files, in buckets of devices.
 
 Every device belongs to one bucket, by a hash of its id. A micro-batch writes the full replacement
-profile of every device it touched to ``log/batch=<id>/bucket=<b>``, marked ``insert`` (device unseen
-so far) or ``update``. The stored profile table (the base) is dealt into buckets once, before the first
+profile of every device it touched to ``batch=<id>/bucket=<b>``, marked ``insert`` (device unseen
+so far) or ``update``. The stored profile table (the base) is dealt into buckets once, before the second
 batch. When a bucket has gathered some batches, its profiles are folded into a snapshot, while the
 stream goes on: a batch then reads the newest snapshots and the few batches after them, of its own
 devices' buckets only, however long the stream has run.
 
 A batch that runs again after a failure replaces its own folders and reads only what came before it,
-so nothing changes. Snapshots count once their marker in ``finished`` is written.
+so nothing changes. Snapshots lie in ``_snapshots`` and count once their marker in ``_finished`` is written.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ class ProfileStore:
                  fold_after: int = FOLD_AFTER):
         self.spark, self.base, self.fold_after = spark, base, fold_after
         self.log_dir = log_dir.rstrip("/")
-        finished = read_written(spark, f"{self.log_dir}/finished", FINISHED).collect()
+        finished = read_written(spark, f"{self.log_dir}/_finished", FINISHED).collect()
         self.buckets = finished[0].buckets if finished else buckets
         self.dealt = bool(finished)  # whether the base lies in buckets yet
         # For each bucket the batches that have a snapshot of it, and those that changed it.
@@ -65,7 +65,7 @@ class ProfileStore:
         self.changed: dict[int, set[int]] = defaultdict(set)
         for row in finished:
             self.snapshots[row.bucket].add(row.batch)
-        logged = read_written(spark, f"{self.log_dir}/log", "device_id string, batch long, bucket int")
+        logged = read_written(spark, self.log_dir, "device_id string, batch long, bucket int")
         for row in logged.select("batch", "bucket").distinct().collect():
             self.changed[row.bucket].add(row.batch)
 
@@ -74,7 +74,7 @@ class ProfileStore:
 
     def log(self) -> DataFrame:
         """All committed replacement rows (empty before the first batch)."""
-        return read_written(self.spark, f"{self.log_dir}/log", LOG_SCHEMA)
+        return read_written(self.spark, self.log_dir, LOG_SCHEMA)
 
     def folders(self, buckets: list[int], before_batch: int | None = None) -> tuple[list[str], list[str]]:
         """The folders of snapshots and of batches that hold the current profiles of ``buckets``."""
@@ -82,28 +82,23 @@ class ProfileStore:
         for bucket in buckets:
             newest = max((n for n in self.snapshots[bucket] if before_batch is None or n < before_batch), default=None)
             if newest is not None:
-                snapshots.append(f"{self.log_dir}/snapshots/batch={newest}/bucket={bucket}")
-            batches += [f"{self.log_dir}/log/batch={n}/bucket={bucket}" for n in sorted(self.changed[bucket])
+                snapshots.append(f"{self.log_dir}/_snapshots/batch={newest}/bucket={bucket}")
+            batches += [f"{self.log_dir}/batch={n}/bucket={bucket}" for n in sorted(self.changed[bucket])
                         if (newest is None or n > newest) and (before_batch is None or n < before_batch)]
         return snapshots, batches
 
     def _profiles(self, buckets: list[int], before_batch: int | None = None) -> DataFrame:
         """The versions (device_id, activities, batch) from which the current profiles of ``buckets`` follow."""
         rows = self.spark.createDataFrame([], PROFILE) if self.dealt else self._pooled_base()
-        for kind, found in zip(("snapshots", "log"), self.folders(buckets, before_batch), strict=True):
+        roots = f"{self.log_dir}/_snapshots", self.log_dir
+        for root, found in zip(roots, self.folders(buckets, before_batch), strict=True):
             if found:
-                read = self.spark.read.schema(PROFILE).option("basePath", f"{self.log_dir}/{kind}").parquet(*found)
+                read = self.spark.read.schema(PROFILE).option("basePath", root).parquet(*found)
                 rows = rows.union(read.select(PROFILE.names))
         return rows
 
-    def stored(self, devices: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
-        """The current profile (device_id, activities) of each of ``devices`` that has one, or of all devices."""
-        if devices is None:
-            rows = self._profiles(list(range(self.buckets)), before_batch)
-        else:
-            touched = devices.select(self._bucket()).distinct().collect()
-            rows = self._profiles([row.bucket for row in touched], before_batch).join(devices, "device_id", "left_semi")
-        return _newest(rows)
+    def _buckets_of(self, devices: DataFrame) -> list[int]:
+        return [row.bucket for row in devices.select(self._bucket()).distinct().collect()]
 
     def _pooled_base(self) -> DataFrame:
         """One row for each stored device with all its activities, also where it was stored more than once."""
@@ -113,19 +108,23 @@ class ProfileStore:
 
     def _snapshot(self, profiles: DataFrame, batch_id: int) -> None:
         """Write ``profiles``, whole buckets as they are after a batch."""
-        path = f"{self.log_dir}/snapshots/batch={batch_id}"
+        path = f"{self.log_dir}/_snapshots/batch={batch_id}"
         (profiles.select("device_id", "activities", self._bucket()).repartition("bucket")
          .write.mode("overwrite").partitionBy("bucket").parquet(path))
-        written = read_written(self.spark, path, "device_id string, bucket int").select("bucket").distinct().collect()
+        written = self._buckets_of(read_written(self.spark, path, "device_id string"))
         if written:
-            marks = self.spark.createDataFrame([(row.bucket, self.buckets) for row in written], "bucket int, buckets int")
-            marks.coalesce(1).write.mode("overwrite").parquet(f"{self.log_dir}/finished/batch={batch_id}")
-        for row in written:
-            self.snapshots[row.bucket].add(batch_id)
+            marks = self.spark.createDataFrame([(bucket, self.buckets) for bucket in written], "bucket int, buckets int")
+            marks.coalesce(1).write.mode("overwrite").parquet(f"{self.log_dir}/_finished/batch={batch_id}")
+        for bucket in written:
+            self.snapshots[bucket].add(batch_id)
 
-    def current(self, devices: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
-        """Current activities (one row each) of ``devices`` (all devices when None)."""
-        return self.stored(devices, before_batch).select("device_id", F.inline("activities")).select(COLUMNS)
+    def stored(self) -> DataFrame:
+        """The current profile of every device: device_id and activities."""
+        return _newest(self._profiles(list(range(self.buckets))))
+
+    def current(self) -> DataFrame:
+        """Every device's current activities, one row each."""
+        return self.stored().select("device_id", F.inline("activities")).select(COLUMNS)
 
     def apply(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Merge one batch of device events (device_id, time_stamp, seq, country, payload).
@@ -142,26 +141,26 @@ class ProfileStore:
         try:
             if events.isEmpty():
                 return self.spark.createDataFrame([], LOG_SCHEMA).drop("batch")
-            if not self.dealt:
+            if not self.dealt and any(batches - {batch_id} for batches in self.changed.values()):
                 self._snapshot(self._pooled_base(), BASE)
                 self.dealt = True
-            stored = self.stored(events.select("device_id").distinct(), batch_id).persist()
+            devices = events.select("device_id").distinct()
+            touched = self._buckets_of(devices)
+            stored = _newest(self._profiles(touched, batch_id).join(devices, "device_id", "left_semi")).persist()
             ranked = P.pool_and_rank(stored.select("device_id", F.inline("activities")), events)
             known = stored.select("device_id", F.lit("update").alias("op"))
             out = P.nest(ranked).join(known, "device_id", "left").select(
                 "device_id", F.coalesce("op", F.lit("insert")).alias("op"), "activities", self._bucket())
-            path = f"{self.log_dir}/log/batch={batch_id}"
+            path = f"{self.log_dir}/batch={batch_id}"
             out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
         finally:
             if stored is not None:
                 stored.unpersist()
             events.unpersist()
-        written = self.spark.read.schema("device_id string, op string, bucket int").parquet(path)
-        touched = [row.bucket for row in written.select("bucket").distinct().collect()]
         for bucket in range(self.buckets):
             (self.changed[bucket].add if bucket in touched else self.changed[bucket].discard)(batch_id)
         full = [bucket for bucket in touched if len(self.folders([bucket])[1]) >= self.fold_after]
-        if full:
+        if full and self.dealt:  # before that, the other buckets' stored profiles lie in the base alone
             self._snapshot(_newest(self._profiles(full)), batch_id)
         return self.spark.read.schema(LOG_SCHEMA).parquet(path).drop("batch")
 
