@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from lapidary.operators import profiles as P
 from lapidary.sources.tables import read_written
 
-BUCKETS = 16  # a large store needs more: each should fit one task
+BUCKETS = 8  # a large store needs more: each should fit one task
 FOLD_AFTER = 16  # batches that a bucket gathers before it is folded
 BASE = -1  # the batch number of the stored profiles
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapidary.sources.tables import read_written
@@ -22,16 +22,24 @@ class SeenKeys:
         self.spark, self.path, self.key, self.order, self.part = spark, path, key, order, part
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of ids not seen before, as the copy with the smallest ``order``, and note these ids."""
-        batch = batch.withColumn("_part", self.part.cast("string"))
-        parts = [row[0] for row in batch.select("_part").distinct().collect()]  # days or hash parts: few
+        """The rows of ids not seen before, as the copy with the smallest ``order``, and note these ids.
+
+        ``order`` tells all rows of a batch apart. What to drop is found from ids alone and written, so
+        Spark knows how little it is and needn't shuffle the rows themselves to drop it.
+        """
+        nth = F.row_number().over(Window.partitionBy("key").orderBy("order"))
+        ids = batch.select(F.col(self.key).alias("key"), F.col(self.order).alias("order"),
+                           self.part.cast("string").alias("part")).withColumn("nth", nth).persist()
+        parts = [row[0] for row in ids.select("part").distinct().collect()]  # days or hash parts: few
         seen = (read_written(self.spark, self.path, LEDGER)
                 .where(F.col("part").isin(parts) & (F.col("batch") != batch_id)).select("key"))
-        others = [name for name in batch.columns if name != self.key]
-        fresh = (batch.join(seen, batch[self.key] == seen["key"], "left_anti").groupBy(self.key)
-                 .agg(F.min_by(F.struct(*others), F.col(self.order)).alias("_row"))
-                 .select(self.key, "_row.*").persist())
-        (fresh.select(F.col(self.key).alias("key"), F.col("_part").alias("part"), F.lit(batch_id).alias("batch"))
-         .repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        known = ids.where("nth = 1").join(seen, "key", "left_semi")
+        dropped = f"{self.path}/_dropped/batch={batch_id}"
+        ids.where("nth > 1").select("order").union(known.select("order")).write.mode("overwrite").parquet(dropped)
+        repeats = self.spark.read.schema("order long").parquet(dropped)
+        new = ids.join(repeats, "order", "left_anti")
+        (new.select("key", "part", F.lit(batch_id).alias("batch")).hint("rebalance", F.col("part"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("part", "batch").parquet(self.path))
-        return fresh.drop("_part")
+        ids.unpersist()
+        return batch.join(repeats, batch[self.order] == repeats["order"], "left_anti").persist()

@@ -268,6 +268,33 @@ def test_profile_store_folds_its_buckets(spark, scratch):
     assert store.buckets == 4 and max(opened) <= 4 * 2 and store.snapshots[0] != {-1}
 
 
+def test_seen_keys_pass_each_id_once(spark, scratch):
+    # Made-up ids in five batches; each batch runs twice, as after a failure.
+    from lapidary.streaming.seen import SeenKeys
+    from pyspark.sql import functions as F
+    rng = random.Random(4)
+    passed, expected, seq = {}, {}, 0
+    for number in range(5):
+        rows = []
+        for _ in range(60):
+            seq += 1
+            rows.append((f"id{rng.randint(0, 120)}", seq, "payload"))
+        rng.shuffle(rows)
+        first = {}
+        for key, order, _ in rows:
+            if key not in expected:
+                first[key] = min(order, first.get(key, order))
+        expected |= first
+        batch = spark.createDataFrame(rows, "key_id string, seq long, part string")
+        for _ in range(2):
+            seen = SeenKeys(spark, f"{scratch}/seen", "key_id", "seq", F.length("key_id"))
+            found = seen.first_deliveries(batch, number)
+            assert found.columns == batch.columns and {r.key_id: r.seq for r in found.collect()} == first
+            assert found.count() == len(first)
+        passed |= first
+    assert passed == expected
+
+
 def _late_batches(small):
     """The messages in four landing files; the last also holds a made-up message of a week before and a redelivery."""
     rows = pq.read_table(f"{small}/messages.parquet").sort_by("publish_ts")
