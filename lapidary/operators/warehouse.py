@@ -38,18 +38,25 @@ def name_key(kind: str, name: Column) -> Column:
 
 def log_header(events: DataFrame) -> DataFrame:
     """One row per distinct (device_id, ip, api_version as double), with its key ``id``."""
-    df = events.select("device_id", "ip", TX.api_version_double(F.col("api_version")).alias("api_version"))
-    df = df.distinct()
+    df = header_columns(events).distinct()
     return df.select(header_key(F.col("device_id"), F.col("ip"), F.col("api_version")).alias("id"),
                      "device_id", "ip", "api_version")
 
 
-def log_detail(events: DataFrame) -> DataFrame:
-    """The typed fact: one row per stored event."""
+def header_columns(events: DataFrame) -> DataFrame:
+    """What a log header is made of: device_id, ip, and api_version as double, for each event."""
+    return events.select("device_id", "ip", TX.api_version_double(F.col("api_version")).alias("api_version"))
+
+
+def log_detail(events: DataFrame, header_id: Column | None = None, cart_id: Column | None = None,
+               row_id: Column | None = None) -> DataFrame:
+    """The typed fact: one row per stored event. Keys that aren't given are hashes; ``row_id`` is added as id."""
+    if header_id is None:
+        header_id = header_key(F.col("device_id"), F.col("ip"), TX.api_version_double(F.col("api_version")))
     carted = F.coalesce(F.size("cart_products") > 0, F.lit(False))
     return events.select(
         "oid",
-        header_key(F.col("device_id"), F.col("ip"), TX.api_version_double(F.col("api_version"))).alias("headerid"),
+        header_id.alias("headerid"),
         "collection",
         TX.id_bigint(F.col("product_id")).alias("product_id"),
         TX.price_decimal(F.col("price")).alias("price"),
@@ -59,7 +66,8 @@ def log_detail(events: DataFrame) -> DataFrame:
         TX.local_time(F.col("local_time")).alias("local_time"),
         TX.flag_boolean(F.col("is_paypal")).alias("is_paypal"),
         carted.alias("is_added_to_cart"),
-        F.when(carted, cart_key(F.col("oid"))).alias("cart_id"))
+        F.when(carted, cart_key(F.col("oid")) if cart_id is None else cart_id).alias("cart_id"),
+        *([] if row_id is None else [row_id.alias("id")]))
 
 
 def products(events: DataFrame) -> DataFrame:

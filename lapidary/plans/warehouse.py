@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapidary import session
 from lapidary.operators import ingest
 from lapidary.operators import warehouse as W
-from lapidary.operators.model_store import ModelStore, as_history
+from lapidary.operators.model_store import HEADER, KeyDictionary, Loads, ModelStore, as_history
 from lapidary.sources import tables
 
 
@@ -111,6 +111,23 @@ def warehouse_incremental_load(spark: SparkSession, tables_dir: str, out_dir: st
     return store.new_values(store.add(as_history(ingest.parsed_events(tables.read_messages(spark, tables_dir)))))
 
 
+def warehouse_key_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number the log headers of the stored history, then those that the topic's events add.
+
+    The dictionary lies in ``out_dir`` (a fresh folder by default). Later loads never change a number, and
+    no two headers share one; a rerun over the same folder adds nothing.
+    """
+    path = (out_dir or session.scratch_path(spark, "warehouse-keys")).rstrip("/")
+    loads, headers = Loads(spark, path), KeyDictionary(spark, f"{path}/log_header", HEADER)
+    streamed = as_history(ingest.parsed_events(tables.read_messages(spark, tables_dir)))
+    for load, events in enumerate((_events(spark, tables_dir), streamed)):
+        done = loads.finished()
+        if load not in done:
+            headers.extend(W.header_columns(events), load, done)
+            loads.finish(load, headers.read([load]))
+    return headers.read([0, 1]).select(*HEADER, "id", F.when(F.col("load") == 0, "history").otherwise("stream").alias("loaded"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the tables registered as views under their own names,
 # for the tables whose values are fixed (surrogate key values are open).

@@ -77,3 +77,39 @@ def test_unfinished_load_is_not_read_and_is_done_again(spark, odd, scratch, monk
     assert {name: table.count() for name, table in store.tables().items()} == before
     assert store.add(events) == 1 and store.read("log_detail").count() == events.count()
     assert W.all_key_violations(store.tables()).collect() == []
+
+
+@pytest.mark.parametrize("name", ["sf01", "odd"])
+def test_headers_keep_their_numbers(spark, request, name, scratch):
+    folder = request.getfixturevalue(name)
+
+    def headers(events):
+        found = set()
+        for event in events:
+            device, ip, version = (v if isinstance(v := event.get(k), str) else None for k in ("device_id", "ip", "api_version"))
+            number = float(version) if version and re.fullmatch(r"[0-9]+(\.[0-9]+)?", version, re.ASCII) else None
+            found.add((device, ip, number))
+        return found
+
+    history = headers(brute.load(folder, "event_log"))
+    streamed = headers(event for r in brute.distinct_messages(folder) if (event := brute.parse(r["data"])[1]) is not None)
+    rows = warehouse.warehouse_key_dictionary(spark, folder, f"{scratch}/keys").collect()
+    assert {(r.device_id, r.ip, r.api_version): r.loaded for r in rows} == (
+        dict.fromkeys(streamed, "stream") | dict.fromkeys(history, "history"))
+    assert len(rows) == len({r.id for r in rows}) == len(history | streamed) and all(r.id is not None for r in rows)
+    assert sorted(map(repr, warehouse.warehouse_key_dictionary(spark, folder, f"{scratch}/keys").collect())) == sorted(map(repr, rows))
+
+
+def test_carts_stay_apart_when_hashes_collide(spark, odd, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from lapidary.sources import tables
+    monkeypatch.setattr(W, "cart_key", lambda oid: F.lit(1).cast("long"))
+    monkeypatch.setattr(W, "header_key", lambda *columns: F.lit(1).cast("long"))
+    events = tables.read_event_log(spark, odd)
+    store = ModelStore(spark, f"{scratch}/model")
+    store.add(events.where("time_stamp % 2 = 0"))
+    store.add(events)
+    carts = store.read("cart")
+    assert carts.select("cart_id").distinct().count() == carts.select("oid").distinct().count() > 1
+    assert W.all_orphans(store.tables()).collect() == [] and W.all_key_violations(store.tables()).collect() == []
