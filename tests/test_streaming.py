@@ -295,6 +295,25 @@ def test_seen_keys_pass_each_id_once(spark, scratch):
     assert passed == expected
 
 
+def test_seen_keys_read_only_times_near_a_batch(spark, scratch):
+    # Made-up ids: a batch a minute, and in the last one copies of the first id and of one without a time.
+    from lapidary.streaming.seen import SeenKeys, covering_spans
+    from pyspark.sql import functions as F
+    seen = SeenKeys(spark, f"{scratch}/seen", "id", "seq", F.col("at").cast("timestamp").cast("date"), F.col("at"))
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "id string, seq long, at long")
+
+    for n in range(6):
+        rows = [(f"{n}-{i}", n * 100 + i, 60 * n + i) for i in range(20)] + [(f"{n}-none", n * 100 + 99, None)]
+        assert seen.first_deliveries(batch(rows), n).count() == 21
+    again = batch([("0-3", 1000, 3), ("5-3", 1001, 303), ("2-none", 1002, None), ("new", 1003, 304), ("new", 1004, 304)])
+    assert [r.seq for r in seen.first_deliveries(again, 6).collect()] == [1003]
+    near = seen.nearby(batch([("x", 1, 125)]).withColumn("part", F.lit("1970-01-01")), 7)
+    assert [r.key for r in near.collect()] == ["2-5"]
+    assert covering_spans([(9, 9), (1, 2), (4, 5), (30, 31)], 2) == [(1, 9), (30, 31)] and covering_spans([]) == []
+
+
 def _late_batches(small):
     """The messages in four landing files; the last also holds a made-up message of a week before and a redelivery."""
     rows = pq.read_table(f"{small}/messages.parquet").sort_by("publish_ts")
