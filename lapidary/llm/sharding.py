@@ -39,6 +39,23 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
     return greedy(low)
 
 
+def shard_of_groups(sizes: list[int], shards: int) -> tuple[list[int], list[int]]:
+    """The groups that get a shard alone, as they hold more than an even share, and the cuts among the rest.
+
+    Whatever such a group is surrounded by, the shards left over then share the rest evenly.
+    """
+    alone, rest = [], sum(sizes)
+    for group in sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True)[:shards]:
+        if sizes[group] * (shards - len(alone)) <= rest:
+            break
+        alone.append(group)
+        rest -= sizes[group]
+    if not rest:
+        return alone, []
+    others = [0 if group in alone else size for group, size in enumerate(sizes)]
+    return alone, minimax_cuts(others, shards - len(alone))
+
+
 def _group(text: Column) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(GROUPS)).cast("int")
 
@@ -49,15 +66,17 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     Shards hold nearly equal bytes (a text's UTF-8 length plus one; a null text counts as empty).
     The atomic groups are the 65,536 classes of the text's hash, in order, so equal texts always share
     a shard, and the driver sees 65,536 sums whatever the size of the input. A group with more than a
-    shard's share fills a shard alone. Returns doc_id, size, text_crc32, shard and slot, one row per
+    shard's share (a very common text) fills a shard alone, and the others share the rest. Returns doc_id, size, text_crc32, shard and slot, one row per
     input row, repeated rows and null ids included; an empty table gives no rows.
     """
     rows = docs.select(F.col("doc_id"), (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
                        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
                        _group(F.col("text")).alias("group"))
     sums = dict(rows.groupBy("group").agg(F.sum("size")).collect())
-    cuts = minimax_cuts([sums.get(group, 0) for group in range(GROUPS)], shards)
-    shard = sum((F.when(F.col("group") >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    alone, cuts = shard_of_groups([sums.get(group, 0) for group in range(GROUPS)], shards)
+    shard = sum((F.when(F.col("group") >= cut, 1).otherwise(0) for cut in cuts), F.lit(len(alone)))
+    for number, group in enumerate(alone):
+        shard = F.when(F.col("group") == group, number).otherwise(shard)
 
     # Slots: rows are numbered inside many small parts of each shard, and each part begins where the
     # parts before it end, so no task handles a whole shard.

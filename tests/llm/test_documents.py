@@ -99,6 +99,26 @@ def test_minimax_cuts_match_brute_force():
         assert max(sum(sizes[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)) == best
 
 
+@pytest.mark.parametrize("share", [0.2, 0.33, 0.9])
+def test_shards_share_what_a_common_text_leaves(spark, share):
+    # Made-up documents of about 100 bytes, of which one text makes up the given share.
+    rest = [(i, f"{i:04} " + "w" * 95) for i in range(4000)]
+    copies = round(share / (1 - share) * len(rest))
+    docs = spark.createDataFrame([*rest, *((i, "c" * 100) for i in range(4000, 4000 + copies))], "doc_id long, text string")
+    sums = Counter()
+    for r in sharding.shard_documents(docs).groupBy("shard").agg(F.sum("size").alias("bytes")).collect():
+        sums[r.shard] = r.bytes
+    largest, *others = sorted(sums.values(), reverse=True)
+    assert set(sums) == set(range(8)) and copies * 101 <= largest <= copies * 101 + 505
+    assert max(others) - min(others) < 0.03 * max(others)
+
+
+def test_shards_of_a_few_groups():
+    assert sharding.shard_of_groups([5, 0, 5, 9], 8) == ([3, 0, 2], [])
+    assert sharding.shard_of_groups([0, 0], 3) == ([], [])
+    assert sharding.shard_of_groups([1, 1, 20, 1, 1], 3) == ([2], [3])
+
+
 def test_exact_copies(docs):
     groups = defaultdict(list)
     for doc_id, text in texts_of(docs):
