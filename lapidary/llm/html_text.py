@@ -35,6 +35,8 @@ SIDE_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrum
 # Of these, the ones whose parts hold articles that aren't the page's own.
 LISTING_NAMES = frozenset("ad ads advert advertisement advertising comment comments disqus promo promoted recommended "
                           "related sponsor sponsored".split())
+# Of these, the ones that inside an article name the place of its own headline.
+HEADLINE_NAMES = frozenset(["banner", "header", "masthead"])
 # A name that begins like this describes the page's layout: has-sidebar, content-sidebar-wrap.
 LAYOUT_WORDS = frozenset(["content", "has", "layout", "no", "with", "without"])
 _TOKEN = re.compile(
@@ -47,6 +49,7 @@ _LETTERS = re.compile(r"[a-z]+")
 # Elements without content or end tag.
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 DROPPED = -2  # the place of what is no text of the page
+FORM = 2  # the place of text in a form: labels of fields, mostly
 NAMED_SIDE = -3  # the place of a side part by its name alone: an article inside it is one all the same
 
 
@@ -54,7 +57,7 @@ class Block(NamedTuple):
     text: str
     words: int
     link_density: float
-    place: int  # 1 inside an article, -1 inside a menu, advert or other side part, 0 unknown
+    place: int  # 1 inside an article, 2 in a form, -1 inside a menu, advert or other side part, 0 unknown
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -64,6 +67,10 @@ def text_blocks(page: str) -> list[Block]:
     linked: list[str] = []
     open_elements: list[tuple[str, int]] = []
     in_link = False
+    paragraph: int | None = None  # the place of an open paragraph that has attributes of its own
+
+    def place_here() -> int:
+        return open_elements[-1][1] if open_elements else 0
 
     def skipped() -> bool:
         return bool(open_elements) and open_elements[-1][1] == DROPPED
@@ -72,7 +79,7 @@ def text_blocks(page: str) -> list[Block]:
         words = html.unescape("".join(parts)).split()
         if words:
             links = len(html.unescape("".join(linked)).split())
-            place = open_elements[-1][1] if open_elements else 0
+            place = place_here() if paragraph is None else paragraph
             found.append(Block(" ".join(words), len(words), min(1.0, links / len(words)), max(place, -1)))
         parts.clear()
         linked.clear()
@@ -102,6 +109,7 @@ def text_blocks(page: str) -> list[Block]:
             continue
         close_block()
         in_link = False
+        paragraph = None
         if not token[2] and skipped():
             for i, (around, place) in enumerate(open_elements):
                 if place == DROPPED:  # the element that began it
@@ -110,6 +118,8 @@ def text_blocks(page: str) -> list[Block]:
                         del open_elements[i:]
                     break
         if name == "p":
+            if token[4] and not token[2]:
+                paragraph = _place(name, token[4], place_here())
             continue
         if token[2]:
             for i in range(len(open_elements) - 1, -1, -1):
@@ -118,7 +128,10 @@ def text_blocks(page: str) -> list[Block]:
                     break
         elif not token[4].endswith("/"):
             if name not in VOID:
-                open_elements.append((name, _place(name, token[4], open_elements[-1][1] if open_elements else 0)))
+                place = _place(name, token[4], place_here())
+                if place == FORM and name == "form" and not found:
+                    place = place_here()  # it may hold the whole page
+                open_elements.append((name, place))
     add(page[at:])
     close_block()
     return found
@@ -138,11 +151,13 @@ def _place(name: str, attributes: str, around: int) -> int:
     words = [_LETTERS.findall(value) for value in values.split()]
     names = SIDE_NAMES.intersection(word for name_words in words if not LAYOUT_WORDS.intersection(name_words[:1])
                                     for word in name_words)
+    if around == 1:
+        names -= HEADLINE_NAMES
     if names:
         return NAMED_SIDE if LISTING_NAMES.isdisjoint(names) else -1
     if around == NAMED_SIDE:
         return around
-    return 0 if name == "form" else around  # a form may hold a page's whole text or a few fields
+    return FORM if name == "form" else around
 
 
 # Labelled text blocks: place; words and link density of the block, of the one before and of the one
@@ -152,7 +167,7 @@ LABELLED_BLOCKS = (
     (1, 9, 0.0, 6, 0.0, 60, 0.0, 1), (1, 60, 0.0, 9, 0.0, 45, 0.0, 1), (1, 1, 0.0, 50, 0.0, 30, 0.1, 1),
     (1, 2, 0.0, 3, 0.0, 12, 0.0, 1), (1, 14, 0.0, 80, 0.0, 11, 0.0, 1), (1, 40, 0.3, 70, 0.0, 50, 0.0, 1),
     (1, 3, 0.0, 1, 1.0, 5, 0.0, 1), (1, 4, 0.0, 2, 0.0, 9, 0.5, 1), (1, 120, 0.1, 0, 0.0, 0, 0.0, 1),
-    (1, 6, 1.0, 50, 0.0, 5, 1.0, 0), (1, 5, 1.0, 6, 1.0, 7, 1.0, 0), (1, 2, 1.0, 30, 0.0, 2, 1.0, 0),
+    (1, 6, 1.0, 50, 0.0, 5, 1.0, 1), (1, 5, 1.0, 6, 1.0, 7, 1.0, 1), (1, 2, 1.0, 30, 0.0, 2, 1.0, 1),
     (-1, 1, 1.0, 0, 0.0, 1, 1.0, 0), (-1, 1, 1.0, 1, 1.0, 7, 0.0, 0), (-1, 8, 0.0, 1, 1.0, 12, 0.0, 0),
     (-1, 45, 0.0, 20, 0.0, 30, 0.0, 0), (-1, 90, 0.0, 60, 0.0, 4, 0.0, 0), (-1, 14, 0.0, 50, 0.0, 0, 0.0, 0),
     (-1, 25, 0.1, 80, 0.0, 2, 1.0, 0), (-1, 3, 0.0, 70, 0.0, 40, 0.0, 0), (-1, 30, 0.0, 0, 0.0, 60, 0.0, 0),
@@ -161,12 +176,25 @@ LABELLED_BLOCKS = (
     (0, 22, 0.2, 90, 0.0, 3, 1.0, 1), (0, 100, 0.0, 0, 0.0, 0, 0.0, 1), (0, 12, 0.0, 40, 0.0, 66, 0.1, 1),
     (0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (0, 3, 1.0, 80, 0.0, 4, 1.0, 0), (0, 5, 0.0, 2, 1.0, 3, 1.0, 0),
     (0, 4, 0.5, 5, 0.4, 2, 1.0, 0), (0, 7, 0.0, 0, 0.0, 1, 1.0, 0), (0, 9, 0.3, 3, 1.0, 0, 0.0, 0),
-    (0, 25, 0.9, 4, 1.0, 6, 1.0, 0), (0, 40, 0.8, 60, 0.0, 12, 0.0, 0), (0, 2, 0.0, 4, 1.0, 5, 0.0, 0),
-    (0, 6, 0.0, 5, 0.0, 3, 0.0, 0), (0, 15, 0.6, 20, 0.0, 8, 0.7, 0), (0, 10, 0.0, 3, 0.8, 6, 0.5, 0),
+    (0, 25, 0.9, 4, 1.0, 6, 1.0, 0), (0, 40, 0.8, 60, 0.0, 12, 0.0, 0), (0, 2, 0.0, 4, 1.0, 5, 0.0, 1),
+    (0, 6, 0.0, 5, 0.0, 3, 0.0, 1), (0, 15, 0.6, 20, 0.0, 8, 0.7, 0), (0, 10, 0.0, 3, 0.8, 6, 0.5, 0),
     (1, 35, 0.2, 2, 1.0, 4, 0.0, 1), (1, 2, 0.0, 1, 1.0, 3, 0.0, 1), (1, 7, 0.0, 5, 0.0, 4, 0.0, 1),
     (-1, 60, 0.0, 90, 0.0, 80, 0.0, 0), (-1, 100, 0.0, 15, 0.0, 9, 0.0, 0), (-1, 20, 0.0, 40, 0.0, 50, 0.0, 0),
-    (0, 28, 0.1, 60, 0.0, 5, 0.2, 1), (0, 65, 0.2, 40, 0.0, 4, 1.0, 1), (0, 4, 0.0, 3, 0.0, 6, 0.0, 0),
-    (0, 5, 0.0, 6, 0.2, 2, 0.0, 0), (0, 50, 0.7, 30, 0.0, 20, 0.1, 0), (0, 33, 0.6, 80, 0.1, 45, 0.0, 0),
+    (0, 28, 0.1, 60, 0.0, 5, 0.2, 1), (0, 65, 0.2, 40, 0.0, 4, 1.0, 1), (0, 4, 0.0, 3, 0.0, 6, 0.0, 1),
+    (0, 5, 0.0, 6, 0.2, 2, 0.0, 1), (0, 50, 0.7, 30, 0.0, 20, 0.1, 0), (0, 33, 0.6, 80, 0.1, 45, 0.0, 0),
+    (0, 5, 0.0, 40, 0.0, 6, 0.0, 1), (0, 8, 0.0, 7, 0.0, 9, 0.0, 1), (0, 3, 0.0, 6, 0.0, 30, 0.0, 1),
+    (0, 4, 0.0, 5, 0.0, 0, 0.0, 1), (0, 12, 0.0, 0, 0.0, 0, 0.0, 1), (0, 10, 0.0, 50, 0.0, 0, 0.0, 1),
+    (0, 4, 0.0, 0, 0.0, 0, 0.0, 1), (0, 6, 0.0, 9, 0.0, 1, 1.0, 1), (0, 3, 0.0, 0, 0.0, 60, 0.0, 1),
+    (0, 2, 0.0, 0, 0.0, 2, 1.0, 0), (0, 5, 0.0, 0, 0.0, 3, 1.0, 0), (0, 4, 0.0, 1, 1.0, 25, 0.0, 1),
+    (0, 5, 0.0, 2, 1.0, 0, 0.0, 0), (0, 3, 0.0, 1, 1.0, 1, 1.0, 0), (0, 6, 0.0, 5, 1.0, 4, 1.0, 0),
+    (0, 2, 0.0, 1, 0.0, 1, 1.0, 1), (0, 3, 0.0, 2, 0.0, 1, 1.0, 1), (0, 4, 0.0, 3, 0.0, 2, 1.0, 1),
+    (1, 1, 0.0, 7, 1.0, 0, 0.0, 1), (1, 4, 0.0, 2, 1.0, 1, 0.0, 1), (1, 2, 0.0, 3, 1.0, 1, 1.0, 1),
+    (1, 3, 1.0, 1, 1.0, 0, 0.0, 1), (1, 1, 0.0, 0, 0.0, 2, 1.0, 1), (1, 5, 0.6, 4, 0.8, 2, 0.5, 1),
+    (1, 60, 0.0, 0, 0.0, 6, 1.0, 1), (0, 60, 0.0, 0, 0.0, 3, 1.0, 1), (0, 35, 0.1, 0, 0.0, 9, 1.0, 1),
+    (1, 8, 0.9, 30, 0.0, 40, 0.0, 1), (0, 6, 1.0, 40, 0.0, 5, 1.0, 0), (0, 3, 1.0, 2, 1.0, 50, 0.0, 0),
+    (2, 2, 0.0, 40, 0.0, 6, 0.0, 0), (2, 1, 0.0, 2, 0.0, 3, 0.0, 0), (2, 5, 0.0, 3, 0.0, 0, 0.0, 0),
+    (2, 9, 0.2, 60, 0.0, 2, 0.0, 0), (2, 3, 0.0, 30, 0.0, 50, 0.0, 0), (2, 12, 0.0, 2, 0.0, 9, 0.0, 0),
+    (2, 60, 0.0, 0, 0.0, 0, 0.0, 1), (2, 45, 0.0, 30, 0.0, 8, 0.0, 1), (2, 80, 0.1, 5, 0.0, 40, 0.0, 1),
 )
 
 
@@ -177,7 +205,7 @@ class Split(NamedTuple):
     high: Split | bool
 
 
-def train_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> Split | bool:
+def train_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 8) -> Split | bool:
     """A decision tree over numeric features, split where Gini impurity falls most."""
     share = labels.mean()
     if depth == 0 or share in (0, 1):

@@ -60,6 +60,38 @@ def test_articles_inside_named_wrappers(page, kept):
     assert html_text.main_text(page.format(LONG), tree) == (LONG.strip() if kept else "")
 
 
+MENU = '<ul><li><a href="/">Home</a><li><a href="/n">All news</a><li><a href="/c">Contact us</a></ul>'
+
+
+# Made-up pages in usual layouts, with the text that a reader would call the article.
+@pytest.mark.parametrize(("page", "text"), [
+    ('<article><header class="entry-header"><h1>A headline</h1></header><p>{}</p></article>', "A headline\n{}"),
+    ('<article><div class="article-header"><h1>A headline</h1></div><p>{}</p></article>', "A headline\n{}"),
+    ('<article><p>{}</p><p class="ad">Buy two made-up things today</p><p>The end.</p></article>', "{}\nThe end."),
+    ('<main><p>{}</p><h2>Sources</h2><ul><li><a href="a">First source</a><li><a href="b">Second</a></ul></main>',
+     "{}\nSources\nFirst source\nSecond"),
+    ('<article><p>{}</p><p><a href="a">A paragraph that is one link</a></p><p class="lead">Last.</article>',
+     "{}\nA paragraph that is one link\nLast."),
+    ('<article><p>{}</p><div class="share-bar">Share this</div><div class="comments"><p>Nice one</p></div></article>', "{}"),
+    ("<div id=nav>" + MENU + "</div><div><h1>The lake</h1><p>{}</p><p>Is it deep?</p><p>Yes.</p><p>How deep?</p></div>",
+     "The lake\n{}\nIs it deep?\nYes.\nHow deep?"),
+    (MENU + "<div><h1>Soup</h1><p>{}</p><ul><li>two onions</li><li>salt</li><li>some water</li></ul></div>" + MENU,
+     "Soup\n{}\ntwo onions\nsalt\nsome water"),
+    ("<form action=x>" + MENU + "<div><p>{}</p><p>Short words.</p></div><form><p>Your mail</p><input></form></form>",
+     "{}\nShort words."),
+    ("<body><p>One short paragraph.</p></body>", "One short paragraph."),
+    (MENU + "<table><tr><td><p>{}<p>Closing words.</td></tr></table><div class=footer>All rights kept</div>",
+     "{}\nClosing words."),
+    ("<div class=top>My site</div>" + MENU + "<div><p>{}</p></div><p class='cookie-notice'>We use cookies</p>", "{}"),
+    (MENU + '<div class="post"><h2>Verses</h2><p>A line<p>Another line<p>The last line</div>' + MENU,
+     "Verses\nA line\nAnother line\nThe last line"),
+])
+def test_usual_layouts(page, text):
+    table = np.array(html_text.LABELLED_BLOCKS, dtype=float)
+    tree = html_text.train_tree(table[:, :-1], table[:, -1])
+    assert html_text.main_text(page.replace("{}", LONG), tree) == text.replace("{}", LONG.strip())
+
+
 def test_tree_on_held_out_blocks():
     table = np.array(html_text.LABELLED_BLOCKS, dtype=float)
     right = 0
