@@ -61,17 +61,19 @@ class FileStore:
         """Write ``rows`` as more files of the table."""
         self._write(rows, self.path, "append")
 
-    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
+    def _write(self, rows: DataFrame, path: str, mode: str, merge: bool = False) -> None:
         rows = rows.select(self.schema.names)
-        if self.parts:
+        if merge:
+            rows = rows.repartition(*self.parts)
+        elif self.parts:
             rows = rows.hint("rebalance", *map(F.col, self.parts))
         rows.write.mode(mode).partitionBy(*self.parts).format(self.fmt).save(path)
 
-    def replace(self, files: list[str], rows: DataFrame) -> None:
-        """Let ``rows`` stand for all that ``files`` hold."""
+    def replace(self, files: list[str], rows: DataFrame, merge: bool = False) -> None:
+        """Let ``rows`` stand for all that ``files`` hold; with ``merge``, as one file in each folder."""
         if not files:
             return
         run = uuid4().hex
-        self._write(rows, f"{self.path}/_rewrites/run={run}", "error")
+        self._write(rows, f"{self.path}/_rewrites/run={run}", "error", merge)
         noted = self.spark.createDataFrame([(run, file) for file in files], RETIRED)
         noted.coalesce(1).write.mode("append").parquet(f"{self.path}/_retired")

@@ -377,3 +377,33 @@ def test_bad_range_stops_the_ingest_before_its_checkpoint(spark, small, scratch)
     with pytest.raises(ValueError, match="reversed"):
         I.start_ingest(spark, stream, ranges.union(reversed_range), tables.read_profiles(spark, small), f"{scratch}/x")
     assert not os.path.exists(I.IngestPaths(f"{scratch}/x").checkpoint)
+
+
+def test_merged_archive_files_hold_each_event_once(spark, scratch):
+    # Made-up messages in three deliveries: the second and third bring late events of the first one's windows.
+    folder = tempfile.mkdtemp(prefix="landing-")
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    ranges = spark.createDataFrame([], "ip_from string, ip_to string, country_name string")
+
+    def deliver(number, seconds):
+        rows = [(100 * number + i, f"{number}-{i}", None, start + dt.timedelta(seconds=s), start, b'{"a":%d}' % s)
+                for i, s in enumerate(seconds)]
+        spark.createDataFrame(rows, tables.MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/messages-{number}.parquet")
+        stream = tables.stream_table(spark, folder, "messages", tables.MESSAGE_SCHEMA)
+        I.start_ingest(spark, stream, ranges, None, scratch, available_now=True, outputs=("ledger", "archive")).awaitTermination()
+
+    def windows():
+        assert I.ledger_disagreements(spark, scratch).count() == 0
+        return sorted((r.files, r.events, r.first_seq, r.last_seq) for r in I.archive_manifest(spark, scratch).collect())
+
+    deliver(0, [0, 59, 60])
+    deliver(1, [1, 200])
+    assert windows() == [(1, 1, 2, 2), (1, 1, 101, 101), (2, 3, 0, 100)]
+    for _ in range(2):
+        I.compact_archive(spark, scratch)
+        assert windows() == [(1, 1, 2, 2), (1, 1, 101, 101), (1, 3, 0, 100)]
+    assert I.archive_store(spark, scratch).retired().count() == 2
+    deliver(2, [2, 61])
+    assert windows() == [(1, 1, 101, 101), (2, 2, 2, 201), (2, 4, 0, 200)]
+    I.compact_archive(spark, scratch)
+    assert windows() == [(1, 1, 101, 101), (1, 2, 2, 201), (1, 4, 0, 200)]
