@@ -43,7 +43,7 @@ class CustomerStores:
         E.erase_rows(self.history, "oid", customers, addresses, f"{log}/store=history")
         E.erase_activities(self.profiles, customers, addresses, f"{log}/store=profiles")
         E.erase_rows(self.archive, "message_id", customers, addresses, f"{log}/store=archive", "payload")
-        return self.spark.read.schema("store string, record_id string, removed long").parquet(log)
+        return self.spark.read.schema("store string, record_id string, removed long").parquet(log).select("store", "record_id", "removed")
 
 
 def load_stores(spark: SparkSession, tables_dir: str, root: str) -> CustomerStores:
