@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +53,19 @@ class SeenKeys:
         near = reduce(or_, (F.col("at").between(*span) for span in spans), F.col("at").isNull())
         return stored.where(F.col("part").isin(sorted({row.part for row in hours})) & near)
 
+    def _repeats(self, batch_id: int) -> DataFrame:
+        return self.spark.read.schema("order long").parquet(f"{self.path}/_dropped/batch={batch_id}")
+
+    def began(self, batch_id: int) -> bool:
+        """Whether ``first_deliveries`` was called for this batch before, as when it runs again after a failure."""
+        try:
+            self._repeats(batch_id)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
+
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows of ids not seen before, as the copy with the smallest ``order``, and note these ids.
 
@@ -62,9 +76,9 @@ class SeenKeys:
         ids = batch.select(F.col(self.key).alias("key"), F.col(self.order).alias("order"),
                            self.part.alias("part"), self.at.alias("at")).withColumn("nth", nth).persist()
         known = ids.where("nth = 1").join(self.nearby(ids, batch_id).select("key"), "key", "left_semi")
-        dropped = f"{self.path}/_dropped/batch={batch_id}"
-        ids.where("nth > 1").select("order").union(known.select("order")).write.mode("overwrite").parquet(dropped)
-        repeats = self.spark.read.schema("order long").parquet(dropped)
+        (ids.where("nth > 1").select("order").union(known.select("order"))
+         .write.mode("overwrite").parquet(f"{self.path}/_dropped/batch={batch_id}"))
+        repeats = self._repeats(batch_id)
         new = ids.join(repeats, "order", "left_anti")
         (new.select("key", "at", "part", F.lit(batch_id).alias("batch")).hint("rebalance", F.col("part"))
          .sortWithinPartitions("part", "batch", "at")

@@ -407,3 +407,28 @@ def test_merged_archive_files_hold_each_event_once(spark, scratch):
     assert windows() == [(1, 1, 101, 101), (2, 2, 2, 201), (2, 4, 0, 200)]
     I.compact_archive(spark, scratch)
     assert windows() == [(1, 1, 101, 101), (1, 2, 2, 201), (1, 4, 0, 200)]
+
+
+def _minute_by_minute(spark, count):
+    """Made-up messages, one a minute; every fourth lacks a device."""
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, f"m{i}", None, start + dt.timedelta(minutes=i), start, b'{"device_id":"d"}' if i % 4 else b"{}")
+            for i in range(count)]
+    return spark.createDataFrame(rows, tables.MESSAGE_SCHEMA)
+
+
+def _writer(spark, root, *outputs):
+    return I.IngestBatchWriter(spark, I.IngestPaths(root), None, None, None, outputs)
+
+
+def test_replayed_batch_replaces_its_windows_only(spark, scratch):
+    messages = _minute_by_minute(spark, 12)
+    calls = []
+    for number, part in ((0, "seq < 6"), (1, "seq >= 6"), (1, "seq >= 6")):
+        writer = _writer(spark, scratch, "ledger", "archive", "dead_letters")
+        writer(messages.where(part), number)
+        calls.append(writer.again)
+    assert calls == [False, False, True]
+    assert sorted(r.seq for r in I.read_archive(spark, scratch).collect()) == list(range(12))
+    assert sorted(r.seq for r in I.read_dead_letters(spark, scratch).collect()) == [0, 4, 8]
+    assert I.ledger_disagreements(spark, scratch).count() == 0
