@@ -432,3 +432,9 @@ def test_replayed_batch_replaces_its_windows_only(spark, scratch):
     assert sorted(r.seq for r in I.read_archive(spark, scratch).collect()) == list(range(12))
     assert sorted(r.seq for r in I.read_dead_letters(spark, scratch).collect()) == [0, 4, 8]
     assert I.ledger_disagreements(spark, scratch).count() == 0
+
+
+def test_many_small_windows_are_shared_among_tasks(spark, scratch):
+    _writer(spark, scratch, "archive")(_minute_by_minute(spark, 60), 0)
+    files = [r[0] for r in I.archive_store(spark, scratch).read().select("_file").collect()]
+    assert len(files) == 60 and len({os.path.basename(file).split("-")[1] for file in files}) > 1
