@@ -438,3 +438,16 @@ def test_many_small_windows_are_shared_among_tasks(spark, scratch):
     _writer(spark, scratch, "archive")(_minute_by_minute(spark, 60), 0)
     files = [r[0] for r in I.archive_store(spark, scratch).read().select("_file").collect()]
     assert len(files) == 60 and len({os.path.basename(file).split("-")[1] for file in files}) > 1
+
+
+def test_only_rows_that_several_outputs_use_are_kept(spark, scratch):
+    class Watched(I.IngestBatchWriter):
+        def _archive(self, batch, batch_id):
+            kept.append((batch.storageLevel.useMemory, "event" in batch.columns))
+
+        _ledger = _archive
+
+    kept = []
+    for number, outputs in enumerate([("archive",), ("ledger", "archive")]):
+        Watched(spark, I.IngestPaths(scratch), None, None, None, outputs)(_minute_by_minute(spark, 3), number)
+    assert kept == [(False, False), (True, False), (True, False)]
