@@ -31,7 +31,6 @@ def start_envelope_ingest(envelopes: DataFrame, out: str, checkpoint: str,
         fresh = seen.first_deliveries(batch, batch_id)
         decoded = decode_envelopes(open_envelopes(fresh.drop("_key")))
         decoded.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        fresh.unpersist()
 
     w = keyed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w

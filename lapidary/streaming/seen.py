@@ -85,4 +85,4 @@ class SeenKeys:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("part", "batch").parquet(self.path))
         ids.unpersist()
-        return batch.join(repeats, batch[self.order] == repeats["order"], "left_anti").persist()
+        return batch.join(repeats, batch[self.order] == repeats["order"], "left_anti")

@@ -451,3 +451,8 @@ def test_only_rows_that_several_outputs_use_are_kept(spark, scratch):
     for number, outputs in enumerate([("archive",), ("ledger", "archive")]):
         Watched(spark, I.IngestPaths(scratch), None, None, None, outputs)(_minute_by_minute(spark, 3), number)
     assert kept == [(False, False), (True, False), (True, False)]
+
+
+def test_first_deliveries_are_not_kept_in_memory(spark, scratch):
+    found = I.seen_messages(spark, scratch).first_deliveries(_minute_by_minute(spark, 3), 0)
+    assert found.count() == 3 and not found.storageLevel.useMemory
