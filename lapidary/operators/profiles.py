@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE_SIZE = 5
+FIELDS = ["time_stamp", "seq", "country", "payload"]  # of an activity
 
 
 def latest_per_key(df: DataFrame, key: str | list[str] = "device_id", n: int = PROFILE_SIZE,
@@ -43,11 +44,10 @@ def pool_and_rank(stored: DataFrame, new: DataFrame, n: int = PROFILE_SIZE) -> D
     return latest_per_key(pool, n=n)
 
 
-def nest(ranked: DataFrame) -> DataFrame:
-    """Ranked activities back into one profile row per device, newest first."""
+def nest(ranked: DataFrame, fields: list[str] = FIELDS) -> DataFrame:
+    """Ranked activities, with these ``fields``, back into one profile row per device, newest first."""
     return (ranked.groupBy("device_id")
-            .agg(F.sort_array(F.collect_list(F.struct("pos", "time_stamp", "seq", "country", "payload")))
-                 .alias("_a"))
+            .agg(F.sort_array(F.collect_list(F.struct("pos", *fields))).alias("_a"))
             .select("device_id", F.transform("_a", lambda a: a.dropFields("pos")).alias("activities")))
 
 

@@ -194,9 +194,9 @@ def device_profile_changes(spark: SparkSession, tables_dir: str, log_dir: str |
                          log_dir or session.scratch_path(spark, "profile-changes"))
     for (day,) in daily.select("batch").distinct().orderBy("batch").collect():
         store.apply(daily.where(F.col("batch") == day).drop("batch"), day)
-    return store.changes().select(F.date_from_unix_date(F.col("batch").cast("int")).alias("batch_date"), "device_id",
-                                  F.col("op").alias("change"), F.col("before.seq").alias("before"),
-                                  F.col("activities.seq").alias("after"))
+    return store.changes(["seq"]).select(
+        F.date_from_unix_date(F.col("batch").cast("int")).alias("batch_date"), "device_id", F.col("op").alias("change"),
+        F.col("before.seq").alias("before"), F.col("activities.seq").alias("after"))
 
 
 def co_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from lapidary.sources.tables import read_written
 BUCKETS = 8  # a large store needs more: each should fit one task
 FOLD_AFTER = 16  # batches that a bucket gathers before it is folded
 BASE = -1  # the batch number of the stored profiles
+WORDS = 2**18  # of 64 marks each: a few MB
 
 ACTIVITY = T.StructType([
     T.StructField("time_stamp", T.LongType()),
@@ -47,6 +48,19 @@ def _newest(versions: DataFrame) -> DataFrame:
     return versions.groupBy("device_id").agg(F.max_by("activities", "batch").alias("activities"))
 
 
+def likely_versions(versions: DataFrame, devices: DataFrame) -> DataFrame:
+    """The ``versions`` of ``devices`` and of a few others, found without shuffling any activities.
+
+    Each device sets a mark by a hash of its id. However many devices there are, the marks stay small
+    enough to be sent to every task.
+    """
+    hashed = F.xxhash64("device_id")
+    word, mark = F.pmod(hashed, F.lit(WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
+    marks = (devices.select(word.alias("_word"), mark.alias("_mark"))
+             .groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _mark)")).alias("_marks")))
+    return versions.join(F.broadcast(marks), (word == F.col("_word")) & (F.getbit("_marks", mark) == 1), "left_semi")
+
+
 class ProfileStore:
     """The profiles of ``base`` and what micro-batches made of them, under ``log_dir``.
 
@@ -134,7 +148,8 @@ class ProfileStore:
 
         The batch's events and the touched devices' stored profiles are each used
         several times, so both are cached for the length of the write instead of
-        re-running the address lookup and the scan per use.
+        re-running the address lookup and the scan per use. Profiles of other
+        devices are dropped where they are read, so a batch moves about as much as it touches.
         """
         events = events.persist()
         stored = None
@@ -146,7 +161,8 @@ class ProfileStore:
                 self.dealt = True
             devices = events.select("device_id").distinct()
             touched = self._buckets_of(devices)
-            stored = _newest(self._profiles(touched, batch_id).join(devices, "device_id", "left_semi")).persist()
+            near = likely_versions(self._profiles(touched, batch_id), devices)
+            stored = _newest(near.join(devices, "device_id", "left_semi")).persist()
             ranked = P.pool_and_rank(stored.select("device_id", F.inline("activities")), events)
             known = stored.select("device_id", F.lit("update").alias("op"))
             out = P.nest(ranked).join(known, "device_id", "left").select(
@@ -164,14 +180,23 @@ class ProfileStore:
             self._snapshot(_newest(self._profiles(full)), batch_id)
         return self.spark.read.schema(LOG_SCHEMA).parquet(path).drop("batch")
 
-    def changes(self) -> DataFrame:
-        """Every logged replacement with ``before``, the activities that it replaced (none for an insert)."""
-        log = self.log()
-        stored = P.nest(P.latest_per_key(P.stored_activities(self.base).join(log, "device_id", "left_semi")))
+    def changes(self, fields: list[str] = ACTIVITY.names) -> DataFrame:
+        """Every logged replacement with ``before``, the activities that it replaced (none for an insert).
+
+        Activities have only the given ``fields``; others, such as long payloads, aren't shuffled.
+        """
+        activities = T.ArrayType(T.StructType([ACTIVITY[name] for name in fields]))
+        schema = T.StructType([LOG_SCHEMA["device_id"], LOG_SCHEMA["op"], T.StructField("activities", activities),
+                               LOG_SCHEMA["batch"]])
+        log = read_written(self.spark, self.log_dir, schema)
+        needed = T.StructType([field for field in ACTIVITY if field.name in {"time_stamp", "seq", *fields}])
+        needed_only = F.arrays_zip(*[F.col(f"activities.{name}") for name in needed.names]).cast(T.ArrayType(needed))
+        base = self.base.select("device_id", needed_only.alias("activities"))
+        stored = P.nest(P.latest_per_key(P.stored_activities(base).join(log, "device_id", "left_semi")), fields)
         previous = F.lag("activities").over(Window.partitionBy("device_id").orderBy("batch"))
         log = log.withColumn("_previous", previous)
         found = log.join(stored.withColumnRenamed("activities", "_stored"), "device_id", "left")
-        before = F.coalesce("_previous", "_stored", F.array().cast(T.ArrayType(ACTIVITY)))
+        before = F.coalesce("_previous", "_stored", F.array().cast(activities))
         return found.withColumn("before", before).drop("_previous", "_stored")
 
     def ranked(self) -> DataFrame:

@@ -268,6 +268,47 @@ def test_profile_store_folds_its_buckets(spark, scratch):
     assert store.buckets == 4 and max(opened) <= 4 * 2 and store.snapshots[0] != {-1}
 
 
+def test_profile_store_shuffles_only_profiles_near_a_batch(spark, scratch, monkeypatch):
+    # Made-up profiles of 20,000 devices, of which each batch touches a hundred.
+    from lapidary.streaming import profile_store
+    base = spark.range(20000).selectExpr("concat('p', id) AS profile_oid", "concat('d', id) AS device_id",
+                                         "array(struct(id AS time_stamp, id AS seq, 'A' AS country, '{}' AS payload)) AS activities")
+    events = spark.range(0, 20000, 200).selectExpr("concat('d', id) AS device_id", "id + 1 AS time_stamp",
+                                                   "id + 20000 AS seq", "'A' AS country", "'{}' AS payload")
+    plans, newest = [], profile_store._newest
+
+    def noted(versions):
+        plans.append(versions._jdf.queryExecution().executedPlan().toString())
+        return newest(versions)
+
+    monkeypatch.setattr(profile_store, "_newest", noted)
+    store, limit = ProfileStore(spark, base, f"{scratch}/store"), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if a batch had too many devices to broadcast
+    try:
+        for batch in range(2):
+            assert {r.op for r in store.apply(events, batch).collect()} == {"update"}
+    finally:
+        spark.conf.set(limit, before)
+    assert len(plans) == 2 and all("BroadcastHashJoin" in plan for plan in plans)
+    near = {r.device_id for r in profile_store.likely_versions(base, events.select("device_id")).collect()}
+    assert {f"d{i}" for i in range(0, 20000, 200)} <= near and len(near) < 110
+
+
+def test_profile_changes_keep_the_fields_asked_for(spark, scratch):
+    # A made-up stored device with two activities, and one event of it.
+    base = spark.createDataFrame([("p1", "d1", [(1, 1, "A", "{}"), (2, 2, None, "{}")])],
+                                 "profile_oid string, device_id string, "
+                                 "activities array<struct<time_stamp:bigint,seq:bigint,country:string,payload:string>>")
+    store = ProfileStore(spark, base, f"{scratch}/store")
+    store.apply(spark.createDataFrame([("d1", 3, 3, "B", "[]")], "device_id string, time_stamp bigint, seq bigint,"
+                                      " country string, payload string"), 0)
+    whole, part = store.changes().first(), store.changes(["seq", "country"]).first()
+    assert [tuple(a) for a in whole.before] == [(2, 2, None, "{}"), (1, 1, "A", "{}")]
+    assert [tuple(a) for a in whole.activities] == [(3, 3, "B", "[]"), *map(tuple, whole.before)]
+    assert [a.asDict() for a in part.before] == [{"seq": 2, "country": None}, {"seq": 1, "country": "A"}]
+
+
 def test_seen_keys_pass_each_id_once(spark, scratch):
     # Made-up ids in five batches; each batch runs twice, as after a failure.
     from lapidary.streaming.seen import SeenKeys
